@@ -1,0 +1,11 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+Each constant is defined beside the code of its query; this module only
+collects them by query name, for tests that run both and compare.
+"""
+
+from velostar.operators.cleaning import CLEANING_FUNNEL_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "cleaning_funnel": CLEANING_FUNNEL_SQL,
+}

@@ -12,7 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from velostar.operators import analytics as A
+from velostar.operators import approximate as X
+from velostar.operators import profiling as P
+from velostar.operators import stats as T
+from velostar.plans import ingest as I
+from velostar.sources import weather as WX
+from velostar.streaming import trips as ST
+from velostar.streaming import weather as SW
 from velostar.operators.facts import fact_drop_report as _fact_drop_report
 from velostar.operators.keys import check_primary_keys as _check_primary_keys
 from velostar.operators.cleaning import cleaning_funnel as _cleaning_funnel
@@ -113,15 +122,13 @@ def fact_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows, trips they hold, and stations."""
-    from pyspark.sql import functions as F
-
     wh = _warehouse(spark, source_dir)
     fact = wh["fact_trips"].agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
         F.coalesce(F.sum("trip_count"), F.lit(0)).cast("bigint").alias("total_trips"),
     )
-    stations = wh["dim_station"].agg(F.count(F.lit(1)).cast("bigint").alias("station_rows"))
-    return fact.crossJoin(stations)
+    # Counting a written dimension reads only Parquet footers.
+    return fact.withColumn("station_rows", F.lit(wh["dim_station"].count()).cast("bigint"))
 
 
 # ---------------------------------------------------------------- analyses
@@ -175,3 +182,207 @@ def calendar_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_trips_by_rain_class(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
     return A.hourly_trips_by_rain_class(S.staged_trips_view(spark, source_dir), wh["dim_weather"])
+
+
+def _trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.staged_trips_view(spark, source_dir)
+
+
+def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.ride_rows(spark, source_dir)
+
+
+# --------------------------------------------------------- ingest and fetch
+
+
+def ingest_trip_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpack landed ZIP archives, clean and stage their rides per archive."""
+    return I.ingest_trip_archives(spark, source_dir, _work(spark, source_dir))
+
+
+def archive_ingest_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.archive_ingest_report(spark, source_dir)
+
+
+def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.load_report(spark, source_dir)
+
+
+def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.source_row_counts(_raw(spark, source_dir))
+
+
+# ------------------------------------------------------------------ weather
+
+
+def weather_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return WX.weather_revisions(tables.weather_docs(spark, source_dir))
+
+
+def weather_missing_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return WX.weather_missing_days(S.staged_weather_view(spark, source_dir))
+
+
+def describe_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    staged = S.staged_weather_view(spark, source_dir)
+    return T.round_stats(T.describe_columns(staged, list(WX.MEASURES), "measure"), 2)
+
+
+# ------------------------------------------------------------ raw profiles
+
+
+def repeated_ride_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.repeated_ride_ids(_raw(spark, source_dir))
+
+
+def late_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.late_trip_rows(_raw(spark, source_dir))
+
+
+def schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.schema_profile(_raw(spark, source_dir))
+
+
+def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.null_counts(_raw(spark, source_dir))
+
+
+def coordinate_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.coordinate_bounds(_raw(spark, source_dir))
+
+
+def describe_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duration statistics before (all parsed rows) and after cleaning, one pass."""
+    from velostar.operators.cleaning import box_ok, duration_ok, prepare_trips, required_ok
+
+    p = prepare_trips(_raw(spark, source_dir)).filter(F.col("duration_minutes").isNotNull())
+    kept = duration_ok() & required_ok() & box_ok()
+    tagged = p.select(
+        F.explode(
+            F.when(kept, F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("before")))
+        ).alias("stage"),
+        "duration_minutes",
+    )
+    return T.describe(tagged, "duration_minutes", ["stage"])
+
+
+# ---------------------------------------------------------- staged profiles
+
+
+def trips_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.trips_by_hour(_trips(spark, source_dir))
+
+
+def trips_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.trips_by_weekday(_trips(spark, source_dir))
+
+
+def weekday_hour_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.weekday_hour_matrix(_trips(spark, source_dir))
+
+
+def start_point_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.start_point_density(_trips(spark, source_dir), 0.001)
+
+
+def top_start_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.top_start_stations(_trips(spark, source_dir), 10)
+
+
+def station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.station_net_flow(_trips(spark, source_dir))
+
+
+def duration_stats_by_rider_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    trips = _trips(spark, source_dir).filter(F.col("member_casual").isNotNull())
+    return T.describe(trips, "duration_minutes", ["member_casual"])
+
+
+def trip_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.trip_distance(_trips(spark, source_dir))
+
+
+def station_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.station_consistency(_trips(spark, source_dir))
+
+
+def renamed_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.renamed_stations(_trips(spark, source_dir))
+
+
+def top_jitter_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.top_jitter_stations(_trips(spark, source_dir), 5)
+
+
+def category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.category_counts(_trips(spark, source_dir))
+
+
+def rider_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.rider_type_share(_trips(spark, source_dir))
+
+
+def duration_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.duration_histogram(_trips(spark, source_dir), 60.0, 30)
+
+
+def station_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.station_preview(_warehouse(spark, source_dir)["dim_station"], 10)
+
+
+# ------------------------------------------------------------- statistics
+
+
+def rain_trips_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.correlation(A.daily_trips_rain(_warehouse(spark, source_dir), 2023), "precipitation_mm", "trips")
+
+
+def demand_weather_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares fit of daily trips on temperature, rainfall and weekend."""
+    daily = A.daily_trips_weather(_warehouse(spark, source_dir)).filter(
+        F.col("temp_max_celsius").isNotNull() & F.col("precipitation_mm").isNotNull()
+    )
+    weekend = (F.weekday("date_key") >= 5).cast("double")
+    return T.least_squares(
+        daily,
+        "trips",
+        [("temp_max_celsius", F.col("temp_max_celsius")), ("precipitation_mm", F.col("precipitation_mm")),
+         ("weekend", weekend)],
+    )
+
+
+# ------------------------------------------------------------- approximate
+
+
+def approx_duration_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return X.approx_quartiles(_trips(spark, source_dir), "duration_minutes")
+
+
+def approx_distinct_stations_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return X.approx_distinct_per_group(
+        _trips(spark, source_dir), F.to_date("started_at").alias("date_key"), "start_station_id", "stations_est"
+    )
+
+
+def approx_busiest_start_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    top = X.heavy_hitters(_trips(spark, source_dir), "start_station_id", 20)
+    return top.select(F.col("key").alias("start_station_id"), F.col("estimate").alias("trips_est"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_trip_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.stream_trip_staging(spark, source_dir, _work(spark, source_dir))
+
+
+def stream_daily_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.stream_daily_trip_counts(spark, source_dir, _work(spark, source_dir))
+
+
+def stream_hourly_station_starts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ST.stream_hourly_station_starts(spark, source_dir, _work(spark, source_dir))
+
+
+def stream_current_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SW.stream_current_weather(spark, source_dir, _work(spark, source_dir))

@@ -56,6 +56,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it is missing)."""
     fs, p = _fs(spark, path)
