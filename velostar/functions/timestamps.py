@@ -45,3 +45,13 @@ def micros_to_minutes(col: Column | str) -> Column:
     """Microseconds as fractional minutes (double)."""
     c = F.col(col) if isinstance(col, str) else col
     return c / F.lit(float(MICROS_PER_MINUTE))
+
+
+def hour_start(col: Column | str) -> Column:
+    """The wall-clock timestamp truncated to its hour, still ``timestamp_ntz``.
+
+    ``date_trunc`` would return a zoned timestamp and shift the hour by the
+    session's time zone; building the value from its parts does not.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.functions.measures import RAIN_HEAVY, RAIN_LIGHT, RAIN_DRY, hundredths_to_decimal, rain_class, ratio_half_up
+from velostar.operators.dimensions import DIM_DATE_SQL
+from velostar.operators.facts import WAREHOUSE_CTES_SQL
+from velostar.operators.cleaning import STAGED_TRIPS_SQL
 from velostar.operators.joins import bounded_broadcast
 
 
@@ -172,3 +175,119 @@ def hourly_trips_by_rain_class(trips: DataFrame, dim_weather_df: DataFrame, no_w
         "weather_condition", F.col("hour").cast("int"), "trips", F.col("days").cast("bigint"),
         (F.col("trips") / F.col("days")).alias("trips_per_day"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+# Trips per bike type.
+TRIPS_BY_BIKE_TYPE_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}
+SELECT b.bike_type, sum(f.trip_count)::BIGINT AS trips
+FROM fact_trips f JOIN dim_bike b ON f.bike_sk = b.bike_sk GROUP BY b.bike_type
+"""
+
+# Trips per start day with that day's maximum temperature and rainfall.
+DAILY_TRIPS_WEATHER_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}
+SELECT w.date_key, w.temp_max_celsius, w.precipitation_mm, sum(f.trip_count)::BIGINT AS trips
+FROM fact_trips f JOIN dim_weather w ON f.weather_sk = w.weather_sk
+GROUP BY w.date_key, w.temp_max_celsius, w.precipitation_mm
+"""
+
+# Daily trips and maximum temperature per year and day of year.
+SEASONAL_TREND_SQL = f"""
+SELECT CAST(year(date_key) AS INT) AS year, CAST(dayofyear(date_key) AS INT) AS day_of_year, date_key, trips,
+       temp_max_celsius
+FROM ({DAILY_TRIPS_WEATHER_SQL})
+"""
+
+# Trips per 2023 start day with rainfall and stored rain class.
+DAILY_TRIPS_RAIN_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}
+SELECT w.date_key, w.precipitation_mm, w.weather_condition, sum(f.trip_count)::BIGINT AS trips
+FROM fact_trips f JOIN dim_weather w ON f.weather_sk = w.weather_sk
+WHERE f.date_sk BETWEEN 20230101 AND 20231231
+GROUP BY w.date_key, w.precipitation_mm, w.weather_condition
+"""
+
+# Mean daily trips per stored rain class in 2023.
+AVG_DAILY_TRIPS_BY_CONDITION_SQL = f"""
+SELECT weather_condition, count(*)::BIGINT AS days, avg(trips) AS avg_daily_trips
+FROM ({DAILY_TRIPS_RAIN_SQL}) GROUP BY weather_condition
+"""
+
+# Mean daily trips per rain class computed from rainfall in 2023.
+AVG_DAILY_TRIPS_BY_RAIN_BUCKET_SQL = f"""
+SELECT rain_category, count(*)::BIGINT AS days, avg(trips) AS avg_daily_trips,
+       CAST(trunc(avg(trips)) AS BIGINT) AS avg_label
+FROM (SELECT trips, CASE WHEN precipitation_mm = 0 THEN '1_Trocken'
+                         WHEN precipitation_mm > 0 AND precipitation_mm <= 5 THEN '2_Leichter Regen (0-5mm)'
+                         ELSE '3_Starker Regen (>5mm)' END AS rain_category
+      FROM ({DAILY_TRIPS_RAIN_SQL}))
+GROUP BY rain_category
+"""
+
+# Daily trips by 5-degree band of maximum temperature.
+TEMPERATURE_BAND_DEMAND_SQL = f"""
+SELECT CAST(5 * floor(temp_max_celsius / 5) AS INT) AS band, count(*)::BIGINT AS days,
+       avg(trips) AS avg_daily_trips, min(trips)::BIGINT AS min_trips, max(trips)::BIGINT AS max_trips
+FROM ({DAILY_TRIPS_WEATHER_SQL}) WHERE temp_max_celsius IS NOT NULL
+GROUP BY CAST(5 * floor(temp_max_celsius / 5) AS INT)
+"""
+
+# Member share of trips per rain class.
+MEMBER_SHARE_BY_CONDITION_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}
+SELECT w.weather_condition, sum(f.trip_count)::BIGINT AS trips,
+       coalesce(sum(f.trip_count) FILTER (WHERE u.user_type = 'member'), 0)::BIGINT AS member_trips,
+       coalesce(sum(f.trip_count) FILTER (WHERE u.user_type = 'member'), 0) / sum(f.trip_count) AS member_share
+FROM fact_trips f JOIN dim_weather w ON f.weather_sk = w.weather_sk JOIN dim_user_type u ON f.user_sk = u.user_sk
+GROUP BY w.weather_condition
+"""
+
+# Trips and minutes per start month and bike type.
+MONTHLY_TRIPS_BY_BIKE_TYPE_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}
+SELECT CAST(f.date_sk // 10000 AS INT) AS year, CAST((f.date_sk // 100) % 100 AS INT) AS month, b.bike_type,
+       sum(f.trip_count)::BIGINT AS trips, sum(f.total_duration_minutes)::DECIMAL(28,2) AS total_minutes
+FROM fact_trips f JOIN dim_bike b ON f.bike_sk = b.bike_sk
+GROUP BY 1, 2, 3
+"""
+
+# Trips and minutes rolled up the calendar.
+CALENDAR_ROLLUP_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL},
+d AS (SELECT strptime(CAST(date_sk AS VARCHAR), '%Y%m%d')::DATE AS date_key, trip_count, total_duration_minutes
+      FROM fact_trips),
+x AS (SELECT CAST(year(date_key) AS INT) AS year, CAST(quarter(date_key) AS INT) AS quarter,
+             CAST(month(date_key) AS INT) AS month, date_key, trip_count, total_duration_minutes FROM d),
+r AS (SELECT year, quarter, month, date_key, sum(trip_count) AS trips,
+             sum(total_duration_minutes)::DECIMAL(28,2) AS total_minutes, GROUPING(year, quarter, month, date_key) AS gid
+      FROM x GROUP BY ROLLUP (year, quarter, month, date_key))
+SELECT CASE gid WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'quarter' WHEN 7 THEN 'year' ELSE 'all' END AS level,
+       year, quarter, month, date_key, trips::BIGINT AS trips, total_minutes,
+       (CAST((2 * CAST(total_minutes * 100 AS HUGEINT) + trips) // (2 * trips) AS DECIMAL(18,2)) * 0.01)::DECIMAL(18,2)
+         AS avg_minutes
+FROM r
+"""
+
+# The date dimension with quarter and ISO week levels.
+CALENDAR_HIERARCHY_SQL = f"""
+SELECT date_sk, date_key, year, CAST(quarter(date_key) AS INT) AS quarter, month,
+       CAST(weekofyear(date_key) AS INT) AS iso_week, CAST(isoyear(date_key) AS INT) AS iso_year
+FROM ({DIM_DATE_SQL})
+"""
+
+# Rides per start hour on days of each rain class, per ride day.
+HOURLY_TRIPS_BY_RAIN_CLASS_SQL = f"""
+WITH {WAREHOUSE_CTES_SQL}, s AS ({STAGED_TRIPS_SQL}),
+t AS (SELECT CAST(s.started_at AS DATE) AS d, CAST(hour(s.started_at) AS INT) AS hour,
+             coalesce(w.weather_condition, 'no_weather') AS weather_condition
+      FROM s LEFT JOIN dim_weather w ON CAST(s.started_at AS DATE) = w.date_key),
+days AS (SELECT weather_condition, count(DISTINCT d) AS days FROM t GROUP BY weather_condition)
+SELECT t.weather_condition, t.hour, count(*)::BIGINT AS trips, days.days::BIGINT AS days,
+       count(*) / days.days AS trips_per_day
+FROM t JOIN days ON t.weather_condition = days.weather_condition
+GROUP BY t.weather_condition, t.hour, days.days
+"""

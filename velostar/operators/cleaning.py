@@ -155,8 +155,9 @@ def _double_sql(c: str) -> str:
 
 
 def _ts_sql(c: str) -> str:
+    # DuckDB reads hour 24 as midnight of the next day; it is not a real time.
     return (
-        f"CASE WHEN regexp_full_match({c}, '{_SHAPE_SQL}') "
+        f"CASE WHEN regexp_full_match({c}, '{_SHAPE_SQL}') AND substr({c}, 12, 2) < '24' "
         f"THEN TRY_CAST({c} AS TIMESTAMP) END AS {c}"
     )
 
@@ -194,3 +195,14 @@ SELECT * FROM (
   UNION ALL SELECT 3, 'bounding_box',
     count(*) FILTER (WHERE {DURATION_RULE_SQL} AND {REQUIRED_RULE_SQL} AND {BOX_RULE_SQL}) FROM p)
 """
+
+# Start-coordinate ranges before and after the box rule.
+COORDINATE_BOUNDS_SQL = f"""
+WITH p AS ({PREPARED_TRIPS_SQL})
+SELECT 'before_box' AS stage, min(start_lat) AS min_lat, max(start_lat) AS max_lat,
+       min(start_lng) AS min_lng, max(start_lng) AS max_lng
+FROM p WHERE {DURATION_RULE_SQL} AND {REQUIRED_RULE_SQL}
+UNION ALL
+SELECT 'after_box', min(start_lat), max(start_lat), min(start_lng), max(start_lng)
+FROM p WHERE {DURATION_RULE_SQL} AND {REQUIRED_RULE_SQL} AND {BOX_RULE_SQL}
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from velostar.functions.calendar import date_sk, day_name
 from velostar.functions.measures import rain_class
+from velostar.operators.cleaning import STAGED_TRIPS_SQL
 from velostar.operators.keys import surrogate_key
+from velostar.sources.weather import STAGED_DAILY_WEATHER_SQL
 
 
 def station_endpoints(trips: DataFrame) -> DataFrame:
@@ -114,3 +116,61 @@ def dim_weather(weather: DataFrame, light_max: float = 5.0) -> DataFrame:
         "precipitation_mm",
         rain_class("precipitation_mm", light_max).alias("weather_condition"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+
+def _date_sk_sql(d: str) -> str:
+    return f"CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INT)"
+
+
+# The station dimension.
+DIM_STATION_SQL = f"""
+WITH s AS ({STAGED_TRIPS_SQL}),
+e AS (
+  SELECT DISTINCT station_id, station_name, lat, lng FROM (
+    SELECT start_station_id AS station_id, start_station_name AS station_name, start_lat AS lat, start_lng AS lng
+    FROM s WHERE start_station_id IS NOT NULL
+    UNION ALL
+    SELECT end_station_id, end_station_name, end_lat, end_lng FROM s WHERE end_station_id IS NOT NULL)),
+c AS (SELECT station_id, max(station_name) AS station_name, avg(lat) AS lat, avg(lng) AS lng
+      FROM e GROUP BY station_id)
+SELECT CAST(row_number() OVER (ORDER BY station_id) AS BIGINT) AS station_sk, station_id, station_name, lat, lng
+FROM c
+"""
+
+# The date dimension.
+DIM_DATE_SQL = f"""
+WITH s AS ({STAGED_TRIPS_SQL}),
+d AS (SELECT DISTINCT x AS date_key FROM (
+        SELECT CAST(started_at AS DATE) AS x FROM s UNION ALL SELECT CAST(ended_at AS DATE) FROM s)
+      WHERE x IS NOT NULL)
+SELECT {_date_sk_sql("date_key")} AS date_sk, date_key, CAST(year(date_key) AS INT) AS year,
+       CAST(month(date_key) AS INT) AS month, CAST(day(date_key) AS INT) AS day, dayname(date_key) AS day_of_week
+FROM d
+"""
+
+# The bike-type dimension.
+DIM_BIKE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY bike_type) AS BIGINT) AS bike_sk, bike_type
+FROM (SELECT DISTINCT rideable_type AS bike_type FROM ({STAGED_TRIPS_SQL}) WHERE rideable_type IS NOT NULL)
+"""
+
+# The rider-type dimension.
+DIM_USER_TYPE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY user_type) AS BIGINT) AS user_sk, user_type
+FROM (SELECT DISTINCT member_casual AS user_type FROM ({STAGED_TRIPS_SQL}) WHERE member_casual IS NOT NULL)
+"""
+
+# The weather dimension.
+DIM_WEATHER_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY date_key) AS BIGINT) AS weather_sk, {_date_sk_sql("date_key")} AS date_sk,
+       date_key, temp_max_celsius, temp_min_celsius, precipitation_mm,
+       CASE WHEN precipitation_mm = 0 THEN '1_Trocken'
+            WHEN precipitation_mm > 0 AND precipitation_mm <= 5 THEN '2_Leichter Regen (0-5mm)'
+            ELSE '3_Starker Regen (>5mm)' END AS weather_condition
+FROM (SELECT CAST(date_key AS DATE) AS date_key, temp_max_celsius, temp_min_celsius, precipitation_mm
+      FROM ({STAGED_DAILY_WEATHER_SQL}))
+"""

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from velostar.functions.calendar import weekday_label, weekday_monday0
 from velostar.functions.measures import haversine_km, ratio_half_up
-from velostar.functions.nulls import is_missing
+from velostar.functions.nulls import NULL_TOKENS, is_missing
 from velostar.functions.timestamps import parse_wallclock
 from velostar.operators.cleaning import (
+    PREPARED_TRIPS_SQL,
+    STAGED_TRIPS_SQL,
     DEFAULT_RULES,
     TripRules,
     box_ok,
@@ -271,3 +273,168 @@ def null_counts(raw: DataFrame) -> DataFrame:
 
 def trips_union(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over ``ride_csv_rows``.
+
+_S = f"WITH s AS ({STAGED_TRIPS_SQL})"
+_ISO_WEEKDAY = "CAST(isodow(started_at) - 1 AS INT)"
+
+# Staged rides per start hour.
+TRIPS_BY_HOUR_SQL = f"{_S} SELECT CAST(hour(started_at) AS INT) AS hour, count(*)::BIGINT AS trips FROM s GROUP BY 1"
+
+# Staged rides per start weekday, Monday = 0.
+TRIPS_BY_WEEKDAY_SQL = f"""{_S}
+SELECT weekday, ['Mo', 'Di', 'Mi', 'Do', 'Fr', 'Sa', 'So'][weekday + 1] AS label, trips
+FROM (SELECT {_ISO_WEEKDAY} AS weekday, count(*)::BIGINT AS trips FROM s GROUP BY 1)
+"""
+
+# Staged rides per weekday and start hour.
+WEEKDAY_HOUR_MATRIX_SQL = f"""{_S}
+SELECT {_ISO_WEEKDAY} AS weekday, CAST(hour(started_at) AS INT) AS hour, count(*)::BIGINT AS trips
+FROM s GROUP BY 1, 2
+"""
+
+# Staged start points per 0.001-degree cell.
+START_POINT_DENSITY_SQL = f"""{_S}
+SELECT CAST(floor(start_lat / 0.001) AS BIGINT) AS cell_lat, CAST(floor(start_lng / 0.001) AS BIGINT) AS cell_lng,
+       count(*)::BIGINT AS trips
+FROM s GROUP BY 1, 2
+"""
+
+# The ten busiest start station names.
+TOP_START_STATIONS_SQL = f"""{_S}
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, start_station_name) AS INT) AS rank, start_station_name, trips
+FROM (SELECT start_station_name, count(*)::BIGINT AS trips FROM s WHERE start_station_name IS NOT NULL GROUP BY 1)
+ORDER BY trips DESC, start_station_name LIMIT 10
+"""
+
+# Starts, ends and net gain per station.
+STATION_NET_FLOW_SQL = f"""{_S},
+e AS (SELECT start_station_id AS station_id, 1 AS st, 0 AS en FROM s WHERE start_station_id IS NOT NULL
+      UNION ALL SELECT end_station_id, 0, 1 FROM s WHERE end_station_id IS NOT NULL)
+SELECT station_id, sum(st)::BIGINT AS starts, sum(en)::BIGINT AS ends, (sum(en) - sum(st))::BIGINT AS net
+FROM e GROUP BY station_id
+"""
+
+# Haversine distance per staged ride; null for an end point outside the box.
+TRIP_DISTANCE_SQL = f"""{_S}
+SELECT ride_id, started_at,
+  CASE WHEN end_lat > 40.0 AND end_lat < 41.5 AND end_lng > -74.5 AND end_lng < -73.0 THEN
+    2 * 6371.0 * asin(sqrt(pow(sin((radians(end_lat) - radians(start_lat)) / 2), 2)
+      + cos(radians(start_lat)) * cos(radians(end_lat)) * pow(sin((radians(end_lng) - radians(start_lng)) / 2), 2)))
+  END AS distance_km
+FROM s
+"""
+
+# Per start station: distinct names, distinct latitudes, first recorded name.
+STATION_CONSISTENCY_SQL = f"""{_S},
+f AS (SELECT start_station_id, start_station_name AS first_name FROM (
+        SELECT start_station_id, start_station_name,
+               row_number() OVER (PARTITION BY start_station_id
+                                  ORDER BY started_at, ride_id NULLS FIRST, start_station_name) AS rn
+        FROM s WHERE start_station_id IS NOT NULL AND start_station_name IS NOT NULL) WHERE rn = 1)
+SELECT g.start_station_id, g.n_names, g.n_lats, f.first_name FROM (
+  SELECT start_station_id, count(DISTINCT start_station_name)::BIGINT AS n_names,
+         count(DISTINCT start_lat)::BIGINT AS n_lats
+  FROM s WHERE start_station_id IS NOT NULL GROUP BY 1) g
+LEFT JOIN f ON g.start_station_id = f.start_station_id
+"""
+
+# Start stations recorded under more than one name.
+RENAMED_STATIONS_SQL = f"""{_S}
+SELECT start_station_id, count(*)::BIGINT AS n_names, list_sort(list(start_station_name)) AS names
+FROM (SELECT DISTINCT start_station_id, start_station_name FROM s
+      WHERE start_station_id IS NOT NULL AND start_station_name IS NOT NULL)
+GROUP BY start_station_id HAVING count(*) > 1
+"""
+
+# The five start stations with the most distinct latitudes.
+TOP_JITTER_STATIONS_SQL = f"""{_S}
+SELECT CAST(row_number() OVER (ORDER BY n_lats DESC, start_station_id) AS INT) AS rank, start_station_id, n_lats
+FROM (SELECT start_station_id, count(DISTINCT start_lat)::BIGINT AS n_lats FROM s
+      WHERE start_station_id IS NOT NULL GROUP BY 1)
+ORDER BY n_lats DESC, start_station_id LIMIT 5
+"""
+
+# Staged rides per bike type and per rider type.
+CATEGORY_COUNTS_SQL = f"""{_S}
+SELECT 'rideable_type' AS category, rideable_type AS value, count(*)::BIGINT AS trips FROM s
+WHERE rideable_type IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'member_casual', member_casual, count(*)::BIGINT FROM s WHERE member_casual IS NOT NULL GROUP BY 2
+"""
+
+# Percent share of staged rides per rider type.
+RIDER_TYPE_SHARE_SQL = f"""{_S}
+SELECT member_casual, trips, ((2000 * trips + total) // (2 * total)) / 10.0 AS share_pct
+FROM (SELECT member_casual, count(*)::BIGINT AS trips, sum(count(*)) OVER () AS total
+      FROM s WHERE member_casual IS NOT NULL GROUP BY 1)
+"""
+
+# Histogram of durations under 60 minutes in 30 bins.
+DURATION_HISTOGRAM_SQL = f"""{_S},
+k AS (SELECT duration_minutes AS x FROM s WHERE duration_minutes < 60),
+b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM k),
+c AS (SELECT CAST(least(floor((x - lo) / ((hi - lo) / 30)) + 1, 30) AS INT) AS bin, count(*) AS n FROM k, b GROUP BY 1)
+SELECT g.i::INT AS bin, lo + (g.i - 1) * ((hi - lo) / 30) AS bin_lo, lo + g.i * ((hi - lo) / 30) AS bin_hi,
+       coalesce(c.n, 0)::BIGINT AS trips
+FROM b, range(1, 31) g(i) LEFT JOIN c ON c.bin = g.i
+WHERE b.lo IS NOT NULL
+"""
+
+# Raw records per source file.
+SOURCE_ROW_COUNTS_SQL = "SELECT source_file, count(*)::BIGINT AS rows FROM ride_csv_rows GROUP BY 1"
+
+# Ride ids carried by more than one raw record.
+REPEATED_RIDE_IDS_SQL = """
+SELECT ride_id, sum(n)::BIGINT AS copies, count(*)::BIGINT AS variants, count(DISTINCT source_file)::BIGINT AS files
+FROM (SELECT ride_id, rideable_type, started_at, ended_at, start_station_name, start_station_id, end_station_name,
+             end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual, source_file, count(*) AS n
+      FROM ride_csv_rows WHERE ride_id IS NOT NULL GROUP BY ALL)
+GROUP BY ride_id HAVING sum(n) > 1
+"""
+
+# Rows carried by a file of another month than their start, per file.
+LATE_TRIP_ROWS_SQL = f"""
+WITH p AS ({PREPARED_TRIPS_SQL}),
+d AS (SELECT source_file,
+             CAST(substr(regexp_extract(source_file, 'JC-([0-9]{{6}})', 1), 1, 4) AS INT) * 12
+             + CAST(substr(regexp_extract(source_file, 'JC-([0-9]{{6}})', 1), 5, 2) AS INT)
+             - (year(started_at) * 12 + month(started_at)) AS lag
+      FROM p WHERE started_at IS NOT NULL)
+SELECT source_file, count(*) FILTER (WHERE lag > 0)::BIGINT AS late_rows,
+       count(*) FILTER (WHERE lag < 0)::BIGINT AS early_rows,
+       coalesce(max(lag) FILTER (WHERE lag > 0), 0)::INT AS max_months_late
+FROM d WHERE lag <> 0 GROUP BY source_file
+"""
+
+_TOKEN_LIST_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+
+
+def _missing_sql(c: str, kind: str) -> str:
+    if kind == "double":
+        return f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))"
+    return f"count(*) FILTER (WHERE {c} IS NULL OR {c} IN ({_TOKEN_LIST_SQL}))"
+
+
+_RAW_KINDS = [(c, "double" if c in ("start_lat", "start_lng", "end_lat", "end_lng") else "string")
+              for c in ("ride_id", "rideable_type", "started_at", "ended_at", "start_station_name",
+                        "start_station_id", "end_station_name", "end_station_id", "start_lat", "start_lng",
+                        "end_lat", "end_lng", "member_casual", "source_file")]
+
+# Missing values per raw column.
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_missing_sql(c, k)}::BIGINT AS missing, {_missing_sql(c, k)} > 0 AS any_missing "
+    f"FROM ride_csv_rows"
+    for c, k in _RAW_KINDS
+)
+
+# Position, stored type and present values per raw column.
+SCHEMA_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1}::INT AS position, '{c}' AS column_name, '{k}' AS data_type, "
+    f"(count(*) - {_missing_sql(c, k)})::BIGINT AS non_null FROM ride_csv_rows"
+    for i, (c, k) in enumerate(_RAW_KINDS)
+)

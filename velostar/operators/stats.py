@@ -13,6 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velostar.operators.analytics import DAILY_TRIPS_RAIN_SQL
+from velostar.operators.cleaning import PREPARED_TRIPS_SQL, STAGED_TRIPS_SQL
+
 STAT_COLUMNS = ("count", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 
 
@@ -109,3 +112,36 @@ def least_squares(df: DataFrame, y: str, terms: list[tuple[str, Column]]) -> Dat
     sse, sst = fit["sse"], fit["sst"]
     r2 = float(1 - sse / sst) if sst and sst > 0 else None
     return spark.createDataFrame([(t, float(b), r2, n) for t, b in zip(names, beta)], schema)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+_STATS_SQL = (
+    "count(x)::BIGINT AS count, avg(x) AS mean, CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS stddev, "
+    "min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, "
+    "quantile_cont(x, 0.75) AS q75, max(x) AS max"
+)
+
+# Duration statistics before and after cleaning.
+DESCRIBE_DURATION_SQL = f"""
+SELECT 'before' AS stage, {_STATS_SQL}
+FROM (SELECT duration_minutes AS x FROM ({PREPARED_TRIPS_SQL}) WHERE duration_minutes IS NOT NULL)
+UNION ALL
+SELECT 'after', {_STATS_SQL} FROM (SELECT duration_minutes AS x FROM ({STAGED_TRIPS_SQL}))
+"""
+
+# Duration statistics per rider type.
+DURATION_STATS_BY_RIDER_TYPE_SQL = f"""
+SELECT member_casual, {_STATS_SQL}
+FROM (SELECT member_casual, duration_minutes AS x FROM ({STAGED_TRIPS_SQL}) WHERE member_casual IS NOT NULL)
+GROUP BY member_casual
+"""
+
+# Pearson correlation of daily rainfall and trips in 2023.
+RAIN_TRIPS_CORRELATION_SQL = f"""
+SELECT count(*)::BIGINT AS days,
+       CASE WHEN count(*) >= 2 AND var_pop(precipitation_mm) > 0 AND var_pop(trips) > 0
+            THEN corr(precipitation_mm, trips) END AS correlation
+FROM ({DAILY_TRIPS_RAIN_SQL}) WHERE precipitation_mm IS NOT NULL
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.operators.cleaning import DEFAULT_RULES, TripRules, clean_trips
+from velostar.operators.cleaning import DEFAULT_RULES, STAGED_TRIPS_SQL, TripRules, clean_trips
 from velostar.plans import storage
 from velostar.sources import tables
 from velostar.sources.weather import (
@@ -135,3 +135,21 @@ def parse_current_weather(spark: SparkSession, source_dir: str, work: str) -> Da
     storage.replace_table(merged, table)
     storage.replace_table(quarantined_polls(parsed).dropDuplicates(["poll_id"]), f"{work}/weather_quarantine")
     return observations
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+# The first 10,000 raw rows of the July 2023 file.
+SAMPLE_ROWS_SQL = """
+SELECT * FROM ride_csv_rows WHERE source_file = 'JC-202307-bikeshare-tripdata.csv'
+ORDER BY started_at NULLS FIRST, ride_id NULLS FIRST, ended_at NULLS FIRST LIMIT 10000
+"""
+
+# The trial sample, cleaned.
+TRIAL_LOAD_SQL = STAGED_TRIPS_SQL.replace("FROM ride_csv_rows", f"FROM ({SAMPLE_ROWS_SQL})")
+
+# The staged rows of the July 2023 file.
+RELOADED_MONTH_SQL = (
+    f"SELECT * FROM ({STAGED_TRIPS_SQL}) WHERE source_file = 'JC-202307-bikeshare-tripdata.csv'"
+)

@@ -10,12 +10,40 @@ checkpoint directory.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
 _APP_FOLDER = "velostar"
 
+# Session setting that, when present, replaces ``<checkpoint dir>/velostar`` as
+# the folder for written tables (tests point it at a fresh folder per run).
+WORK_DIR_CONF = "velostar.work.dir"
+
+
+def _code_fingerprint() -> str:
+    """Digest of this package's source.
+
+    Written tables and streaming checkpoints live below a folder named after
+    it, so a changed job never resumes state or reuses tables produced by
+    different logic; it rebuilds them instead.
+    """
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, dirs, files in sorted(os.walk(root)):
+        dirs.sort()
+        for name in sorted(files):
+            if name.endswith(".py"):
+                path = os.path.join(folder, name)
+                digest.update(os.path.relpath(path, root).encode())
+                with open(path, "rb") as f:
+                    digest.update(f.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_VERSION = _code_fingerprint()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, creating a local one only when unset."""
@@ -41,7 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, source_dir: str) -> str:
     """Folder for tables derived from the raw tables in ``source_dir``."""
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/{_APP_FOLDER}/{key}"
+    base = spark.conf.get(WORK_DIR_CONF, None) or f"{checkpoint_root(spark)}/{_APP_FOLDER}"
+    return f"{base.rstrip('/')}/{CODE_VERSION}/{key}"
 
 
 def _fs(spark: SparkSession, path: str):

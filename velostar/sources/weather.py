@@ -169,3 +169,99 @@ def earliest_observation_per_time(observations: DataFrame) -> DataFrame:
     return observations.groupBy("observation_time").agg(pick).select(
         "observation_time", "v.location", "v.temperature_celsius", "v.windspeed_kmh", "v.polled_at"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over ``weather_docs`` and ``weather_polls``.
+
+# One row per (document, position) of the daily arrays.
+DAILY_OBSERVATIONS_SQL = """
+SELECT doc_id, fetched_at, t[i] AS date_key, mx[i] AS temp_max_celsius,
+       mn[i] AS temp_min_celsius, pr[i] AS precipitation_mm
+FROM (
+  SELECT doc_id, fetched_at, t, mx, mn, pr, unnest(generate_series(1, len(t))) AS i
+  FROM (
+    SELECT doc_id, fetched_at,
+           json_extract_string(body, '$.daily.time[*]') AS t,
+           list_transform(json_extract(body, '$.daily.temperature_2m_max[*]'), lambda x: TRY_CAST(x AS DOUBLE)) AS mx,
+           list_transform(json_extract(body, '$.daily.temperature_2m_min[*]'), lambda x: TRY_CAST(x AS DOUBLE)) AS mn,
+           list_transform(json_extract(body, '$.daily.precipitation_sum[*]'), lambda x: TRY_CAST(x AS DOUBLE)) AS pr
+    FROM weather_docs))
+WHERE t[i] IS NOT NULL
+"""
+
+# Staged daily weather: per date, the values of the newest fetch listing it.
+STAGED_DAILY_WEATHER_SQL = f"""
+SELECT date_key, temp_max_celsius, temp_min_celsius, precipitation_mm FROM (
+  SELECT *, row_number() OVER (PARTITION BY date_key ORDER BY fetched_at DESC, doc_id DESC) AS rn
+  FROM ({DAILY_OBSERVATIONS_SQL}))
+WHERE rn = 1
+"""
+
+# Dates and measures whose fetched values disagree.
+WEATHER_REVISIONS_SQL = f"""
+WITH o AS ({DAILY_OBSERVATIONS_SQL}),
+l AS (
+  SELECT date_key, fetched_at, doc_id, 'temp_max_celsius' AS measure, temp_max_celsius AS value FROM o
+  UNION ALL SELECT date_key, fetched_at, doc_id, 'temp_min_celsius', temp_min_celsius FROM o
+  UNION ALL SELECT date_key, fetched_at, doc_id, 'precipitation_mm', precipitation_mm FROM o),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY date_key, measure ORDER BY fetched_at ASC, doc_id DESC) AS f,
+            row_number() OVER (PARTITION BY date_key, measure ORDER BY fetched_at DESC, doc_id DESC) AS b
+  FROM l)
+SELECT date_key, measure,
+       max(value) FILTER (WHERE f = 1) AS first_value,
+       max(value) FILTER (WHERE b = 1) AS last_value,
+       (count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END))::BIGINT AS versions
+FROM r GROUP BY date_key, measure
+HAVING count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
+# Days of 2022-2025 with no staged row or a missing measure.
+WEATHER_MISSING_DAYS_SQL = f"""
+WITH d AS (SELECT CAST(x AS DATE) AS date_key FROM generate_series(DATE '2022-01-01', DATE '2025-12-31', INTERVAL 1 DAY) g(x)),
+w AS ({STAGED_DAILY_WEATHER_SQL})
+SELECT d.date_key, w.date_key IS NULL AS missing_row,
+       CASE WHEN w.date_key IS NULL THEN 3 ELSE
+         (w.temp_max_celsius IS NULL)::INT + (w.temp_min_celsius IS NULL)::INT + (w.precipitation_mm IS NULL)::INT
+       END::INT AS missing_measures
+FROM d LEFT JOIN w ON d.date_key = CAST(w.date_key AS DATE)
+WHERE w.date_key IS NULL OR w.temp_max_celsius IS NULL OR w.temp_min_celsius IS NULL OR w.precipitation_mm IS NULL
+"""
+
+# Rounded statistics of each staged weather measure.
+DESCRIBE_WEATHER_SQL = f"""
+WITH w AS ({STAGED_DAILY_WEATHER_SQL}),
+l AS (
+  SELECT 'temp_max_celsius' AS measure, temp_max_celsius AS v FROM w
+  UNION ALL SELECT 'temp_min_celsius', temp_min_celsius FROM w
+  UNION ALL SELECT 'precipitation_mm', precipitation_mm FROM w)
+SELECT measure, count(v)::BIGINT AS count, round(avg(v), 2) AS mean, round(stddev_samp(v), 2) AS stddev,
+       round(min(v), 2) AS min, round(quantile_cont(v, 0.25), 2) AS q25, round(quantile_cont(v, 0.5), 2) AS q50,
+       round(quantile_cont(v, 0.75), 2) AS q75, round(max(v), 2) AS max
+FROM l GROUP BY measure
+"""
+
+_GOOD_POLL_SQL = (
+    "http_status = 200 AND json_valid(body) "
+    "AND json_type(body, '$.current_weather') = 'OBJECT' "
+    "AND json_type(body, '$.current_weather.time') = 'VARCHAR'"
+)
+
+# Good polls as observation rows, one per poll_id.
+CURRENT_OBSERVATIONS_SQL = f"""
+SELECT DISTINCT poll_id, 'New York' AS location,
+       TRY_CAST(json_extract(body, '$.current_weather.temperature') AS DOUBLE) AS temperature_celsius,
+       TRY_CAST(json_extract(body, '$.current_weather.windspeed') AS DOUBLE) AS windspeed_kmh,
+       json_extract_string(body, '$.current_weather.time') AS observation_time,
+       polled_at
+FROM weather_polls WHERE {_GOOD_POLL_SQL}
+"""
+
+# One observation per observation time: the earliest good poll, ties to the smaller id.
+EARLIEST_OBSERVATION_SQL = f"""
+SELECT observation_time, location, temperature_celsius, windspeed_kmh, polled_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY observation_time ORDER BY polled_at, poll_id) AS rn
+  FROM ({CURRENT_OBSERVATIONS_SQL}))
+WHERE rn = 1
+"""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.operators.cleaning import DEFAULT_RULES, TripRules, clean_trips
+from velostar.operators.cleaning import DEFAULT_RULES, STAGED_TRIPS_SQL, TripRules, clean_trips
+from velostar.functions.timestamps import hour_start
 from velostar.session import is_directory
 from velostar.sources.tables import RAW_TABLES, table_path
 from velostar.streaming.sinks import committing_writer, read_committed
@@ -85,7 +86,7 @@ def stream_hourly_station_starts(spark: SparkSession, source_dir: str, work: str
     """
     out = f"{work}/streams/hourly_station_starts"
     partial = clean_trips(read_stream(spark, source_dir, "ride_csv_rows"), rules).select(
-        "start_station_id", F.date_trunc("hour", "started_at").alias("hour_start")
+        "start_station_id", hour_start("started_at").alias("hour_start")
     )
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -99,3 +100,18 @@ def stream_hourly_station_starts(spark: SparkSession, source_dir: str, work: str
     )
     batches = read_committed(spark, out, "start_station_id string, hour_start timestamp_ntz, trips bigint")
     return batches.groupBy("start_station_id", "hour_start").agg(F.sum("trips").cast("bigint").alias("trips"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): the final results over the whole table.
+
+# Staged trips per start date.
+DAILY_TRIP_COUNTS_SQL = f"""
+SELECT CAST(started_at AS DATE) AS date_key, count(*)::BIGINT AS trips FROM ({STAGED_TRIPS_SQL}) GROUP BY 1
+"""
+
+# Staged trips per start station and clock hour.
+HOURLY_STATION_STARTS_SQL = f"""
+SELECT start_station_id, date_trunc('hour', started_at) AS hour_start, count(*)::BIGINT AS trips
+FROM ({STAGED_TRIPS_SQL}) GROUP BY 1, 2
+"""
