@@ -35,6 +35,8 @@ def duration_micros(start: Column | str, end: Column | str) -> Column:
     Subtracting two ``timestamp_ntz`` values gives a day-time interval that
     does not depend on the session time zone; its decimal value is seconds
     with six fraction digits, which converts to microseconds without loss.
+    Each timestamp is referenced once, so an expensive input (such as a parse)
+    is not evaluated twice.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end

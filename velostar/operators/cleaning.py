@@ -63,17 +63,29 @@ def normalize_trip_values(df: DataFrame) -> DataFrame:
 
 
 def parse_trip_times(df: DataFrame) -> DataFrame:
-    """Parse start and end to ``timestamp_ntz`` and add ``duration_minutes``."""
-    return (
-        df.withColumn("started_at", parse_wallclock("started_at"))
-        .withColumn("ended_at", parse_wallclock("ended_at"))
-        .withColumn("duration_minutes", micros_to_minutes(duration_micros("started_at", "ended_at")))
+    """Parse start and end to ``timestamp_ntz`` and add ``duration_minutes``.
+
+    The two parses are produced by a one-row ``inline`` generator.  Catalyst
+    pushes filters through projections by copying the projected expressions
+    into the condition, so the rules that test the duration would otherwise
+    re-run both regex checks and casts several times per row; a filter on a
+    generator's output stays above it, and each timestamp is parsed once.
+    """
+    others = [c for c in df.columns if c not in ("started_at", "ended_at")]
+    parsed = F.struct(
+        parse_wallclock("started_at").alias("started_at"),
+        parse_wallclock("ended_at").alias("ended_at"),
+    )
+    return df.select(*others, F.inline(F.array(parsed))).select(
+        *df.columns,
+        micros_to_minutes(duration_micros("started_at", "ended_at")).alias("duration_minutes"),
     )
 
 
 def duration_ok(rules: TripRules = DEFAULT_RULES) -> Column:
+    """Known duration within the inclusive bounds (a null duration fails)."""
     d = F.col("duration_minutes")
-    return d.isNotNull() & (d >= F.lit(rules.min_minutes)) & (d <= F.lit(rules.max_minutes))
+    return F.coalesce(d.between(F.lit(rules.min_minutes), F.lit(rules.max_minutes)), F.lit(False))
 
 
 def required_ok(rules: TripRules = DEFAULT_RULES) -> Column:
