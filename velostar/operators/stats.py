@@ -66,13 +66,16 @@ def round_stats(df: DataFrame, digits: int = 2) -> DataFrame:
 def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
     """Pearson coefficient over rows with both values; null for < 2 pairs or a zero variance."""
     pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
+    # Built from covariance and variances: the ``corr`` aggregate raises on a
+    # zero variance when ANSI mode is on, instead of giving null.
     agg = pairs.agg(
         F.count(F.lit(1)).cast("bigint").alias("days"),
-        F.corr(F.col(x).cast("double"), F.col(y).cast("double")).alias("r"),
-        F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"),
+        F.covar_pop(xc, yc).alias("cxy"), F.var_pop(xc).alias("vx"), F.var_pop(yc).alias("vy"),
     )
     ok = (F.col("days") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return agg.select("days", F.when(ok, F.col("r")).alias("correlation"))
+    r = F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))
+    return agg.select("days", F.when(ok, r).alias("correlation"))
 
 
 def least_squares(df: DataFrame, y: str, terms: list[tuple[str, Column]]) -> DataFrame:
