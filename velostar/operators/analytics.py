@@ -291,3 +291,65 @@ SELECT t.weather_condition, t.hour, count(*)::BIGINT AS trips, days.days::BIGINT
 FROM t JOIN days ON t.weather_condition = days.weather_condition
 GROUP BY t.weather_condition, t.hour, days.days
 """
+
+
+# ---------------------------------------------------------------------------
+# Free-form questions over the star schema.
+
+_ROLES = {
+    "dim_station": ("start_station_sk", "station_sk"),
+    "dim_bike": ("bike_sk", "bike_sk"),
+    "dim_user_type": ("user_sk", "user_sk"),
+    "dim_weather": ("weather_sk", "weather_sk"),
+    "dim_date": ("date_sk", "date_sk"),
+}
+
+
+def star_query(
+    wh: dict[str, DataFrame],
+    by: list[str],
+    where: "F.Column | None" = None,
+    where_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Trips and minutes of the fact grouped by any dimension attributes.
+
+    Each name in ``by`` and ``where_columns`` is looked up among the
+    dimensions' columns (the start date plays the date dimension); only the
+    dimensions that are needed are joined, each broadcast after a size check.
+    ``where`` (over those columns) filters the joined rows before aggregation.
+    Mean minutes are total minutes over trips.
+    """
+    fact = wh["fact_trips"]
+    needed: dict[str, list[str]] = {}
+    for name in dict.fromkeys([*by, *where_columns]):
+        owner = next((d for d in _ROLES if d in wh and name in wh[d].columns and name not in fact.columns), None)
+        if owner is None and name not in fact.columns:
+            raise ValueError(f"no dimension has a column named {name}")
+        if owner is not None:
+            needed.setdefault(owner, []).append(name)
+    joined = fact
+    for dim, cols in needed.items():
+        fact_key, dim_key = _ROLES[dim]
+        side = wh[dim].select(F.col(dim_key).alias(fact_key), *cols)
+        joined = joined.join(bounded_broadcast(side), fact_key, "inner")
+    if where is not None:
+        joined = joined.filter(where)
+    agg = joined.groupBy(*by).agg(
+        F.sum("trip_count").cast("bigint").alias("trips"),
+        F.sum("total_duration_minutes").cast("decimal(28,2)").alias("total_minutes"),
+    )
+    hundredths = (F.col("total_minutes") * 100).cast("bigint")
+    return agg.withColumn("avg_minutes", hundredths_to_decimal(ratio_half_up(hundredths, F.col("trips"), scale=1)))
+
+
+def register_views(wh: dict[str, DataFrame]) -> None:
+    """Register every warehouse table as a temporary view under its name."""
+    for name, df in wh.items():
+        df.createOrReplaceTempView(name)
+
+
+def query_warehouse(wh: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Run SQL over the warehouse tables, registered as views under their names."""
+    register_views(wh)
+    spark = next(iter(wh.values())).sparkSession
+    return spark.sql(sql)

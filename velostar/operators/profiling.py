@@ -438,3 +438,8 @@ SCHEMA_PROFILE_SQL = " UNION ALL ".join(
     f"(count(*) - {_missing_sql(c, k)})::BIGINT AS non_null FROM ride_csv_rows"
     for i, (c, k) in enumerate(_RAW_KINDS)
 )
+
+
+def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a distributed top-k)."""
+    return df.orderBy(*order_by).limit(n)
