@@ -102,3 +102,17 @@ def test_approx_distinct_within_five_percent(spark):
     got = {r["g"]: r["est"] for r in X.approx_distinct_per_group(df, "g", "k", "est").collect()}
     for g, n in exact.items():
         assert abs(got[g] - n) <= max(1, 0.05 * n)
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 999, 5000])
+def test_exact_quantiles_on_narrow_bands(spark, n):
+    rng = random.Random(n)
+    values = [float(rng.randint(0, 50)) + rng.choice([0.0, 0.25]) for _ in range(n)]
+    df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(values)], "x double, g int").repartition(4)
+    probs = (0.0, 0.1, 0.25, 0.5, 0.9, 1.0)
+    # A tiny accuracy forces the banded path even on small groups.
+    got = T.exact_quantiles(df, "x", probs, ["g"], accuracy=8).collect()
+    for r in got:
+        part = np.array([v for i, v in enumerate(values) if i % 2 == r["g"]])
+        want = np.quantile(part, probs)
+        assert [r[f"q{k}"] for k in range(len(probs))] == pytest.approx(list(want))

@@ -1,10 +1,16 @@
 """Descriptive statistics, correlation and least-squares fits.
 
 Quantiles use linear interpolation between the sorted values at position
-``p * (n - 1)`` (Spark's exact ``percentile``).  That aggregate keeps one
-counter per distinct value and group; durations are bounded (at most a day,
-in whole milliseconds), so the state stays bounded however many rides there
-are.  ``approximate.approx_quartiles`` is the fixed-memory alternative.
+``p * (n - 1)``, computed exactly without gathering a group's values in one
+task (``exact_quantiles``):
+
+1. one pass computes, per group, the count and approximate quantiles just
+   below and just above each needed rank (Greenwald-Khanna summaries, whose
+   rank error is at most n / accuracy), giving a value band that must hold the
+   exact order statistic;
+2. a second pass counts, per group, the values below each band and collects
+   only the values inside it (about 6 n / accuracy of them), from which the
+   exact order statistic is picked.
 """
 
 from __future__ import annotations
@@ -19,34 +25,89 @@ from velostar.operators.cleaning import PREPARED_TRIPS_SQL, STAGED_TRIPS_SQL
 STAT_COLUMNS = ("count", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 
 
-def describe_aggs(value: Column) -> list[Column]:
-    """count, mean, sample stddev, min, quartiles and max of ``value`` (nulls ignored)."""
-    q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [
-        F.count(value).cast("bigint").alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("stddev"),
-        F.min(value).cast("double").alias("min"),
-        q.alias("_q"),
-        F.max(value).cast("double").alias("max"),
-    ]
+QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(
-        *keys, "count", "mean",
-        # stddev_samp gives null (or NaN) for a single value; report null.
-        F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
-        "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
-        "max",
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: tuple[float, ...] = QUARTILES,
+    by: list[str] | None = None,
+    accuracy: int = 100_000,
+    extra: list[Column] | None = None,
+) -> DataFrame:
+    """Exact interpolated quantiles ``q0, q1, ...`` of ``value`` per group.
+
+    Nulls are ignored.  ``extra`` aggregates over ``_v`` (the value as a
+    double) ride along in the first pass.  Only per-group partial counts and
+    the narrow bands are shuffled; the group table joined back into the second
+    pass has one row per group, and adaptive execution broadcasts it once its
+    measured size is known.
+    """
+    keys = list(by or [])
+    group = keys or ["_g"]
+    base = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    if not keys:
+        base = base.withColumn("_g", F.lit(0))
+    # With n >= 4 * accuracy a margin of 3 / accuracy keeps each target rank
+    # (position p * (n - 1)) strictly inside the band despite the summary's rank
+    # error of n / accuracy; smaller groups (a bounded number of values) are
+    # taken whole.
+    margin = 3.0 / accuracy
+    edges = []
+    for p in probs:
+        edges += [max(0.0, p - margin), min(1.0, p + margin)]
+    first = base.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", edges, accuracy).alias("_edges"),
+        *(extra or []),
     )
+    narrow = F.col("_n") >= F.lit(4 * accuracy)
+    joined = base.join(first.select(*group, "_edges", narrow.alias("_narrow")), group, "inner")
+    band_aggs = []
+    for k in range(len(probs)):
+        lo = F.when(F.col("_narrow"), F.col("_edges")[2 * k])
+        hi = F.when(F.col("_narrow"), F.col("_edges")[2 * k + 1])
+        inside = (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
+        band_aggs += [
+            F.count_if(lo.isNotNull() & (F.col("_v") < lo)).alias(f"_below{k}"),
+            F.collect_list(F.when(inside, F.col("_v"))).alias(f"_band{k}"),
+        ]
+    second = joined.groupBy(*group).agg(*band_aggs)
+    out = first.join(second, group, "inner")
+    n = F.col("_n")
+    cols = []
+    for k, p in enumerate(probs):
+        pos = F.lit(p) * (n - 1)
+        lower = F.floor(pos).cast("bigint")
+        upper = F.least(lower + 1, n - 1)
+        band = F.sort_array(F.col(f"_band{k}"))
+        below = F.col(f"_below{k}")
+        at_lower = F.element_at(band, (lower - below + 1).cast("int"))
+        at_upper = F.element_at(band, (upper - below + 1).cast("int"))
+        cols.append((at_lower + (at_upper - at_lower) * (pos - lower)).alias(f"q{k}"))
+    kept = [c for c in first.columns if not c.startswith("_")]
+    return out.select(*kept, *cols)
 
 
 def describe(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
-    by = by or []
-    agg = df.groupBy(*by).agg(*describe_aggs(F.col(value))) if by else df.agg(*describe_aggs(F.col(value)))
-    return _finish(agg, by)
+    """count, mean, sample stddev, min, quartiles and max of ``value`` per group."""
+    by = list(by or [])
+    v = F.col(value).cast("double")
+    extra = [
+        F.count(F.lit(1)).cast("bigint").alias("count"),
+        F.avg("_v").alias("mean"),
+        F.stddev_samp("_v").alias("stddev"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+    ]
+    q = exact_quantiles(df.withColumn(value, v), value, QUARTILES, by, extra=extra)
+    return q.select(
+        *by, "count", "mean",
+        # stddev_samp gives null (or NaN) for a single value; report null.
+        F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
+        "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max",
+    )
 
 
 def describe_columns(df: DataFrame, columns: list[str], label: str = "measure") -> DataFrame:
