@@ -48,6 +48,8 @@ CASES = {
     "start_point_density": (jobs.start_point_density, profiling.START_POINT_DENSITY_SQL),
     "top_start_stations": (jobs.top_start_stations, profiling.TOP_START_STATIONS_SQL),
     "station_net_flow": (jobs.station_net_flow, profiling.STATION_NET_FLOW_SQL),
+    "station_daily_net_flow": (jobs.station_daily_net_flow, profiling.STATION_DAILY_NET_FLOW_SQL),
+    "rides_by_bike_type_and_hour": (jobs.rides_by_bike_type_and_hour, profiling.RIDES_BY_BIKE_TYPE_AND_HOUR_SQL),
     "trip_distance": (jobs.trip_distance, profiling.TRIP_DISTANCE_SQL),
     "station_consistency": (jobs.station_consistency, profiling.STATION_CONSISTENCY_SQL),
     "renamed_stations": (jobs.renamed_stations, profiling.RENAMED_STATIONS_SQL),

@@ -79,6 +79,34 @@ def station_net_flow(trips: DataFrame) -> DataFrame:
     return agg.withColumn("net", F.col("ends") - F.col("starts"))
 
 
+def station_daily_net_flow(trips: DataFrame) -> DataFrame:
+    """Per station and day: rides starting there that day, rides ending there
+    that day (by end date) and the net bikes gained, for daily rebalancing."""
+    ends = trips.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("start_station_id").alias("station_id"), F.to_date("started_at").alias("date_key"),
+                         F.lit(1).alias("s"), F.lit(0).alias("e")),
+                F.struct(F.col("end_station_id").alias("station_id"), F.to_date("ended_at").alias("date_key"),
+                         F.lit(0).alias("s"), F.lit(1).alias("e")),
+            )
+        )
+    ).filter(F.col("station_id").isNotNull())
+    agg = ends.groupBy("station_id", "date_key").agg(
+        F.sum("s").cast("bigint").alias("starts"), F.sum("e").cast("bigint").alias("ends")
+    )
+    return agg.withColumn("net", F.col("ends") - F.col("starts"))
+
+
+def rides_by_bike_type_and_hour(trips: DataFrame) -> DataFrame:
+    """Staged rides per bike type and start hour, to compare when each type is used."""
+    return (
+        trips.filter(F.col("rideable_type").isNotNull())
+        .groupBy("rideable_type", F.hour("started_at").cast("int").alias("hour"))
+        .agg(_count())
+    )
+
+
 def trip_distance(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Great-circle km per ride; null when the end point is outside the service box."""
     dist = F.when(in_box("end_lat", "end_lng", rules), haversine_km("start_lat", "start_lng", "end_lat", "end_lng"))
@@ -318,6 +346,21 @@ SELECT station_id, sum(st)::BIGINT AS starts, sum(en)::BIGINT AS ends, (sum(en)
 FROM e GROUP BY station_id
 """
 
+# Starts, ends and net gain per station and day.
+STATION_DAILY_NET_FLOW_SQL = f"""{_S},
+e AS (SELECT start_station_id AS station_id, CAST(started_at AS DATE) AS date_key, 1 AS st, 0 AS en FROM s
+      WHERE start_station_id IS NOT NULL
+      UNION ALL SELECT end_station_id, CAST(ended_at AS DATE), 0, 1 FROM s WHERE end_station_id IS NOT NULL)
+SELECT station_id, date_key, sum(st)::BIGINT AS starts, sum(en)::BIGINT AS ends, (sum(en) - sum(st))::BIGINT AS net
+FROM e GROUP BY station_id, date_key
+"""
+
+# Staged rides per bike type and start hour.
+RIDES_BY_BIKE_TYPE_AND_HOUR_SQL = f"""{_S}
+SELECT rideable_type, CAST(hour(started_at) AS INT) AS hour, count(*)::BIGINT AS trips
+FROM s WHERE rideable_type IS NOT NULL GROUP BY 1, 2
+"""
+
 # Haversine distance per staged ride; null for an end point outside the box.
 TRIP_DISTANCE_SQL = f"""{_S}
 SELECT ride_id, started_at,

@@ -293,6 +293,16 @@ def station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.station_net_flow(_trips(spark, source_dir))
 
 
+def station_daily_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and day: starts, ends and net bikes gained."""
+    return P.station_daily_net_flow(_trips(spark, source_dir))
+
+
+def rides_by_bike_type_and_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rides per bike type and start hour."""
+    return P.rides_by_bike_type_and_hour(_trips(spark, source_dir))
+
+
 def duration_stats_by_rider_type(spark: SparkSession, source_dir: str) -> DataFrame:
     trips = _trips(spark, source_dir).filter(F.col("member_casual").isNotNull())
     return T.describe(trips, "duration_minutes", ["member_casual"])
