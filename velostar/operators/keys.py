@@ -31,11 +31,13 @@ def key_violations(df: DataFrame, table_name: str, key_columns: list[str]) -> Da
     return per_key.agg(
         F.coalesce(F.sum(F.when(F.col("has_null") == 1, F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_keys"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
     ).select(
         F.lit(table_name).alias("table_name"),
         F.lit(",".join(key_columns)).alias("key_columns"),
         "null_keys",
         "duplicate_keys",
+        "row_count",
     )
 
 
@@ -54,7 +56,12 @@ WAREHOUSE_KEYS = (
 )
 
 
-def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations per (table, key) over the warehouse tables."""
+def key_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per (table, key): null keys, repeated keys and the table's row count (one job)."""
     parts = [key_violations(tables[t], t, list(cols)) for t, cols in WAREHOUSE_KEYS]
     return reduce(DataFrame.unionByName, parts)
+
+
+def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations per (table, key) over the warehouse tables."""
+    return key_report(tables).drop("row_count")

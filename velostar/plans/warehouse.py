@@ -13,18 +13,24 @@ dimension plans (each a scan of all staged trips) inside its own plan.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.operators import dimensions as D
 from velostar.operators.facts import fact_trips
-from velostar.operators.keys import check_primary_keys
+from velostar.operators.keys import key_report
 from velostar.plans import storage
 from velostar.plans.staging import stage_trips, stage_weather
 from velostar.session import input_fingerprint
 from velostar.sources import tables as raw_tables
 
+def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Key violations and row counts of the built tables, in one job."""
+    return key_report(tables)
+
+
 DIMENSIONS = ("dim_station", "dim_date", "dim_bike", "dim_user_type", "dim_weather")
 TABLES = DIMENSIONS + ("fact_trips",)
 
@@ -45,12 +51,21 @@ def build_dimensions(trips: DataFrame, weather: DataFrame) -> dict[str, DataFram
 
 
 def write_warehouse(trips: DataFrame, weather: DataFrame, version_root: str) -> dict[str, DataFrame]:
-    """Write dimensions, then the fact built on the written dimensions."""
+    """Write dimensions, then the fact built on the written dimensions.
+
+    The five dimension builds are independent jobs; they are submitted
+    together so the scheduler can overlap them on the cluster.
+    """
     spark = trips.sparkSession
-    written: dict[str, DataFrame] = {}
-    for name, df in build_dimensions(trips, weather).items():
-        df.write.mode("errorifexists").parquet(f"{version_root}/{name}")
-        written[name] = spark.read.parquet(f"{version_root}/{name}")
+    dims = build_dimensions(trips, weather)
+
+    def write(name: str) -> None:
+        dims[name].write.mode("errorifexists").parquet(f"{version_root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        for future in [pool.submit(write, name) for name in dims]:
+            future.result()
+    written: dict[str, DataFrame] = {name: spark.read.parquet(f"{version_root}/{name}") for name in dims}
     # Sorting each file by date keeps Parquet min/max statistics tight, so a
     # date-range filter on the fact skips most row groups.
     fact = fact_trips(trips, written).sortWithinPartitions("date_sk")
@@ -74,16 +89,15 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, work: str) -> DataFr
     root = f"{work}/warehouse"
     version_root = f"{root}/v={storage.new_version()}"
     built = write_warehouse(trips, weather, version_root)
-    violations = [
-        r for r in check_primary_keys(built).collect() if r["null_keys"] or r["duplicate_keys"]
-    ]
+    report = check_primary_keys(built).collect()
+    violations = [r for r in report if r["null_keys"] or r["duplicate_keys"]]
     if violations:
         raise KeyViolation(
             "warehouse not published; key violations: "
             + "; ".join(f"{r['table_name']}({r['key_columns']}): {r['null_keys']} null, "
                         f"{r['duplicate_keys']} repeated" for r in violations)
         )
-    counts = {name: built[name].count() for name in TABLES}
+    counts = {r["table_name"]: r["row_count"] for r in report}
     storage.publish(spark, root, version_root, fingerprint=fingerprint, row_counts=counts)
     return spark.createDataFrame(
         [(name, counts[name]) for name in TABLES], "table_name string, row_count bigint"
