@@ -103,3 +103,48 @@ def test_load_report(spark, tmp_path):
         "broken.zip": (1, 500, "http_error"),
         "down.zip": (3, None, "failed"),
     }
+
+
+def test_real_archives_match_brute_force(spark):
+    """Unzip with the standard library, parse with ``csv``, stage with the reference SQL."""
+    import csv
+
+    import duckdb
+    import pyarrow as pa
+
+    from conftest import _norm, _sort_key, data_dir
+    from velostar.operators.cleaning import STAGED_TRIPS_SQL
+    from velostar.sources.tables import TRIP_COLUMNS, TRIP_DOUBLE_COLUMNS
+
+    source = data_dir("sf0.01")
+    archives = spark.read.parquet(f"{source}/ride_archives.parquet").select("path", "content").collect()
+    records, raw_counts = [], {}
+    for row in archives:
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(bytes(row["content"])))
+            member = next(n for n in zf.namelist() if n.endswith(".csv"))
+            text = zf.read(member).decode("utf-8")
+        except Exception:
+            raw_counts[row["path"]] = 0
+            continue
+        rows = list(csv.DictReader(io.StringIO(text, newline="")))
+        raw_counts[row["path"]] = len(rows)
+        for r in rows:
+            rec = {c: r.get(c) for c in TRIP_COLUMNS}
+            rec["source_file"] = row["path"]
+            records.append(rec)
+    con = duckdb.connect()
+    schema = pa.schema([(c, pa.string()) for c in TRIP_COLUMNS] + [("source_file", pa.string())])
+    text_rows = pa.Table.from_pylist(records, schema=schema)
+    con.register("text_rows", text_rows)
+    casts = ", ".join(f"TRY_CAST({c} AS DOUBLE) AS {c}" if c in TRIP_DOUBLE_COLUMNS else c for c in TRIP_COLUMNS)
+    con.execute(f"CREATE VIEW ride_csv_rows AS SELECT {casts}, source_file FROM text_rows")
+    cur = con.execute(STAGED_TRIPS_SQL)
+    cols = [d[0] for d in cur.description]
+    want = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=_sort_key)
+
+    got_df = jobs.ingest_trip_archives(spark, source).withColumnRenamed("path", "source_file").select(*cols)
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_sort_key)
+    assert got == want
+    report = {r["path"]: r["raw_rows"] for r in jobs.archive_ingest_report(spark, source).collect()}
+    assert report == raw_counts

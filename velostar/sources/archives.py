@@ -14,7 +14,6 @@ staged rows and the per-archive report.
 from __future__ import annotations
 
 import sys
-import csv
 import io
 import zipfile
 from collections.abc import Iterator
@@ -66,34 +65,30 @@ def open_archive(content: bytes) -> tuple[zipfile.ZipFile, str] | None:
 
 
 def _records(zf: zipfile.ZipFile, member: str, path: str) -> Iterator[pd.DataFrame]:
-    """The member's records as text, bound to trip columns by header name."""
+    """The member's records as text, bound to trip columns by header name.
+
+    pandas' C parser reads the stream in batches of ``BATCH_ROWS`` records
+    (quoted fields may hold commas, quotes and line breaks); every value is
+    kept as text and missing columns become null.
+    """
     with zf.open(member) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-        reader = csv.reader(text)
-        header = next(reader, None)
-        if header is None:
+        try:
+            chunks = pd.read_csv(text, dtype=str, keep_default_na=False, na_filter=False, chunksize=BATCH_ROWS)
+            for chunk in chunks:
+                chunk.columns = [str(c).strip().lstrip("\ufeff") for c in chunk.columns]
+                out = pd.DataFrame(
+                    {c: chunk[c].astype(object).where(chunk[c].notna(), None) if c in chunk.columns else None
+                     for c in TRIP_COLUMNS},
+                    index=chunk.index,
+                )
+                out.insert(0, "member", member)
+                out.insert(0, "readable", True)
+                out.insert(0, "is_record", True)
+                out.insert(0, "path", path)
+                yield out
+        except pd.errors.EmptyDataError:
             return
-        index = {name.strip().lstrip("\ufeff"): i for i, name in enumerate(header)}
-        picks = [index.get(c) for c in TRIP_COLUMNS]
-        batch: list[list] = []
-        for rec in reader:
-            if not rec:
-                continue
-            batch.append([rec[i] if i is not None and i < len(rec) else None for i in picks])
-            if len(batch) >= BATCH_ROWS:
-                yield _frame(batch, path, member)
-                batch = []
-        if batch:
-            yield _frame(batch, path, member)
-
-
-def _frame(rows: list[list], path: str, member: str) -> pd.DataFrame:
-    pdf = pd.DataFrame(rows, columns=list(TRIP_COLUMNS), dtype=object)
-    pdf.insert(0, "member", member)
-    pdf.insert(0, "readable", True)
-    pdf.insert(0, "is_record", True)
-    pdf.insert(0, "path", path)
-    return pdf
 
 
 def _status(path: str, readable: bool, member: str | None) -> pd.DataFrame:
