@@ -116,3 +116,15 @@ def test_exact_quantiles_on_narrow_bands(spark, n):
         part = np.array([v for i, v in enumerate(values) if i % 2 == r["g"]])
         want = np.quantile(part, probs)
         assert [r[f"q{k}"] for k in range(len(probs))] == pytest.approx(list(want))
+
+
+def test_surrogate_keys_agree_on_both_paths(spark):
+    from velostar.operators.keys import surrogate_key
+
+    rng = random.Random(5)
+    ids = list({f"{rng.choice('ABCJH')}{rng.randint(0, 9999):04d}.{rng.randint(0, 99)}" for _ in range(3000)})
+    df = spark.createDataFrame([(i, len(i)) for i in ids], "station_id string, n int").repartition(7)
+    small = sorted(tuple(r) for r in surrogate_key(df, ["station_id"], "sk").collect())
+    large = sorted(tuple(r) for r in surrogate_key(df, ["station_id"], "sk", max_single_task_rows=10).collect())
+    assert small == large
+    assert [r[1] for r in small] == sorted(ids, key=lambda s: s.encode())

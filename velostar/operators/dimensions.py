@@ -1,12 +1,16 @@
 """The five dimensions of the trip warehouse.
 
 Each dimension reduces staged rows to its distinct domain values first
-(partial aggregation on the map side), and only then numbers them, so the one
-global ordering step sees dimension-sized input.
+(partial aggregation on the map side), and only then numbers them, so the
+ordering step sees dimension-sized input.  A build may pass ``materialize``
+(a function that writes a frame and returns it read back): the reduced domain
+is then stored once, so measuring and numbering it do not rescan the trips.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,13 @@ from velostar.operators.cleaning import STAGED_TRIPS_SQL
 from velostar.operators.keys import surrogate_key
 from velostar.sources.weather import STAGED_DAILY_WEATHER_SQL
 
+# Writes a frame and returns it read back, cutting its lineage.
+Materialize = Callable[[DataFrame, str], DataFrame]
+
+
+def _kept(df: DataFrame, name: str, materialize: Materialize | None) -> DataFrame:
+    return materialize(df, name) if materialize is not None else df
+
 
 def station_endpoints(trips: DataFrame) -> DataFrame:
     """Distinct (station_id, station_name, lat, lng) seen at either end of a ride.
@@ -56,9 +67,10 @@ def conform_stations(endpoints: DataFrame) -> DataFrame:
     )
 
 
-def dim_station(trips: DataFrame) -> DataFrame:
+def dim_station(trips: DataFrame, materialize: Materialize | None = None) -> DataFrame:
     """station_sk, station_id, station_name, lat, lng; keyed in station_id order."""
-    return surrogate_key(conform_stations(station_endpoints(trips)), ["station_id"], "station_sk")
+    stations = _kept(conform_stations(station_endpoints(trips)), "dim_station", materialize)
+    return surrogate_key(stations, ["station_id"], "station_sk")
 
 
 def observed_dates(trips: DataFrame) -> DataFrame:
@@ -83,22 +95,22 @@ def dim_date(trips: DataFrame) -> DataFrame:
     )
 
 
-def _domain(trips: DataFrame, source: str, name: str, key: str) -> DataFrame:
+def _domain(trips: DataFrame, source: str, name: str, key: str, materialize: Materialize | None) -> DataFrame:
     values = trips.select(F.col(source).alias(name)).filter(F.col(name).isNotNull()).distinct()
-    return surrogate_key(values, [name], key)
+    return surrogate_key(_kept(values, key, materialize), [name], key)
 
 
-def dim_bike(trips: DataFrame) -> DataFrame:
+def dim_bike(trips: DataFrame, materialize: Materialize | None = None) -> DataFrame:
     """bike_sk, bike_type: distinct non-null bike types in binary order."""
-    return _domain(trips, "rideable_type", "bike_type", "bike_sk")
+    return _domain(trips, "rideable_type", "bike_type", "bike_sk", materialize)
 
 
-def dim_user_type(trips: DataFrame) -> DataFrame:
+def dim_user_type(trips: DataFrame, materialize: Materialize | None = None) -> DataFrame:
     """user_sk, user_type: distinct non-null rider types in binary order."""
-    return _domain(trips, "member_casual", "user_type", "user_sk")
+    return _domain(trips, "member_casual", "user_type", "user_sk", materialize)
 
 
-def dim_weather(weather: DataFrame, light_max: float = 5.0) -> DataFrame:
+def dim_weather(weather: DataFrame, light_max: float = 5.0, materialize: Materialize | None = None) -> DataFrame:
     """Every staged weather day with its date key and rain class, keyed by date."""
     dated = weather.select(
         F.to_date("date_key").alias("date_key"),
@@ -106,7 +118,7 @@ def dim_weather(weather: DataFrame, light_max: float = 5.0) -> DataFrame:
         "temp_min_celsius",
         "precipitation_mm",
     )
-    keyed = surrogate_key(dated, ["date_key"], "weather_sk")
+    keyed = surrogate_key(_kept(dated, "dim_weather", materialize), ["date_key"], "weather_sk")
     return keyed.select(
         "weather_sk",
         date_sk("date_key").alias("date_sk"),

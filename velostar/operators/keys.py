@@ -6,19 +6,33 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
-def surrogate_key(df: DataFrame, order_by: list[str], name: str) -> DataFrame:
+# Largest input numbered by one global window in a single task.
+MAX_SINGLE_TASK_ROWS = 5_000_000
+
+
+def surrogate_key(
+    df: DataFrame, order_by: list[str], name: str, max_single_task_rows: int = MAX_SINGLE_TASK_ROWS
+) -> DataFrame:
     """Prepend ``name``: the rows numbered 1..n in ascending ``order_by`` order.
 
-    The numbering is global, so Spark evaluates it in a single task.  It is
-    only ever applied to a dimension's distinct domain values (stations,
-    dates, bike and rider types, weather days), never to trips.  Keys are
-    renumbered on every build, so a fact must always be rebuilt with its
-    dimensions.
+    ``df`` is a dimension's distinct domain (stations, dates, bike and rider
+    types, weather days), never trips.  Its size is measured first: up to
+    ``max_single_task_rows`` rows a global ``row_number`` sorts them in one
+    task; above that the rows are range-partitioned and sorted across the
+    cluster and ``zipWithIndex`` numbers them partition by partition, which
+    follows the global order.  Keys are renumbered on every build, so a fact
+    must always be rebuilt with its dimensions.
     """
-    w = Window.orderBy(*[F.col(c).asc() for c in order_by])
-    return df.select(F.row_number().over(w).cast("bigint").alias(name), *df.columns)
+    order = [F.col(c).asc() for c in order_by]
+    if df.count() <= max_single_task_rows:
+        return df.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(name), *df.columns)
+    spark = df.sparkSession
+    numbered = df.orderBy(*order).rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, *pair[0]))
+    schema = StructType([StructField(name, LongType(), False), *df.schema.fields])
+    return spark.createDataFrame(numbered, schema)
 
 
 def key_violations(df: DataFrame, table_name: str, key_columns: list[str]) -> DataFrame:

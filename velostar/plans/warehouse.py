@@ -39,14 +39,14 @@ class KeyViolation(RuntimeError):
     """A warehouse key is null or repeated; the version is not published."""
 
 
-def build_dimensions(trips: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
-    """The five dimension plans (lazy)."""
+def build_dimensions(trips: DataFrame, weather: DataFrame, materialize=None) -> dict[str, DataFrame]:
+    """The five dimension builders; each returns its dimension's plan when called."""
     return {
-        "dim_station": D.dim_station(trips),
-        "dim_date": D.dim_date(trips),
-        "dim_bike": D.dim_bike(trips),
-        "dim_user_type": D.dim_user_type(trips),
-        "dim_weather": D.dim_weather(weather),
+        "dim_station": lambda: D.dim_station(trips, materialize),
+        "dim_date": lambda: D.dim_date(trips),
+        "dim_bike": lambda: D.dim_bike(trips, materialize),
+        "dim_user_type": lambda: D.dim_user_type(trips, materialize),
+        "dim_weather": lambda: D.dim_weather(weather, materialize=materialize),
     }
 
 
@@ -57,10 +57,18 @@ def write_warehouse(trips: DataFrame, weather: DataFrame, version_root: str) ->
     together so the scheduler can overlap them on the cluster.
     """
     spark = trips.sparkSession
-    dims = build_dimensions(trips, weather)
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        # The reduced domain is stored inside the version folder, so sizing
+        # and numbering it read a small table instead of rescanning trips.
+        folder = f"{version_root}/_domains/{name}"
+        df.write.mode("errorifexists").parquet(folder)
+        return spark.read.parquet(folder)
+
+    dims = build_dimensions(trips, weather, materialize)
 
     def write(name: str) -> None:
-        dims[name].write.mode("errorifexists").parquet(f"{version_root}/{name}")
+        dims[name]().write.mode("errorifexists").parquet(f"{version_root}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
         for future in [pool.submit(write, name) for name in dims]:

@@ -116,11 +116,11 @@ def _scanner(with_records: bool):
 def scan_archives(archives: DataFrame, with_records: bool = True) -> DataFrame:
     """Status rows and (optionally) text records of every archive.
 
-    Archives are hash-spread over as many tasks as there are archives so one
-    task unpacks about one archive at a time.
+    Archives are dealt round-robin over as many tasks as there are archives,
+    so each task unpacks exactly one.
     """
     n = max(1, archives.select("path").count())
-    spread = archives.select("path", "content").repartition(n, "path")
+    spread = archives.select("path", "content").repartition(n)
     return spread.mapInPandas(_scanner(with_records), SCAN_SCHEMA)
 
 
