@@ -16,7 +16,7 @@ from velostar.sources.tables import RAW_TABLES, table_path
 from velostar.streaming.sinks import committing_writer, read_committed
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 64) -> DataFrame:
     """The raw table ``name`` as a stream of appended files."""
     path = table_path(source_dir, name)
     schema = spark.read.parquet(path).select(*RAW_TABLES[name]).schema
