@@ -17,6 +17,7 @@ CASES = {
     "coordinate_bounds": (jobs.coordinate_bounds, cleaning.COORDINATE_BOUNDS_SQL),
     "stage_daily_weather": (jobs.stage_daily_weather, weather.STAGED_DAILY_WEATHER_SQL),
     "weather_revisions": (jobs.weather_revisions, weather.WEATHER_REVISIONS_SQL),
+    "weather_poll_latency": (jobs.weather_poll_latency, weather.POLL_LATENCY_SQL),
     "weather_missing_days": (jobs.weather_missing_days, weather.WEATHER_MISSING_DAYS_SQL),
     "describe_weather": (jobs.describe_weather, weather.DESCRIBE_WEATHER_SQL),
     "parse_current_weather": (jobs.parse_current_weather, weather.CURRENT_OBSERVATIONS_SQL),

@@ -224,6 +224,11 @@ def weather_missing_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return WX.weather_missing_days(S.staged_weather_view(spark, source_dir))
 
 
+def weather_poll_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: current-weather polls, polls landed over an hour late, longest delay."""
+    return WX.poll_latency(tables.weather_polls(spark, source_dir))
+
+
 def describe_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = S.staged_weather_view(spark, source_dir)
     return T.round_stats(T.describe_columns(staged, list(WX.MEASURES), "measure"), 2)

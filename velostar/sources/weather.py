@@ -159,6 +159,19 @@ def current_observations(polls: DataFrame) -> DataFrame:
     return observation_rows(parse_polls(polls)).dropDuplicates(["poll_id"])
 
 
+def poll_latency(polls: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per day of polling: polls, polls landed more than ``late_after_seconds``
+    after they were made, and the longest delay in seconds (copies count once)."""
+    distinct = polls.select("poll_id", "polled_at", "landed_at").dropDuplicates(["poll_id"])
+    # The difference of two ntz values is an exact interval, independent of any zone.
+    delay_s = (F.col("landed_at") - F.col("polled_at")).cast("decimal(18,6)").cast("double")
+    return distinct.groupBy(F.to_date("polled_at").alias("poll_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("polls"),
+        F.count_if(delay_s > F.lit(late_after_seconds)).cast("bigint").alias("late_polls"),
+        F.max(delay_s).alias("max_delay_seconds"),
+    )
+
+
 def earliest_observation_per_time(observations: DataFrame) -> DataFrame:
     """One row per observation_time from the poll with the earliest polled_at
     (ties to the smaller poll_id)."""
@@ -258,6 +271,15 @@ SELECT DISTINCT poll_id, 'New York' AS location,
 FROM weather_polls WHERE {_GOOD_POLL_SQL}
 """
 
+# Polls per day, polls landed over an hour late and the longest delay.
+POLL_LATENCY_SQL = """
+SELECT CAST(polled_at AS DATE) AS poll_date, count(*)::BIGINT AS polls,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(polled_at) > 3600000000)::BIGINT AS late_polls,
+       max(epoch_us(landed_at) - epoch_us(polled_at)) / 1e6 AS max_delay_seconds
+FROM (SELECT DISTINCT poll_id, polled_at, landed_at FROM weather_polls)
+GROUP BY 1
+"""
+
 # One observation per observation time: the earliest good poll, ties to the smaller id.
 EARLIEST_OBSERVATION_SQL = f"""
 SELECT observation_time, location, temperature_celsius, windspeed_kmh, polled_at FROM (
