@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostar.functions.measures import RAIN_HEAVY, RAIN_LIGHT, RAIN_DRY, hundredths_to_decimal, rain_class, ratio_half_up
+from velostar.functions.measures import hundredths_to_decimal, rain_class, ratio_half_up
 from velostar.operators.dimensions import DIM_DATE_SQL
 from velostar.operators.facts import WAREHOUSE_CTES_SQL
 from velostar.operators.cleaning import STAGED_TRIPS_SQL

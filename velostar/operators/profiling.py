@@ -7,8 +7,6 @@ raw rows in one task; only per-partition partial counts are shuffled.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -299,10 +297,6 @@ def null_counts(raw: DataFrame) -> DataFrame:
     return rows.select("column_name", "missing", (F.col("missing") > 0).alias("any_missing"))
 
 
-def trips_union(*frames: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over ``ride_csv_rows``.
 

@@ -16,7 +16,6 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velostar.operators import dimensions as D
 from velostar.operators.facts import fact_trips
