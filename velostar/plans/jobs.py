@@ -3,9 +3,10 @@
 ``source_dir`` is a folder holding the raw tables as ``<name>.parquet``.
 Jobs that write (staging, warehouse, streaming) keep their tables below the
 session's shared checkpoint folder, in a sub-folder per source folder (see
-``velostar.session.work_root``).  Profiling jobs read the raw tables and clean
-them on the fly: cleaning is a narrow, shuffle-free projection, so this costs
-one scan and never reads a stale staged copy.
+``velostar.session.work_root``).  Profiles of staged trips read the staged
+table, staging it first when it is missing or was built from other raw files
+(``current_staged_trips``); analyses read the published warehouse, rebuilt
+first under the same rule.
 """
 
 from __future__ import annotations
@@ -116,9 +117,7 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return _fact_drop_report(
-        S.staged_trips_view(spark, source_dir), wh["dim_station"], S.staged_weather_view(spark, source_dir)
-    )
+    return _fact_drop_report(_trips(spark, source_dir), wh["dim_station"], S.staged_weather_view(spark, source_dir))
 
 
 def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,11 +181,11 @@ def calendar_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_trips_by_rain_class(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return A.hourly_trips_by_rain_class(S.staged_trips_view(spark, source_dir), wh["dim_weather"])
+    return A.hourly_trips_by_rain_class(_trips(spark, source_dir), wh["dim_weather"])
 
 
 def _trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.staged_trips_view(spark, source_dir)
+    return S.current_staged_trips(spark, source_dir, _work(spark, source_dir))
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:

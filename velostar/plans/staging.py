@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from velostar.operators.cleaning import DEFAULT_RULES, STAGED_TRIPS_SQL, TripRules, clean_trips
 from velostar.plans import storage
+from velostar.session import input_fingerprint
 from velostar.sources import tables
 from velostar.sources.weather import (
     current_observations,
@@ -47,13 +48,36 @@ def staged_weather_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_daily_weather(tables.weather_docs(spark, source_dir))
 
 
+def _raw_trips_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    return input_fingerprint(spark, [tables.table_path(source_dir, "ride_csv_rows")])
+
+
 def stage_trips(spark: SparkSession, source_dir: str, work: str, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Clean every raw trip row and replace the staged trips table; return it."""
+    """Clean every raw trip row and replace the staged trips table; return it.
+
+    The manifest records the raw table's file fingerprint, so later jobs can
+    tell whether the staged rows are current.
+    """
     root = f"{work}/staged_trips"
-    storage.replace_split_table(staged_trips_view(spark, source_dir, rules), root, "source_file")
+    fingerprint = _raw_trips_fingerprint(spark, source_dir)
+    storage.replace_split_table(
+        staged_trips_view(spark, source_dir, rules), root, "source_file", raw_fingerprint=fingerprint
+    )
     return storage.read_split_table(spark, root, STAGED_TRIPS_SCHEMA).select(*STAGED_TRIPS_COLUMNS)
 
 
+def current_staged_trips(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
+    """The staged trips table, staged first unless it was built from the current raw files.
+
+    Profiles and analyses read this instead of cleaning the raw rows again:
+    the staged table is typed, already filtered, and split by source file.
+    """
+    info = storage.split_table_info(spark, f"{work}/staged_trips")
+    if info is None or info.get("raw_fingerprint") != _raw_trips_fingerprint(spark, source_dir):
+        return stage_trips(spark, source_dir, work)
+    return read_staged_trips(spark, work)
+
+
 def read_staged_trips(spark: SparkSession, work: str, source_files: list[str] | None = None) -> DataFrame:
     root = f"{work}/staged_trips"
     return storage.read_split_table(spark, root, STAGED_TRIPS_SCHEMA, source_files).select(*STAGED_TRIPS_COLUMNS)

@@ -98,10 +98,14 @@ def _write_parts(df: DataFrame, table_root: str, by: str) -> dict[str, str]:
     }
 
 
-def replace_split_table(df: DataFrame, table_root: str, by: str) -> None:
-    """Replace the whole table: every value's rows come from ``df``."""
+def replace_split_table(df: DataFrame, table_root: str, by: str, **info) -> None:
+    """Replace the whole table: every value's rows come from ``df``.
+
+    ``info`` (for example the fingerprint of the inputs) is kept in the manifest.
+    """
     parts = _write_parts(df, table_root, by)
-    write_text_atomic(df.sparkSession, f"{table_root}/{MANIFEST}", json.dumps({"by": by, "parts": parts}))
+    manifest = {**info, "by": by, "parts": parts}
+    write_text_atomic(df.sparkSession, f"{table_root}/{MANIFEST}", json.dumps(manifest))
 
 
 def replace_split_values(df: DataFrame, table_root: str, by: str, values: list[str]) -> None:
@@ -114,13 +118,19 @@ def replace_split_values(df: DataFrame, table_root: str, by: str, values: list[s
     manifest = _manifest(spark, table_root)
     parts = {k: v for k, v in manifest["parts"].items() if k not in set(values)}
     parts.update(_write_parts(df, table_root, by))
-    write_text_atomic(spark, f"{table_root}/{MANIFEST}", json.dumps({"by": by, "parts": parts}))
+    write_text_atomic(spark, f"{table_root}/{MANIFEST}", json.dumps({**manifest, "by": by, "parts": parts}))
 
 
 def split_table_exists(spark: SparkSession, table_root: str) -> bool:
     return read_text(spark, f"{table_root}/{MANIFEST}") is not None
 
 
+def split_table_info(spark: SparkSession, table_root: str) -> dict | None:
+    """The published manifest (with any ``info`` it was written with), or None."""
+    text = read_text(spark, f"{table_root}/{MANIFEST}")
+    return json.loads(text) if text else None
+
+
 def read_split_table(spark: SparkSession, table_root: str, schema, values: list[str] | None = None) -> DataFrame:
     """Read the published rows, optionally of some values only (pruning folders)."""
     parts = _manifest(spark, table_root)["parts"]
