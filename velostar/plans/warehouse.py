@@ -21,7 +21,7 @@ from velostar.operators import dimensions as D
 from velostar.operators.facts import fact_trips
 from velostar.operators.keys import key_report
 from velostar.plans import storage
-from velostar.plans.staging import stage_trips, stage_weather
+from velostar.plans.staging import current_staged_trips, stage_weather
 from velostar.session import input_fingerprint
 from velostar.sources import tables as raw_tables
 
@@ -89,9 +89,14 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> str:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
-    """Rebuild and publish all six tables together; return (table_name, row_count)."""
+    """Rebuild and publish all six tables together; return (table_name, row_count).
+
+    Trips are staged first unless the staged table was already built from the
+    current raw files (by the same code); weather is always re-staged, as the
+    documents are small.
+    """
     fingerprint = _fingerprint(spark, source_dir)
-    trips = stage_trips(spark, source_dir, work)
+    trips = current_staged_trips(spark, source_dir, work)
     weather = stage_weather(spark, source_dir, work)
     root = f"{work}/warehouse"
     version_root = f"{root}/v={storage.new_version()}"
