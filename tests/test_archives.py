@@ -148,3 +148,36 @@ def test_real_archives_match_brute_force(spark):
     assert got == want
     report = {r["path"]: r["raw_rows"] for r in jobs.archive_ingest_report(spark, source).collect()}
     assert report == raw_counts
+
+
+def test_real_load_report_matches_brute_force(spark):
+    """Judge each url from the fetch log and the archives' bytes in plain Python."""
+    from conftest import data_dir
+
+    source = data_dir("sf0.01")
+    readable = set()
+    for row in spark.read.parquet(f"{source}/ride_archives.parquet").select("url", "content").collect():
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(bytes(row["content"])))
+            member = next(n for n in zf.namelist() if n.endswith(".csv"))
+            zf.read(member)
+            readable.add(row["url"])
+        except Exception:
+            pass
+    per_url = {}
+    for r in spark.read.parquet(f"{source}/fetch_attempts.parquet").collect():
+        per_url.setdefault(r["url"], []).append((r["attempt"], r["http_status"]))
+    want = {}
+    for url, tries in per_url.items():
+        attempts, status = len(tries), max(tries)[1]
+        if status is None:
+            outcome = "failed"
+        elif status == 200:
+            outcome = "loaded" if url in readable else "failed"
+        elif status == 404:
+            outcome = "missing"
+        else:
+            outcome = "http_error"
+        want[url] = (attempts, status, outcome)
+    got = {r["url"]: tuple(r)[1:] for r in jobs.load_report(spark, source).collect()}
+    assert got == want

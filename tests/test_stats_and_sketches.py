@@ -128,3 +128,31 @@ def test_surrogate_keys_agree_on_both_paths(spark):
     large = sorted(tuple(r) for r in surrogate_key(df, ["station_id"], "sk", max_single_task_rows=10).collect())
     assert small == large
     assert [r[1] for r in small] == sorted(ids, key=lambda s: s.encode())
+
+
+def test_approximate_queries_on_real_tables(spark):
+    from conftest import data_dir
+    from velostar.plans import jobs
+
+    source = data_dir("sf0.01")
+    staged = jobs.stage_trips(spark, source)
+    n = staged.count()
+    exact = {r["start_station_id"]: r["count"] for r in staged.groupBy("start_station_id").count().collect()}
+    top = {r["start_station_id"]: r["trips_est"] for r in jobs.approx_busiest_start_stations(spark, source).collect()}
+    assert len(top) <= 20
+    assert all(s in top for s, c in exact.items() if c > n / 20)
+    assert all(abs(est - exact[s]) <= 0.001 * n for s, est in top.items())
+
+    values = sorted(r["duration_minutes"] for r in staged.select("duration_minutes").collect())
+    q = jobs.approx_duration_quartiles(spark, source).first()
+    assert q["n"] == n
+    for p, v in ((0.25, q["q25"]), (0.5, q["q50"]), (0.75, q["q75"])):
+        first, last = values.index(v) + 1, n - values[::-1].index(v)
+        target = math.ceil(p * n)
+        assert first - 0.01 * n <= target <= last + 0.01 * n
+
+    days = staged.groupBy(F.to_date("started_at").alias("d")).agg(F.count_distinct("start_station_id").alias("k"))
+    exact_days = {r["d"]: r["k"] for r in days.collect()}
+    est = {r["date_key"]: r["stations_est"] for r in jobs.approx_distinct_stations_per_day(spark, source).collect()}
+    assert est.keys() == exact_days.keys()
+    assert all(abs(est[d] - k) <= max(1, 0.05 * k) for d, k in exact_days.items())
