@@ -76,3 +76,26 @@ def test_streams_resume_without_loss_or_repeats(spark, tmp_path):
     assert hourly == len(batch)
     # Running again with no new input changes nothing.
     assert _multiset(jobs.stream_trip_staging(spark, src)) == staged
+
+
+def test_incremental_restaging_touches_only_changed_files(spark, tmp_path):
+    from velostar.plans import staging, storage
+
+    july = golden_rows("JC-202307-bikeshare-tripdata.csv")
+    august = golden_rows("JC-202308-bikeshare-tripdata.csv")
+    src = str(tmp_path / "src")
+    table = os.path.join(src, "ride_csv_rows.parquet")
+    _write_parts(table, [(0, july), (1, august)])
+    work = work_root(spark, src)
+    staging.current_staged_trips(spark, src, work).collect()
+    before = storage.split_table_info(spark, f"{work}/staged_trips")["parts"]
+
+    # August is republished without its first ride, and September arrives.
+    september = golden_rows("JC-202309-bikeshare-tripdata.csv")
+    _write_parts(table, [(1, august[1:]), (2, september)])
+    current = _multiset(staging.current_staged_trips(spark, src, work))
+    after = storage.split_table_info(spark, f"{work}/staged_trips")["parts"]
+    assert after["JC-202307-bikeshare-tripdata.csv"] == before["JC-202307-bikeshare-tripdata.csv"]
+    assert after["JC-202308-bikeshare-tripdata.csv"] != before["JC-202308-bikeshare-tripdata.csv"]
+    assert current == _multiset(jobs.stage_trips(spark, src))
+    assert len(current) == 11 + 10 + 11

@@ -52,29 +52,63 @@ def _raw_trips_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return input_fingerprint(spark, [tables.table_path(source_dir, "ride_csv_rows")])
 
 
+def source_file_digests(raw: DataFrame) -> dict[str, str]:
+    """Per source file: row count and an order-independent sum of row hashes.
+
+    One aggregation pass with map-side partial sums; only one row per source
+    file reaches the driver.  Repeated rows change the digest, as they should.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in raw.columns]).cast("decimal(38,0)")
+    digests = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h"))
+    return {r["source_file"]: f"{r['n']}:{r['h']}" for r in digests.collect()}
+
+
 def stage_trips(spark: SparkSession, source_dir: str, work: str, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Clean every raw trip row and replace the staged trips table; return it.
 
-    The manifest records the raw table's file fingerprint, so later jobs can
-    tell whether the staged rows are current.
+    The manifest records the raw table's file fingerprint and a digest of each
+    source file's rows, so later jobs can tell whether the staged rows are
+    current and restage only the files that changed.
     """
     root = f"{work}/staged_trips"
     fingerprint = _raw_trips_fingerprint(spark, source_dir)
+    digests = source_file_digests(tables.ride_rows(spark, source_dir))
     storage.replace_split_table(
-        staged_trips_view(spark, source_dir, rules), root, "source_file", raw_fingerprint=fingerprint
+        staged_trips_view(spark, source_dir, rules), root, "source_file",
+        raw_fingerprint=fingerprint, file_digests=digests,
     )
-    return storage.read_split_table(spark, root, STAGED_TRIPS_SCHEMA).select(*STAGED_TRIPS_COLUMNS)
+    return read_staged_trips(spark, work)
 
 
-def current_staged_trips(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
-    """The staged trips table, staged first unless it was built from the current raw files.
+def current_staged_trips(
+    spark: SparkSession, source_dir: str, work: str, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
+    """The staged trips table, brought up to date with the raw files first.
 
-    Profiles and analyses read this instead of cleaning the raw rows again:
-    the staged table is typed, already filtered, and split by source file.
+    Unchanged raw files (same length and modification time) need no work.
+    Otherwise each source file's rows are digested and only the files that
+    are new or changed are cleaned again, and files that disappeared are
+    dropped; a new month therefore costs one month of staging, not all of
+    them.  Profiles and analyses read the result instead of cleaning raw rows.
     """
-    info = storage.split_table_info(spark, f"{work}/staged_trips")
-    if info is None or info.get("raw_fingerprint") != _raw_trips_fingerprint(spark, source_dir):
-        return stage_trips(spark, source_dir, work)
+    root = f"{work}/staged_trips"
+    info = storage.split_table_info(spark, root)
+    fingerprint = _raw_trips_fingerprint(spark, source_dir)
+    if info is not None and info.get("raw_fingerprint") == fingerprint:
+        return read_staged_trips(spark, work)
+    if info is None or "file_digests" not in info:
+        return stage_trips(spark, source_dir, work, rules)
+    raw = tables.ride_rows(spark, source_dir)
+    digests = source_file_digests(raw)
+    old = info["file_digests"]
+    changed = sorted(f for f, d in digests.items() if old.get(f) != d)
+    removed = sorted(f for f in old if f not in digests)
+    fresh = clean_trips(raw.filter(F.col("source_file").isin(changed)), rules) if changed else None
+    if fresh is None:
+        fresh = spark.createDataFrame([], STAGED_TRIPS_SCHEMA)
+    storage.replace_split_values(
+        fresh, root, "source_file", changed + removed, raw_fingerprint=fingerprint, file_digests=digests
+    )
     return read_staged_trips(spark, work)
 
 

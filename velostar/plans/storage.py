@@ -108,17 +108,19 @@ def replace_split_table(df: DataFrame, table_root: str, by: str, **info) -> None
     write_text_atomic(df.sparkSession, f"{table_root}/{MANIFEST}", json.dumps(manifest))
 
 
-def replace_split_values(df: DataFrame, table_root: str, by: str, values: list[str]) -> None:
+def replace_split_values(df: DataFrame, table_root: str, by: str, values: list[str], **info) -> None:
     """Replace only the rows of ``values``; rows of other values stay as they were.
 
     ``df`` must hold exactly the new rows of those values (possibly none).
-    Rerunning, or rerunning after a stop, publishes the same content.
+    ``info`` updates the manifest's other entries.  Rerunning, or rerunning
+    after a stop, publishes the same content.
     """
     spark = df.sparkSession
     manifest = _manifest(spark, table_root)
     parts = {k: v for k, v in manifest["parts"].items() if k not in set(values)}
     parts.update(_write_parts(df, table_root, by))
-    write_text_atomic(spark, f"{table_root}/{MANIFEST}", json.dumps({**manifest, "by": by, "parts": parts}))
+    updated = {**manifest, **info, "by": by, "parts": parts}
+    write_text_atomic(spark, f"{table_root}/{MANIFEST}", json.dumps(updated))
 
 
 def split_table_exists(spark: SparkSession, table_root: str) -> bool:
