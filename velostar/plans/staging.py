@@ -3,7 +3,8 @@
 Staged tables live below ``<work>/``:
 
 * ``staged_trips``: cleaned trips, split by ``source_file`` so one monthly
-  file can be reloaded alone;
+  file can be reloaded alone; its manifest records a digest of each source
+  file's raw rows, so only changed files are staged again;
 * ``staged_weather``: one row per date;
 * ``trial_trips``: the trial load of a sample;
 * ``current_weather`` and ``weather_quarantine``: parsed polls.

@@ -1,9 +1,10 @@
 """Building and publishing the star schema.
 
-``refresh_warehouse`` stages trips and weather, writes the five dimensions
-into a new version folder, reads them back, builds the fact against exactly
-those dimensions, validates every key and only then publishes the version.
-On any failure the previously published warehouse stays current.
+``refresh_warehouse`` brings the staged trips up to date (restaging only
+source files whose rows changed) and restages weather, writes the five
+dimensions into a new version folder, reads them back, builds the fact against
+exactly those dimensions, validates every key and only then publishes the
+version.  On any failure the previously published warehouse stays current.
 
 Writing the dimensions before the fact matters for scale as well: the fact
 build then broadcasts small, materialised tables instead of re-running the
@@ -25,6 +26,7 @@ from velostar.plans.staging import current_staged_trips, stage_weather
 from velostar.session import input_fingerprint
 from velostar.sources import tables as raw_tables
 
+
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key violations and row counts of the built tables, in one job."""
     return key_report(tables)
