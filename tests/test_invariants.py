@@ -30,6 +30,11 @@ def test_counts_agree(spark, source):
     assert _total(jobs.start_point_density(spark, source)) == staged
     assert _total(jobs.station_daily_net_flow(spark, source), "net") == 0
     assert _total(jobs.station_net_flow(spark, source), "net") == 0
+    assert _total(jobs.station_pair_flows(spark, source)) == staged
+    profile = jobs.station_weekday_profile(spark, source)
+    assert _total(profile) == staged
+    shares = profile.groupBy("start_station_id").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r["s"] - 1.0) < 1e-9 for r in shares)
     drops = {r["reason"]: r["trips"] for r in jobs.fact_drop_report(spark, source).collect()}
     assert sum(drops.values()) == staged
     assert _total(jobs.build_fact_trips(spark, source), "trip_count") == drops["kept"]

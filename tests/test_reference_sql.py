@@ -50,6 +50,8 @@ CASES = {
     "top_start_stations": (jobs.top_start_stations, profiling.TOP_START_STATIONS_SQL),
     "station_net_flow": (jobs.station_net_flow, profiling.STATION_NET_FLOW_SQL),
     "station_daily_net_flow": (jobs.station_daily_net_flow, profiling.STATION_DAILY_NET_FLOW_SQL),
+    "station_weekday_profile": (jobs.station_weekday_profile, profiling.STATION_WEEKDAY_PROFILE_SQL),
+    "station_pair_flows": (jobs.station_pair_flows, profiling.STATION_PAIR_FLOWS_SQL),
     "rides_by_bike_type_and_hour": (jobs.rides_by_bike_type_and_hour, profiling.RIDES_BY_BIKE_TYPE_AND_HOUR_SQL),
     "trip_distance": (jobs.trip_distance, profiling.TRIP_DISTANCE_SQL),
     "station_consistency": (jobs.station_consistency, profiling.STATION_CONSISTENCY_SQL),

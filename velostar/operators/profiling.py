@@ -105,6 +105,30 @@ def rides_by_bike_type_and_hour(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_weekday_profile(trips: DataFrame) -> DataFrame:
+    """Per start station, weekday and hour: rides and their share of the station's rides.
+
+    Rides are first reduced to at most 168 rows per station, so the share's
+    per-station window never holds more than that, however busy a station is.
+    """
+    counts = trips.filter(F.col("start_station_id").isNotNull()).groupBy(
+        "start_station_id",
+        weekday_monday0("started_at").alias("weekday"),
+        F.hour("started_at").cast("int").alias("hour"),
+    ).agg(_count())
+    station_total = F.sum("trips").over(Window.partitionBy("start_station_id"))
+    return counts.withColumn("share", F.col("trips") / station_total)
+
+
+def station_pair_flows(trips: DataFrame) -> DataFrame:
+    """Trips and mean minutes per (start station, end station) pair: the origin-destination matrix."""
+    return (
+        trips.filter(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+        .groupBy("start_station_id", "end_station_id")
+        .agg(_count(), F.avg("duration_minutes").alias("avg_minutes"))
+    )
+
+
 def trip_distance(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Great-circle km per ride; null when the end point is outside the service box."""
     dist = F.when(in_box("end_lat", "end_lng", rules), haversine_km("start_lat", "start_lng", "end_lat", "end_lng"))
@@ -355,6 +379,20 @@ SELECT rideable_type, CAST(hour(started_at) AS INT) AS hour, count(*)::BIGINT AS
 FROM s WHERE rideable_type IS NOT NULL GROUP BY 1, 2
 """
 
+# Rides per start station, weekday and hour, with their share of the station's rides.
+STATION_WEEKDAY_PROFILE_SQL = f"""{_S}
+SELECT *, trips / sum(trips) OVER (PARTITION BY start_station_id) AS share FROM (
+  SELECT start_station_id, {_ISO_WEEKDAY} AS weekday, CAST(hour(started_at) AS INT) AS hour,
+         count(*)::BIGINT AS trips
+  FROM s WHERE start_station_id IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+# Trips and mean minutes per start and end station pair.
+STATION_PAIR_FLOWS_SQL = f"""{_S}
+SELECT start_station_id, end_station_id, count(*)::BIGINT AS trips, avg(duration_minutes) AS avg_minutes
+FROM s WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY 1, 2
+"""
+
 # Haversine distance per staged ride; null for an end point outside the box.
 TRIP_DISTANCE_SQL = f"""{_S}
 SELECT ride_id, started_at,

@@ -366,6 +366,16 @@ def station_daily_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.station_daily_net_flow(_trips(spark, source_dir))
 
 
+def station_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per start station: rides per weekday and hour and their share, to tell commuter stations from leisure ones."""
+    return P.station_weekday_profile(_trips(spark, source_dir))
+
+
+def station_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean minutes between every pair of stations: the origin-destination matrix."""
+    return P.station_pair_flows(_trips(spark, source_dir))
+
+
 def rides_by_bike_type_and_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rides per bike type and start hour."""
     return P.rides_by_bike_type_and_hour(_trips(spark, source_dir))
