@@ -30,6 +30,8 @@ def _zip(members):
 
 
 def _archives(tmp_path):
+    # Made-up archives: a large CSV with a macOS sidecar, quoted fields after a
+    # README, the other column order, a truncated copy and one without a CSV.
     big = "\n".join([HEADER_A] + [_row_a(i) for i in range(60_001)]) + "\n"
     quoted = "\n".join([
         HEADER_A,

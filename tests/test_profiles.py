@@ -11,6 +11,7 @@ from builders import write_rides
 
 def _ride(rid, start, end="", name="Alpha", sid="S1", lat=40.7, file="JC-202307-bikeshare-tripdata.csv",
           member="member", bike="classic"):
+    """A made-up raw trip record; keyword arguments override single fields."""
     end = end or start.replace(":00:00", ":10:00")
     return {"ride_id": rid, "rideable_type": bike, "started_at": start, "ended_at": end,
             "start_station_name": name, "start_station_id": sid, "end_station_name": "Beta",

@@ -14,6 +14,7 @@ from builders import POLL_SCHEMA, write_docs, write_table
 
 
 def _doc(times, tmax, tmin, rain):
+    """A made-up daily weather document with the four parallel arrays."""
     return {"daily": {"time": times, "temperature_2m_max": tmax, "temperature_2m_min": tmin,
                       "precipitation_sum": rain}}
 
