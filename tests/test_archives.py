@@ -153,7 +153,7 @@ def test_real_archives_match_brute_force(spark):
 
 
 def test_real_load_report_matches_brute_force(spark):
-    """Judge each url from the fetch log and the archives' bytes in plain Python."""
+    """Work out each url's outcome from the fetch log and the archives' bytes in plain Python."""
     from conftest import data_dir
 
     source = data_dir("sf0.01")

@@ -46,7 +46,7 @@ def load_report(attempts: DataFrame, readable_archives: DataFrame) -> DataFrame:
 
 def monthly_manifest(
     spark: SparkSession,
-    template: str = "https://tripdata.example.org/JC-{month}-citibike-tripdata.csv.zip",
+    template: str = "https://tripdata.example.org/JC-{month}-bikeshare-tripdata.csv.zip",
     first: str = "2022-01",
     last: str = "2025-12",
 ) -> DataFrame:
