@@ -32,21 +32,25 @@ def _count(name: str = "trips") -> "F.Column":
 
 
 def trips_by_hour(trips: DataFrame) -> DataFrame:
+    """Rides per wall-clock start hour; hours without rides are absent."""
     return trips.groupBy(F.hour("started_at").cast("int").alias("hour")).agg(_count())
 
 
 def trips_by_weekday(trips: DataFrame) -> DataFrame:
+    """Rides per start weekday (Monday = 0) with its short label."""
     counts = trips.groupBy(weekday_monday0("started_at").alias("weekday")).agg(_count())
     return counts.select("weekday", weekday_label("weekday").alias("label"), "trips")
 
 
 def weekday_hour_matrix(trips: DataFrame) -> DataFrame:
+    """Rides per (weekday, start hour) pair that has rides."""
     return trips.groupBy(
         weekday_monday0("started_at").alias("weekday"), F.hour("started_at").cast("int").alias("hour")
     ).agg(_count())
 
 
 def start_point_density(trips: DataFrame, cell: float = 0.001) -> DataFrame:
+    """Rides per grid cell of ``cell`` degrees around their start point."""
     return trips.groupBy(
         F.floor(F.col("start_lat") / F.lit(cell)).cast("bigint").alias("cell_lat"),
         F.floor(F.col("start_lng") / F.lit(cell)).cast("bigint").alias("cell_lng"),
@@ -57,6 +61,7 @@ def top_start_stations(trips: DataFrame, k: int = 10) -> DataFrame:
     """Busiest start stations by exact name text (a renamed station is split)."""
     counts = trips.filter(F.col("start_station_name").isNotNull()).groupBy("start_station_name").agg(_count())
     top = counts.orderBy(F.desc("trips"), F.asc("start_station_name")).limit(k)
+    # The rank is numbered over the k rows that are left.
     w = Window.orderBy(F.desc("trips"), F.asc("start_station_name"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "start_station_name", "trips")
 
@@ -188,13 +193,16 @@ def renamed_stations(trips: DataFrame) -> DataFrame:
 
 
 def top_jitter_stations(trips: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` start stations with the most distinct recorded latitudes."""
     c = station_consistency(trips).select("start_station_id", "n_lats")
     top = c.orderBy(F.desc("n_lats"), F.asc("start_station_id")).limit(k)
+    # The rank is numbered over the k rows that are left.
     w = Window.orderBy(F.desc("n_lats"), F.asc("start_station_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "start_station_id", "n_lats")
 
 
 def category_counts(trips: DataFrame, columns: tuple[str, ...] = ("rideable_type", "member_casual")) -> DataFrame:
+    """Rides per non-null value of each category column, in one scan."""
     pairs = F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("value")) for c in columns])
     return (
         trips.select(F.inline(pairs))
@@ -239,6 +247,7 @@ def duration_histogram(trips: DataFrame, below: float = 60.0, bins: int = 30) ->
 
 
 def station_preview(dim_station_df: DataFrame, k: int = 10) -> DataFrame:
+    """The first ``k`` stations by name (nulls last), then id."""
     return dim_station_df.orderBy(F.asc_nulls_last("station_name"), F.asc("station_id")).limit(k)
 
 
@@ -246,6 +255,7 @@ def station_preview(dim_station_df: DataFrame, k: int = 10) -> DataFrame:
 
 
 def source_row_counts(raw: DataFrame) -> DataFrame:
+    """Raw records per source file, repeated rows each counting."""
     return raw.groupBy("source_file").agg(_count("rows"))
 
 
