@@ -28,11 +28,13 @@ def filter_year(fact: DataFrame, year: int) -> DataFrame:
 
 
 def trips_by_bike_type(wh: dict[str, DataFrame]) -> DataFrame:
+    """Trips per bike type: summed trip counts of the fact, by the bike dimension."""
     j = _with_dim(wh["fact_trips"].select("bike_sk", "trip_count"), wh["dim_bike"], "bike_sk", ["bike_type"])
     return j.groupBy("bike_type").agg(F.sum("trip_count").cast("bigint").alias("trips"))
 
 
 def daily_trips_weather(wh: dict[str, DataFrame]) -> DataFrame:
+    """Trips per start day beside the day's maximum temperature and rainfall."""
     f = wh["fact_trips"].select("weather_sk", "trip_count")
     daily = f.groupBy("weather_sk").agg(F.sum("trip_count").alias("trips"))
     j = _with_dim(daily, wh["dim_weather"], "weather_sk", ["date_key", "temp_max_celsius", "precipitation_mm"])
@@ -40,6 +42,7 @@ def daily_trips_weather(wh: dict[str, DataFrame]) -> DataFrame:
 
 
 def seasonal_trend(wh: dict[str, DataFrame]) -> DataFrame:
+    """The daily series with year and day of year, one series per year."""
     d = daily_trips_weather(wh)
     return d.select(
         F.year("date_key").alias("year"),
@@ -51,6 +54,7 @@ def seasonal_trend(wh: dict[str, DataFrame]) -> DataFrame:
 
 
 def daily_trips_rain(wh: dict[str, DataFrame], year: int = 2023) -> DataFrame:
+    """Trips per start day of ``year`` with rainfall and stored rain class."""
     f = filter_year(wh["fact_trips"].select("date_sk", "weather_sk", "trip_count"), year)
     daily = f.groupBy("weather_sk").agg(F.sum("trip_count").alias("trips"))
     j = _with_dim(daily, wh["dim_weather"], "weather_sk", ["date_key", "precipitation_mm", "weather_condition"])
@@ -58,6 +62,7 @@ def daily_trips_rain(wh: dict[str, DataFrame], year: int = 2023) -> DataFrame:
 
 
 def avg_daily_trips_by_condition(wh: dict[str, DataFrame], year: int = 2023) -> DataFrame:
+    """Days and mean daily trips per stored rain class in ``year``."""
     d = daily_trips_rain(wh, year)
     return d.groupBy("weather_condition").agg(
         F.count(F.lit(1)).cast("bigint").alias("days"),
@@ -76,6 +81,7 @@ def avg_daily_trips_by_rain_bucket(wh: dict[str, DataFrame], year: int = 2023, l
 
 
 def temperature_band_demand(wh: dict[str, DataFrame], width: int = 5) -> DataFrame:
+    """Days, mean, min and max daily trips per band of maximum temperature."""
     d = daily_trips_weather(wh).filter(F.col("temp_max_celsius").isNotNull())
     band = (F.lit(width) * F.floor(F.col("temp_max_celsius") / F.lit(width))).cast("int")
     return d.groupBy(band.alias("band")).agg(
@@ -87,6 +93,7 @@ def temperature_band_demand(wh: dict[str, DataFrame], width: int = 5) -> DataFra
 
 
 def member_share_by_condition(wh: dict[str, DataFrame], member_label: str = "member") -> DataFrame:
+    """Trips, member trips and the member share per rain class."""
     f = wh["fact_trips"].groupBy("weather_sk", "user_sk").agg(F.sum("trip_count").alias("trips"))
     j = _with_dim(f, wh["dim_weather"], "weather_sk", ["weather_condition"])
     j = _with_dim(j, wh["dim_user_type"], "user_sk", ["user_type"])
@@ -100,6 +107,7 @@ def member_share_by_condition(wh: dict[str, DataFrame], member_label: str = "mem
 
 
 def monthly_trips_by_bike_type(wh: dict[str, DataFrame]) -> DataFrame:
+    """Trips and exact riding minutes per start month and bike type."""
     f = wh["fact_trips"].select(
         F.call_function("div", F.col("date_sk"), F.lit(10000)).cast("int").alias("year"),
         (F.call_function("div", F.col("date_sk"), F.lit(100)) % 100).cast("int").alias("month"),

@@ -26,12 +26,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_quartiles(df: DataFrame, value: str, accuracy: int = 10_000) -> DataFrame:
+    """Exact row count and approximate quartiles of ``value`` (values present in the data)."""
     q = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
     r = df.filter(F.col(value).isNotNull()).agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
     return r.select("n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
 
 
 def approx_distinct_per_group(df: DataFrame, group: str | F.Column, value: str, name: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct ``value`` per group, HyperLogLog++ with relative error ``rsd``."""
     return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(name))
 
 

@@ -89,6 +89,7 @@ def duration_ok(rules: TripRules = DEFAULT_RULES) -> Column:
 
 
 def required_ok(rules: TripRules = DEFAULT_RULES) -> Column:
+    """Start and end station ids and end coordinates are present."""
     cond = F.lit(True)
     for name in rules.required:
         cond = cond & F.col(name).isNotNull()
@@ -108,6 +109,7 @@ def in_box(lat: str, lng: str, rules: TripRules = DEFAULT_RULES) -> Column:
 
 
 def box_ok(rules: TripRules = DEFAULT_RULES) -> Column:
+    """The ride starts strictly inside the service box."""
     return in_box("start_lat", "start_lng", rules)
 
 

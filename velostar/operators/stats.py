@@ -119,6 +119,7 @@ def describe_columns(df: DataFrame, columns: list[str], label: str = "measure")
 
 
 def round_stats(df: DataFrame, digits: int = 2) -> DataFrame:
+    """Round every statistic but the count to ``digits`` decimals."""
     return df.select(*[
         F.round(c, digits).alias(c) if c in STAT_COLUMNS and c != "count" else F.col(c) for c in df.columns
     ])

@@ -114,6 +114,7 @@ def current_staged_trips(
 
 
 def read_staged_trips(spark: SparkSession, work: str, source_files: list[str] | None = None) -> DataFrame:
+    """The published staged trips, optionally of some source files only."""
     root = f"{work}/staged_trips"
     return storage.read_split_table(spark, root, STAGED_TRIPS_SCHEMA, source_files).select(*STAGED_TRIPS_COLUMNS)
 

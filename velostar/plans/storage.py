@@ -53,11 +53,13 @@ def publish(spark: SparkSession, table_root: str, folder: str, **info) -> None:
 
 
 def current_info(spark: SparkSession, table_root: str) -> dict | None:
+    """The published pointer of a plain table (folder and extra info), or None."""
     text = read_text(spark, f"{table_root}/{POINTER}")
     return json.loads(text) if text else None
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """The published version of a plain table."""
     info = current_info(spark, table_root)
     if info is None:
         raise FileNotFoundError(f"no published version of {table_root}")
@@ -124,6 +126,7 @@ def replace_split_values(df: DataFrame, table_root: str, by: str, values: list[s
 
 
 def split_table_exists(spark: SparkSession, table_root: str) -> bool:
+    """Whether a table split by value has been published."""
     return read_text(spark, f"{table_root}/{MANIFEST}") is not None
 
 

@@ -136,4 +136,5 @@ def archive_records(scanned: DataFrame) -> DataFrame:
 
 
 def archive_status(scanned: DataFrame) -> DataFrame:
+    """One row per archive: path, readable and the member read."""
     return scanned.filter(~F.col("is_record")).select("path", "readable", "member")

@@ -24,6 +24,7 @@ def _marker(batch_id: int) -> str:
 
 
 def commit_batch(df: DataFrame, table_root: str, batch_id: int) -> None:
+    """Write one micro-batch and commit it, unless that batch id is already committed."""
     spark = df.sparkSession
     marker = f"{table_root}/{_COMMITS}/{_marker(batch_id)}"
     if read_text(spark, marker) is not None:
