@@ -115,3 +115,19 @@ def test_refresh_reports_row_counts(spark, source):
     got = {r["table_name"]: r["row_count"] for r in jobs.refresh_warehouse(spark, source).collect()}
     assert got == {"dim_station": 4, "dim_date": 6, "dim_bike": 2, "dim_user_type": 2, "dim_weather": 6,
                    "fact_trips": 6}
+
+
+def test_rule_options(spark, source):
+    from pyspark.sql import functions as F
+
+    from velostar.functions.measures import rain_class
+    from velostar.operators.cleaning import TripRules, clean_trips
+
+    raw = spark.read.parquet(f"{source}/ride_csv_rows.parquet")
+    both = {r["ride_id"] for r in clean_trips(raw, TripRules(box_both_ends=True)).collect()}
+    assert "k06" not in both and "k01" in both  # k06 ends at (0, 0)
+    rain = spark.createDataFrame([(0.0,), (2.0,), (9.0,), (None,), (-1.0,)], "p double")
+    default = [r[0] for r in rain.select(rain_class("p")).collect()]
+    labelled = [r[0] for r in rain.select(rain_class("p", unknown_label="0_Unbekannt")).collect()]
+    assert [x[0] for x in default] == ["1", "2", "3", "3", "3"]
+    assert [x[0] for x in labelled] == ["1", "2", "3", "0", "0"]

@@ -17,18 +17,18 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def rain_class(precipitation: Column | str, light_max: float = 5.0) -> Column:
+def rain_class(precipitation: Column | str, light_max: float = 5.0, unknown_label: str | None = None) -> Column:
     """Dry for exactly 0 mm, light above 0 up to ``light_max``, heavy otherwise.
 
-    "Otherwise" includes null and negative rainfall, which therefore count as
-    heavy rain.
+    By default "otherwise" includes null and negative rainfall, which then
+    count as heavy rain, as the warehouse has always classified them; pass
+    ``unknown_label`` to give those days a class of their own instead.
     """
     p = _c(precipitation)
-    return (
-        F.when(p == 0, F.lit(RAIN_DRY))
-        .when((p > 0) & (p <= F.lit(light_max)), F.lit(RAIN_LIGHT))
-        .otherwise(F.lit(RAIN_HEAVY))
-    )
+    classes = F.when(p == 0, F.lit(RAIN_DRY)).when((p > 0) & (p <= F.lit(light_max)), F.lit(RAIN_LIGHT))
+    if unknown_label is not None:
+        classes = classes.when(p.isNull() | (p < 0), F.lit(unknown_label))
+    return classes.otherwise(F.lit(RAIN_HEAVY))
 
 
 def ratio_half_up(numerator: Column, denominator: Column, scale: int = 100) -> Column:

@@ -44,6 +44,9 @@ class TripRules:
     lng_min: float = -74.5
     lng_max: float = -73.0
     required: tuple[str, ...] = REQUIRED_COLUMNS
+    # The service box tests the start point only; set to also require the end
+    # point inside it (an end at (0, 0) otherwise reaches station means).
+    box_both_ends: bool = False
 
 
 DEFAULT_RULES = TripRules()
@@ -109,8 +112,9 @@ def in_box(lat: str, lng: str, rules: TripRules = DEFAULT_RULES) -> Column:
 
 
 def box_ok(rules: TripRules = DEFAULT_RULES) -> Column:
-    """The ride starts strictly inside the service box."""
-    return in_box("start_lat", "start_lng", rules)
+    """The ride starts (and, if the rules say so, ends) strictly inside the service box."""
+    inside = in_box("start_lat", "start_lng", rules)
+    return inside & in_box("end_lat", "end_lng", rules) if rules.box_both_ends else inside
 
 
 def prepare_trips(raw: DataFrame) -> DataFrame:
