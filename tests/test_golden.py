@@ -118,8 +118,6 @@ def test_refresh_reports_row_counts(spark, source):
 
 
 def test_rule_options(spark, source):
-    from pyspark.sql import functions as F
-
     from velostar.functions.measures import rain_class
     from velostar.operators.cleaning import TripRules, clean_trips
 
