@@ -39,12 +39,16 @@ def _archives(tmp_path):
         'q2,classic,2023-07-01 08:00:00,2023-07-01 08:10:00,"Two\nLines",S1,Beta,S2,NaN,-74.0,40.8,-74.1,member',
         'q3,classic,2023-07-01 08:00:00,2023-07-01 08:10:00,Alpha,NA,Beta,S2,40.7,-74.0,40.8,-74.1,member',
     ]) + "\n"
+    # A line with one field too many, deep inside a long file.
+    ragged = "\n".join([HEADER_A] + [_row_a(i) for i in range(120_000)] + [_row_a("x") + ",extra"]
+                        + [_row_a(i) for i in range(120_000, 120_005)]) + "\n"
     reordered = HEADER_B + "\nb1,casual,electric,2023-07-02 09:00:00,2023-07-02 09:20:00,40.7,-74.0,40.8,-74.1,Alpha,S1,Beta,S2\n"
     good = _zip([("big.csv", big), ("__MACOSX/._big.csv", "sidecar")])
     contents = {
         "a/big.zip": good,
         "a/quoted.zip": _zip([("README.txt", "read me"), ("quoted.csv", quoted)]),
         "a/reordered.zip": _zip([("b.csv", reordered)]),
+        "a/ragged.zip": _zip([("ragged.csv", ragged)]),
         "a/truncated.zip": good[: len(good) // 2],
         "a/nocsv.zip": _zip([("notes.txt", "none")]),
     }
@@ -59,20 +63,23 @@ def test_ingest_and_report(spark, tmp_path):
     source = _archives(tmp_path)
     staged = jobs.ingest_trip_archives(spark, source)
     per_path = {r["path"]: r["count"] for r in staged.groupBy("path").count().collect()}
-    assert per_path == {"a/big.zip": 60_001, "a/quoted.zip": 1, "a/reordered.zip": 1}
+    assert per_path == {"a/big.zip": 60_001, "a/quoted.zip": 1, "a/reordered.zip": 1, "a/ragged.zip": 120_006}
     q1 = staged.filter("ride_id = 'q1'").first()
     assert q1["start_station_name"] == "Main St, North" and q1["end_station_name"] == 'He said "hi"'
     assert staged.filter("ride_id = 'r0'").first()["start_station_id"] == "5300.10"
     b1 = staged.filter("ride_id = 'b1'").first()
     assert (b1["member_casual"], b1["rideable_type"], b1["duration_minutes"]) == ("casual", "electric", 20.0)
     # A rerun replaces each archive's rows instead of adding to them.
-    assert jobs.ingest_trip_archives(spark, source).count() == 60_003
+    assert jobs.ingest_trip_archives(spark, source).count() == 60_003 + 120_006
+    ragged_ids = [r["ride_id"] for r in staged.filter("path = 'a/ragged.zip'").select("ride_id").collect()]
+    assert len(set(ragged_ids)) == len(ragged_ids) and "rx" in ragged_ids
 
     report = {r["path"]: tuple(r)[1:] for r in jobs.archive_ingest_report(spark, source).collect()}
     assert report == {
         "a/big.zip": (True, "big.csv", 60_001, 60_001),
         "a/quoted.zip": (True, "quoted.csv", 3, 1),
         "a/reordered.zip": (True, "b.csv", 1, 1),
+        "a/ragged.zip": (True, "ragged.csv", 120_006, 120_006),
         "a/truncated.zip": (False, None, 0, 0),
         "a/nocsv.zip": (False, None, 0, 0),
     }

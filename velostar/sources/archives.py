@@ -13,8 +13,9 @@ staged rows and the per-archive report.
 
 from __future__ import annotations
 
-import sys
+import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -64,31 +65,77 @@ def open_archive(content: bytes) -> tuple[zipfile.ZipFile, str] | None:
         return None
 
 
+def _bind(rows: list[list[str]], header: list[str], path: str, member: str) -> pd.DataFrame:
+    """Records bound to the trip columns by header name; extra fields are ignored."""
+    index = {name: i for i, name in enumerate(header)}
+    picks = [index.get(c) for c in TRIP_COLUMNS]
+    data = {c: [r[i] if i is not None and i < len(r) else None for r in rows] for c, i in zip(TRIP_COLUMNS, picks)}
+    return _tag(pd.DataFrame(data, columns=list(TRIP_COLUMNS), dtype=object), path, member)
+
+
+def _tag(out: pd.DataFrame, path: str, member: str) -> pd.DataFrame:
+    out.insert(0, "member", member)
+    out.insert(0, "readable", True)
+    out.insert(0, "is_record", True)
+    out.insert(0, "path", path)
+    return out
+
+
+def _clean_header(names) -> list[str]:
+    return [str(c).strip().lstrip("\ufeff") for c in names]
+
+
+def _records_by_csv_module(zf: zipfile.ZipFile, member: str, path: str, skip: int) -> Iterator[pd.DataFrame]:
+    """The member's records from the ``skip``-th on, read by the standard library."""
+    with zf.open(member) as raw:
+        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline=""))
+        header = _clean_header(next(reader, []))
+        batch: list[list[str]] = []
+        seen = 0
+        for rec in reader:
+            if not rec:
+                continue
+            seen += 1
+            if seen <= skip:
+                continue
+            batch.append(rec)
+            if len(batch) >= BATCH_ROWS:
+                yield _bind(batch, header, path, member)
+                batch = []
+        if batch:
+            yield _bind(batch, header, path, member)
+
+
 def _records(zf: zipfile.ZipFile, member: str, path: str) -> Iterator[pd.DataFrame]:
     """The member's records as text, bound to trip columns by header name.
 
     pandas' C parser reads the stream in batches of ``BATCH_ROWS`` records
     (quoted fields may hold commas, quotes and line breaks); every value is
-    kept as text and missing columns become null.
+    kept as text and missing columns become null.  A line the C parser
+    rejects (more fields than the header) hands the rest of the member to
+    the standard library's reader, starting at the first record not yet
+    emitted, so no record is lost or repeated.
     """
+    emitted = 0
     with zf.open(member) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
         try:
             chunks = pd.read_csv(text, dtype=str, keep_default_na=False, na_filter=False, chunksize=BATCH_ROWS)
             for chunk in chunks:
-                chunk.columns = [str(c).strip().lstrip("\ufeff") for c in chunk.columns]
+                chunk.columns = _clean_header(chunk.columns)
                 out = pd.DataFrame(
                     {c: chunk[c].astype(object).where(chunk[c].notna(), None) if c in chunk.columns else None
                      for c in TRIP_COLUMNS},
                     index=chunk.index,
                 )
-                out.insert(0, "member", member)
-                out.insert(0, "readable", True)
-                out.insert(0, "is_record", True)
-                out.insert(0, "path", path)
-                yield out
+                emitted += len(out)
+                yield _tag(out, path, member)
+            return
         except pd.errors.EmptyDataError:
             return
+        except pd.errors.ParserError:
+            pass
+    yield from _records_by_csv_module(zf, member, path, emitted)
 
 
 def _status(path: str, readable: bool, member: str | None) -> pd.DataFrame:
