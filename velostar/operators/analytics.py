@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velostar.functions.calendar import iso_year
 from velostar.functions.measures import hundredths_to_decimal, rain_class, ratio_half_up
 from velostar.operators.dimensions import DIM_DATE_SQL
 from velostar.operators.facts import WAREHOUSE_CTES_SQL
@@ -159,7 +160,7 @@ def calendar_hierarchy(dim_date_df: DataFrame) -> DataFrame:
         "date_sk", "date_key", "year",
         F.quarter(d).alias("quarter"), "month",
         F.weekofyear(d).alias("iso_week"),
-        F.extract(F.lit("YEAROFWEEK"), d).cast("int").alias("iso_year"),
+        iso_year(d).alias("iso_year"),
     )
 
 
