@@ -99,3 +99,19 @@ def test_incremental_restaging_touches_only_changed_files(spark, tmp_path):
     assert after["JC-202308-bikeshare-tripdata.csv"] != before["JC-202308-bikeshare-tripdata.csv"]
     assert current == _multiset(jobs.stage_trips(spark, src))
     assert len(current) == 11 + 10 + 11
+
+
+def test_failure_while_writing_keeps_published_warehouse(spark, tmp_path, monkeypatch):
+    src = golden_source(str(tmp_path / "src"))
+    jobs.refresh_warehouse(spark, src).collect()
+    work = work_root(spark, src)
+    before = W.warehouse_info(spark, work)
+
+    def broken(trips, dims):
+        raise RuntimeError("lost the cluster while building the fact")
+
+    monkeypatch.setattr(W, "fact_trips", broken)
+    with pytest.raises(RuntimeError):
+        jobs.refresh_warehouse(spark, src)
+    assert W.warehouse_info(spark, work) == before
+    assert jobs.build_fact_trips(spark, src).count() == 6

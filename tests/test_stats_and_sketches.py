@@ -7,6 +7,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from velostar.operators import approximate as X
@@ -156,3 +158,16 @@ def test_approximate_queries_on_real_tables(spark):
     est = {r["date_key"]: r["stations_est"] for r in jobs.approx_distinct_stations_per_day(spark, source).collect()}
     assert est.keys() == exact_days.keys()
     assert all(abs(est[d] - k) <= max(1, 0.05 * k) for d, k in exact_days.items())
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(-50, 50).map(lambda v: v / 4)), min_size=1, max_size=300),
+    st.sampled_from([2, 8, 50, 100_000]),
+)
+def test_exact_quantiles_property(spark, rows, accuracy):
+    df = spark.createDataFrame(rows, "g int, x double")
+    probs = (0.0, 0.25, 0.5, 0.75, 1.0)
+    for r in T.exact_quantiles(df, "x", probs, ["g"], accuracy=accuracy).collect():
+        part = np.array([x for g, x in rows if g == r["g"]])
+        assert [r[f"q{k}"] for k in range(len(probs))] == pytest.approx(list(np.quantile(part, probs)))
