@@ -110,15 +110,19 @@ def dim_user_type(trips: DataFrame, materialize: Materialize | None = None) -> D
     return _domain(trips, "member_casual", "user_type", "user_sk", materialize)
 
 
-def dim_weather(weather: DataFrame, light_max: float = 5.0, materialize: Materialize | None = None) -> DataFrame:
-    """Every staged weather day with its date key and rain class, keyed by date."""
+def dim_weather(weather: DataFrame, light_max: float = 5.0) -> DataFrame:
+    """Every staged weather day with its date key and rain class, keyed by date.
+
+    Staged weather holds one row per calendar day, so the numbering needs no
+    size check.
+    """
     dated = weather.select(
         F.to_date("date_key").alias("date_key"),
         "temp_max_celsius",
         "temp_min_celsius",
         "precipitation_mm",
     )
-    keyed = surrogate_key(_kept(dated, "dim_weather", materialize), ["date_key"], "weather_sk")
+    keyed = surrogate_key(dated, ["date_key"], "weather_sk", max_single_task_rows=None)
     return keyed.select(
         "weather_sk",
         date_sk("date_key").alias("date_sk"),

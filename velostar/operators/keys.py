@@ -14,7 +14,7 @@ MAX_SINGLE_TASK_ROWS = 5_000_000
 
 
 def surrogate_key(
-    df: DataFrame, order_by: list[str], name: str, max_single_task_rows: int = MAX_SINGLE_TASK_ROWS
+    df: DataFrame, order_by: list[str], name: str, max_single_task_rows: int | None = MAX_SINGLE_TASK_ROWS
 ) -> DataFrame:
     """Prepend ``name``: the rows numbered 1..n in ascending ``order_by`` order.
 
@@ -23,11 +23,13 @@ def surrogate_key(
     ``max_single_task_rows`` rows a global ``row_number`` sorts them in one
     task; above that the rows are range-partitioned and sorted across the
     cluster and ``zipWithIndex`` numbers them partition by partition, which
-    follows the global order.  Keys are renumbered on every build, so a fact
-    must always be rebuilt with its dimensions.
+    follows the global order.  ``max_single_task_rows=None`` skips the
+    measurement for domains bounded by construction (one row per calendar
+    day).  Keys are renumbered on every build, so a fact must always be
+    rebuilt with its dimensions.
     """
     order = [F.col(c).asc() for c in order_by]
-    if df.count() <= max_single_task_rows:
+    if max_single_task_rows is None or df.count() <= max_single_task_rows:
         return df.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(name), *df.columns)
     spark = df.sparkSession
     numbered = df.orderBy(*order).rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, *pair[0]))

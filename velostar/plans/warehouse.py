@@ -47,7 +47,7 @@ def build_dimensions(trips: DataFrame, weather: DataFrame, materialize=None) ->
         "dim_date": lambda: D.dim_date(trips),
         "dim_bike": lambda: D.dim_bike(trips, materialize),
         "dim_user_type": lambda: D.dim_user_type(trips, materialize),
-        "dim_weather": lambda: D.dim_weather(weather, materialize=materialize),
+        "dim_weather": lambda: D.dim_weather(weather),
     }
 
 
