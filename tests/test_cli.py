@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from velostar.__main__ import job_names, main
+from velostar.plans import jobs
 
 from conftest import data_dir
 
@@ -18,4 +19,4 @@ def test_run_job_to_parquet(spark, tmp_path):
     target = str(tmp_path / "out")
     assert main(["trips_by_hour", data_dir("sf0.001"), "--output", target]) == 0
     rows = spark.read.parquet(target).collect()
-    assert rows and sum(r["trips"] for r in rows) == spark.read.parquet(target).agg({"trips": "sum"}).first()[0]
+    assert rows and sum(r["trips"] for r in rows) == jobs.stage_trips(spark, data_dir("sf0.001")).count()
