@@ -98,8 +98,11 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, work: str) -> DataFr
     documents are small.
     """
     fingerprint = _fingerprint(spark, source_dir)
-    trips = current_staged_trips(spark, source_dir, work)
-    weather = stage_weather(spark, source_dir, work)
+    # Trips and weather are staged independently; run the two jobs together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        trips_future = pool.submit(current_staged_trips, spark, source_dir, work)
+        weather_future = pool.submit(stage_weather, spark, source_dir, work)
+        trips, weather = trips_future.result(), weather_future.result()
     root = f"{work}/warehouse"
     version_root = f"{root}/v={storage.new_version()}"
     built = write_warehouse(trips, weather, version_root)
