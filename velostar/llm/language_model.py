@@ -38,9 +38,11 @@ PART_BYTES = 160_000_000
 PAIR_WEIGHT = 0.1
 
 _BLOCK_BITS = 1 << 20
-#: The bits of a hash that choose its part; the others choose its block.
-_LOW_BITS = (1 << 32) - 1
-_END = mix(np.array([0xE0D], np.uint64))[0]
+#: The bits of a hash, after the lowest, that choose its part; the upper half chooses its block.
+_PART_BITS = (1 << 31) - 1
+#: The lowest bit of an n-gram's hash is 0 for a word and 1 for a pair.
+_PAIR = np.uint64(1)
+_END = mix(np.array([0xE0D], np.uint64))[0] & ~_PAIR
 
 _LEVEL_STARTS = np.array([math.ceil(GROWTH**n - 1e-9) for n in range(90)], float)
 #: The middle of the counts that share a level; level 0 stands for none.
@@ -52,12 +54,15 @@ def level_of(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(_LEVEL_STARTS, counts, side="right")
 
 
-def _bits(grams: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
-    """Positions, within its block, of each n-gram's bits for a level."""
-    seed = mix(grams + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
-    step = (seed >> np.uint64(32)) | np.uint64(1)
-    for k in range(PROBES):
-        yield ((seed + np.uint64(k) * step) & np.uint64(_BLOCK_BITS - 1)).astype(np.int64)
+def _seeds(grams: np.ndarray, level: int | np.ndarray) -> np.ndarray:
+    """What the positions of each n-gram's bits for a level follow from."""
+    return mix(grams + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
+
+
+def _position(seeds: np.ndarray, probe: int) -> np.ndarray:
+    """Where, within its block, the bit of one probe lies."""
+    step = (seeds >> np.uint64(32)) | np.uint64(1)
+    return ((seeds + np.uint64(probe) * step) & np.uint64(_BLOCK_BITS - 1)).astype(np.int64)
 
 
 def _block_of(grams: np.ndarray, blocks: int) -> np.ndarray:
@@ -76,32 +81,47 @@ class ModelPart(NamedTuple):
     counts: np.ndarray
 
     def own(self, grams: np.ndarray) -> np.ndarray:
-        return (grams & np.uint64(_LOW_BITS)) % np.uint64(self.parts) == self.part
+        return ((grams >> np.uint64(1)) & np.uint64(_PART_BITS)) % np.uint64(self.parts) == self.part
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Level of each n-gram, by probing upwards until a level is missing."""
         found = np.zeros(len(grams), np.uint8)
-        base = _block_of(grams, len(self.blocks)) * (_BLOCK_BITS // 8)
         filter_bytes = self.blocks.reshape(-1)
-        left = np.flatnonzero(self.own(grams))
+        left = np.flatnonzero(self.own(grams)) if self.parts > 1 else np.arange(len(grams))
         level = 0
         while len(left):
             level += 1
-            rows = np.arange(len(left))
-            for position in _bits(grams[left], level):
-                position = position[rows]
-                there = filter_bytes[base[left[rows]] + (position >> 3)] >> (position & 7).astype(np.uint8) & 1
-                rows = rows[there == 1]
-            left = left[rows]
+            seeds = _seeds(grams[left], level)
+            start = _block_of(grams[left], len(self.blocks)) * (_BLOCK_BITS // 8)
+            for probe in range(PROBES):
+                position = _position(seeds, probe)
+                there = (filter_bytes[start + (position >> 3)] >> (position & 7).astype(np.uint8) & 1).astype(bool)
+                left, seeds, start = left[there], seeds[there], start[there]
             found[left] = level
         return found
 
-    def exact(self, words: np.ndarray) -> np.ndarray:
-        """Exact count of each word, 0 for words never seen or of another part."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.counts[at], 0)
+
+class WordReader:
+    """Exact counts and filter levels of words, each word probed once per task."""
+
+    def __init__(self, part: ModelPart):
+        self.part = part
+        self.known_levels = np.zeros(len(part.words) + 1, np.uint8)
+
+    def read(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact count (0 for words never seen or of another part) and level of each word."""
+        part, end = self.part, len(self.part.words)
+        at = np.searchsorted(part.words, words)
+        at[at < end] = np.where(part.words[at[at < end]] == words[at < end], at[at < end], end)
+        new = np.flatnonzero((self.known_levels[at] == 0) | (at == end))
+        levels = part.levels(words[new])
+        self.known_levels[at[new]] = levels
+        self.known_levels[end] = 0
+        out = self.known_levels[at]
+        out[new] = levels
+        counts = np.zeros(len(words), np.int64)
+        counts[at < end] = part.counts[at[at < end]]
+        return counts, out
 
 
 class Totals(NamedTuple):
@@ -128,25 +148,23 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         tokens = np.full(bounds[-1], _END)
         inside = np.ones(len(tokens), bool)
         inside[bounds[1:] - 1] = False
-        tokens[inside] = block.hashes
+        tokens[inside] = block.hashes & ~_PAIR
         yield block.first, tokens, bounds
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """Each token with the one before; a text's first follows an end."""
     before = np.concatenate((np.array([_END]), tokens[:-1]))
-    return mix(before * np.uint64(3) + tokens)
+    return mix(before * np.uint64(3) + tokens) | _PAIR
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of texts to their n-grams with counts, summed within blocks of text."""
     for batch in batches:
         for _, tokens, _ in _tokens(batch.column(0)):
-            for pair, grams in ((False, tokens), (True, _pairs(tokens))):
+            for grams in (tokens, _pairs(tokens)):
                 distinct, counts = np.unique(grams, return_counts=True)
-                yield pa.record_batch({
-                    "gram": distinct.view(np.int64), "pair": np.full(len(distinct), pair), "n": counts.astype(np.int32),
-                })
+                yield pa.record_batch({"gram": distinct.view(np.int64), "n": counts.astype(np.int32)})
 
 
 def _build_blocks(blocks: int) -> Callable:
@@ -165,8 +183,9 @@ def _build_blocks(blocks: int) -> Callable:
                 own, top = grams[start:end], levels[start:end]
                 repeated = np.repeat(own, top)
                 level = np.arange(len(repeated)) - np.repeat(np.cumsum(top) - top, top) + 1
-                for position in _bits(repeated, level):
-                    bits[position] = True
+                seeds = _seeds(repeated, level)
+                for probe in range(PROBES):
+                    bits[_position(seeds, probe)] = True
         for n, bits in filled.items():
             yield pa.record_batch({"block": [n], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
@@ -180,10 +199,10 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     text is followed by an end, which counts as a word.  Null counts as empty.
     """
     texts = docs.select(F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    counts = texts.mapInArrow(_count_grams, "gram bigint, pair boolean, n int").groupBy("gram", "pair").agg(F.sum("n").alias("n"))
-    grams = stored(counts.where(~F.col("pair") | (F.col("n") >= MIN_PAIR_COUNT)), "grams")
+    counts = texts.mapInArrow(_count_grams, "gram bigint, n int").groupBy("gram").agg(F.sum("n").alias("n"))
+    word = F.col("gram").bitwiseAND(F.lit(1)) == 0
+    grams = stored(counts.where(word | (F.col("n") >= MIN_PAIR_COUNT)), "grams")
     level = F.floor(F.log(GROWTH, F.col("n"))) + 1
-    word = ~F.col("pair")
     sums = grams.agg(
         F.sum(F.when(word, F.col("n"))), F.count_if(word), F.count_if(word & (F.col("n") == 1)), F.sum(level)
     ).first()
@@ -193,7 +212,7 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     blocks = max(1, math.ceil(filter_bits / parts / _BLOCK_BITS))
 
     def load(part: int) -> ModelPart:
-        own = grams.where(F.col("gram").bitwiseAND(F.lit(_LOW_BITS)) % parts == part)
+        own = grams.where(F.shiftrightunsigned("gram", 1).bitwiseAND(F.lit(_PART_BITS)) % parts == part)
         block = F.pmod(F.shiftrightunsigned("gram", 32), F.lit(blocks))
         rows = (
             own.select(block.alias("block"), "gram", "n").repartition("block")
@@ -228,13 +247,15 @@ def _reader(shared, totals: Totals, last: bool) -> Callable:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part: ModelPart = shared.value
+        words = WordReader(part)
         for batch in batches:
             earlier = batch.column("counts") if "counts" in batch.schema.names else None
             out: list = []
             for first, tokens, bounds in _tokens(batch.column("text")):
                 distinct, where = np.unique(tokens, return_inverse=True)
-                exact, word = part.exact(distinct)[where], part.levels(distinct)[where]
-                pair = part.levels(_pairs(tokens))
+                exact, word = (values[where] for values in words.read(distinct))
+                pairs, place = np.unique(_pairs(tokens), return_inverse=True)
+                pair = part.levels(pairs)[place]
                 table = np.rec.fromarrays([exact, word, pair], dtype=[("exact", "<i8"), ("word", "u1"), ("pair", "u1")])
                 if earlier is not None:
                     known = np.frombuffer(b"".join(r.as_py() for r in earlier[first : first + len(bounds) - 1]), table.dtype)
