@@ -3,8 +3,7 @@
 The vocabulary in question folds case, drops white space and merges only within
 words, so a text's ids are those of its words in a row.  Words repeat far more
 often than they are new: each one is encoded once per worker and its ids are
-kept, which makes encoding several times faster than going through the
-tokenizer text by text.  Texts that this may not be exact for (letters beyond
+kept, which makes encoding several times faster than going text by text.  Texts that this may not be exact for (letters beyond
 Latin, whose case and composition rules are longer; spelled-out special tokens)
 go through the tokenizer whole.
 """
@@ -21,8 +20,8 @@ from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-#: Words kept per worker; beyond it the store starts anew (about 200 MB).
-KEPT_WORDS = 1_000_000
+#: Words kept per worker; beyond it the store starts anew (about 300 MB).
+KEPT_WORDS = 1_500_000
 
 _LATIN_END = 0x250
 
@@ -46,7 +45,7 @@ def _byte_letters() -> dict[int, int]:
 
 
 class WordEncoder(dict):
-    """Maps words to their token ids, each as four little-endian bytes."""
+    """Maps what stands between blanks to its token ids, each as four little-endian bytes."""
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -60,18 +59,34 @@ class WordEncoder(dict):
                                (r"[^\s\p{L}\p{N}]", rf"[^\t-\r \x85\xa0{letters}{numbers}]")):
             split = split.replace(general, latin)
         self.words = re.compile(split)
-        special = "|".join(re.escape(t["content"]) for t in spec["added_tokens"])
-        self.unusual = re.compile(f"[^\\x00-\\x1b -{chr(_LATIN_END - 1)}]" + f"|{special}" * bool(special))
+        # Python takes four control characters for blanks that the vocabulary does not.
+        self.special = [t["content"] for t in spec["added_tokens"]] + ["\x1c", "\x1d", "\x1e", "\x1f"]
+        self.beyond_latin = re.compile(f"[^\\x00-{chr(_LATIN_END - 1)}]")
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-        ids = self[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+        words = self.words.findall(chunk)
+        if len(words) > 1:
+            ids = b"".join([self[word] for word in words])
+        else:
+            tokens = self.model.tokenize(chunk.encode().decode("latin-1").translate(self.letters))
+            ids = np.array([t.id for t in tokens], "<u4").tobytes()
+        self[chunk] = ids
         return ids
 
+    def _is_plain(self, text: str) -> bool:
+        """Whether word-wise encoding is exact for the text."""
+        if any(token in text for token in self.special):
+            return False
+        try:
+            text.encode("latin-1")  # much faster than a search, and enough for most texts
+        except UnicodeEncodeError:
+            return not self.beyond_latin.search(text)
+        return True
+
     def encode(self, text: str) -> bytes:
         """All ids of a text, without special tokens around it."""
-        if self.unusual.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, self.words.findall(text.lower())))
+        if self._is_plain(text):
+            return b"".join(map(self.__getitem__, text.lower().split()))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
