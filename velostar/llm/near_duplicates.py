@@ -29,7 +29,7 @@ from velostar.operators.joins import bounded_broadcast
 
 from .components import connected_components
 from .tables import stored
-from .words import SPACES, hashed_words, mix
+from .words import SPACES, hashed_words, mix, slices
 
 BINS = 128
 BAND_ROWS = 4
@@ -105,7 +105,7 @@ def _sketcher(words: int) -> Callable:
     """Batches of (id, text) to id, set size, set digest and bucket keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(shingle_sets(batch.column(1), words))
             full = [s for s in sets if len(s)]
             keys = iter(band_keys(signatures(full)))
@@ -123,7 +123,7 @@ def _set_reader(words: int) -> Callable:
     """Batches of (id, text) to set digest and full shingle set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [s for s in shingle_sets(batch.column(1), words) if len(s)]
             yield pa.record_batch({
                 "node": pa.array([_set_digest(s) for s in sets], pa.binary()),

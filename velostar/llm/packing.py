@@ -60,6 +60,7 @@ class Packer:
 
     def __init__(self, limits: Limits, cut: bool):
         self.limits, self.cut = np.array(limits, float), cut
+        self.scale = self.limits**2
         self.free = np.tile(self.limits, (OPEN_SEQUENCES, 1))
         self.open: list[list[Piece]] = [[] for _ in range(OPEN_SEQUENCES)]
 
@@ -71,9 +72,10 @@ class Packer:
         """How many of the piece's first tokens fit into the room."""
         if room[1] < 1:
             return 0
-        bearing = np.flatnonzero(np.frombuffer(piece.loss, np.uint8))
-        most = bearing[int(room[2])] if len(bearing) > room[2] else len(piece.loss)
-        return int(min(room[0], most))
+        size = int(min(room[0], len(piece.loss)))
+        if piece.loss.count(1, 0, size) <= room[2]:
+            return size
+        return int(np.flatnonzero(np.frombuffer(piece.loss, np.uint8))[int(room[2])])
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
         """Place one example; yields the sequences that this fills or closes."""
@@ -92,12 +94,10 @@ class Packer:
             yield self._close(n)
             needs = piece.needs
             fits = (self.free >= needs).all(axis=1)
-        fit = np.where(fits, (self.free / self.limits) @ (needs / self.limits), -1.0)
-        # Of equal fits, a started sequence comes before an empty one.
-        n = int(np.lexsort((self.free[:, 0], -fit))[0])
+        n = int(np.argmax(self.free @ (needs / self.scale) * fits))
         self.open[n].append(piece)
         self.free[n] -= needs
-        if not self.free[n].all():
+        if not self.free[n, 0] or not self.free[n, 1]:
             yield self._close(n)
 
     def finish(self) -> Iterator[list[Piece]]:

@@ -61,6 +61,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return row(_BASE), row(_BASE_INVERSE)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, for steps that need many times a text's own memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split a string column into runs of whole texts of about ``block_bytes``.
 
