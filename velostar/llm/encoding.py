@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-#: Words kept per worker; beyond it the store starts anew (about 200 MB).
-KEPT_WORDS = 1_000_000
+#: Words kept per worker, the first ones seen, among which are the frequent ones (about 100 MB).
+KEPT_WORDS = 500_000
 
 _LATIN_END = 0x250
 
@@ -64,15 +64,14 @@ class WordEncoder(dict):
         self.beyond_latin = re.compile(f"[^\\x00-{chr(_LATIN_END - 1)}]")
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
         words = self.words.findall(chunk)
         if len(words) > 1:
             ids = b"".join([self[word] for word in words])
         else:
             tokens = self.model.tokenize(chunk.encode().decode("latin-1").translate(self.letters))
-            ids = np.array([t.id for t in tokens], "<u4").tobytes()
-        self[chunk] = ids
+            ids = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        if len(self) < KEPT_WORDS:
+            self[chunk] = ids
         return ids
 
     def _is_plain(self, text: str) -> bool:
