@@ -216,6 +216,7 @@ def find_contamination(
     item_column: str = "item_id",
     item_text_column: str = "text",
     keep: list[str] | None = None,
+    cut: bool = False,
 ) -> DataFrame:
     """Locate benchmark passages in every document.
 
@@ -225,7 +226,8 @@ def find_contamination(
     last of each matching stretch, counted from 0), ``n_words``, ``n_hit`` (words
     within the stretches) and ``items`` (ids of the items found, sorted as text).
     A column of ``docs`` named ``found`` is replaced.  A null text has no words;
-    null and blank items match nothing; an item without an id goes by "".
+    null and blank items match nothing; an item without an id goes by "".  With
+    ``cut``, the stretches are removed from the returned texts.
     """
     spark = docs.sparkSession
     current = docs.drop("found").withColumn(text_column, F.col(text_column).cast("string"))
@@ -239,7 +241,9 @@ def find_contamination(
         found = _finder(spark.sparkContext.broadcast(automaton), text_column, every)
         current, automaton = stored(current.mapInArrow(found, schema), "found"), following
     schema = current.select(*keep, no_match).schema
-    return current.mapInArrow(_finder(spark.sparkContext.broadcast(automaton), text_column, keep), schema)
+    find = _finder(spark.sparkContext.broadcast(automaton), text_column, keep)
+    remove = _remover(text_column)
+    return current.mapInArrow((lambda batches: remove(find(batches))) if cut else find, schema)
 
 
 def _remover(text_column: str) -> Callable:
@@ -248,9 +252,11 @@ def _remover(text_column: str) -> Callable:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch.column("found").field("spans").to_pylist()
-            texts: list[str | None] = []
+            texts = batch.column(text_column).to_pylist()
             for block in hashed_words(batch.column(text_column), PUNCTUATION):
                 for row in range(len(block.rows) - 1):
+                    if not spans[block.first + row]:
+                        continue
                     at, end = int(block.bounds[row]), int(block.bounds[row + 1])
                     pieces = []
                     for span in spans[block.first + row]:
@@ -259,7 +265,7 @@ def _remover(text_column: str) -> Callable:
                         pieces.append(block.data[at : block.starts[first]].tobytes())
                         at = int(block.ends[last])
                     pieces.append(block.data[at:end].tobytes())
-                    texts.append(b"".join(pieces).decode())
+                    texts[block.first + row] = b"".join(pieces).decode()
             columns = dict(zip(batch.schema.names, batch.columns))
             columns[text_column] = pa.array(texts, pa.string())
             yield pa.record_batch(columns)
@@ -274,8 +280,5 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, max_share: float
     words.  Texts without passages stay as they are, null ones too.  Takes the
     options of :func:`find_contamination` and returns the columns of ``docs``.
     """
-    found = find_contamination(docs, benchmark, text_column=text_column, **options)
-    stays = found.where(F.col("found.n_hit") <= F.lit(max_share) * F.col("found.n_words"))
-    clean = stays.where("found.n_hit = 0")
-    cut = stays.where("found.n_hit > 0")
-    return clean.unionByName(cut.mapInArrow(_remover(text_column), cut.schema)).drop("found")
+    found = find_contamination(docs, benchmark, text_column=text_column, cut=True, **options)
+    return found.where(F.col("found.n_hit") <= F.lit(max_share) * F.col("found.n_words")).drop("found")

@@ -14,6 +14,7 @@ import json
 import os
 import re
 import unicodedata
+from functools import cached_property
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -89,3 +90,21 @@ class WordEncoder(dict):
         if self._is_plain(text):
             return b"".join(map(self.__getitem__, text.lower().split()))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+class Vocabulary:
+    """A vocabulary's JSON text, with an encoder that is made where it is first used.
+
+    As a broadcast value it keeps the encoder for all tasks of a job on one worker,
+    and lets go of its memory when the worker moves on to other jobs.
+    """
+
+    def __init__(self, text: str):
+        self.text = text
+
+    def __getstate__(self) -> dict:
+        return {"text": self.text}
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.text)

@@ -13,7 +13,6 @@ sequences is dealt into lengths that are powers of two, which need no padding.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -23,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .encoding import WordEncoder, read_vocabulary
+from .encoding import Vocabulary, read_vocabulary
 
 #: Sequences that a task keeps open at a time.
 OPEN_SEQUENCES = 64
@@ -196,11 +195,11 @@ def pack_examples(
     ``example_tokens`` (of the whole example), ``sequence_id`` and ``offset``
     (the sequence's tokens before it).  Other columns are ignored.
     """
-    shared = examples.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    shared = examples.sparkSession.sparkContext.broadcast(Vocabulary(read_vocabulary(vocabulary)))
     end = np.array([end_id], "<u4").tobytes()
 
     def read(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes]]:
-        encoder = _encoder(shared.value)
+        encoder = shared.value.encoder
         for prompt, text in zip(batch.column(1), batch.column(2)):
             context = encoder.encode(prompt.as_py() or "")
             ids = encoder.encode(text.as_py() or "") + end
@@ -212,15 +211,3 @@ def pack_examples(
     )
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(_pack_task(read, limits, cut), f"id {id_type}, {PACKED}")
-
-
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
-def _encoder(vocabulary: str) -> WordEncoder:
-    """One encoder per worker and vocabulary."""
-    key = zlib.crc32(vocabulary.encode())
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(vocabulary)
-    return _ENCODERS[key]
