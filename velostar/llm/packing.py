@@ -3,8 +3,8 @@
 An example takes up three things at once: tokens, a segment (an attention
 boundary) and tokens that bear loss (for instruction data, the answers).  A
 sequence has a limit for each.  An example goes to the open sequence whose free
-room points most in the direction of the example's needs (largest dot product),
-so sequences run out of all three at about the same time.
+room points most in the direction of the example's needs (largest dot product of
+the two directions), so sequences run out of all three at about the same time.
 
 Every task packs the rows it reads, with a bounded number of open sequences, so
 nothing is shuffled.  Where examples may be cut, the rest of a task's open
@@ -59,7 +59,6 @@ class Packer:
 
     def __init__(self, limits: Limits, cut: bool):
         self.limits, self.cut = np.array(limits, float), cut
-        self.scale = self.limits**2
         self.free = np.tile(self.limits, (OPEN_SEQUENCES, 1))
         self.open: list[list[Piece]] = [[] for _ in range(OPEN_SEQUENCES)]
 
@@ -93,7 +92,10 @@ class Packer:
             yield self._close(n)
             needs = piece.needs
             fits = (self.free >= needs).all(axis=1)
-        n = int(np.argmax(self.free @ (needs / self.scale) * fits))
+        room = self.free / self.limits
+        direction = room @ (needs / self.limits) / np.sqrt((room * room).sum(axis=1))
+        # An empty sequence is begun only when no other has room.
+        n = int(np.argmax((direction + 10 * (room[:, 1] < 1) + 1) * fits))
         self.open[n].append(piece)
         self.free[n] -= needs
         if not self.free[n, 0] or not self.free[n, 1]:
