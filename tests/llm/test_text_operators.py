@@ -159,7 +159,7 @@ def test_packing_keeps_every_token_once(spark, rows, cut):
 
 def test_prompt_tokens_bear_no_loss(spark):
     # Made-up instruction pairs.
-    pairs = spark.createDataFrame([(i, "say it " * 20, "yes") for i in range(10)], "id int, prompt string, answer string")
+    pairs = spark.createDataFrame([(i, "say it " * 20, "yes") for i in range(10)], "id int, prompt string, answer string").coalesce(1)
     packed = packing.pack_examples(pairs, "id", "answer", "prompt", limits=packing.Limits(2048, 512, 4)).toPandas()
     assert packed.groupby("sequence_id").size().tolist() == [2] * 5
 
