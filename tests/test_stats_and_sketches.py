@@ -107,13 +107,12 @@ def test_approx_distinct_within_five_percent(spark):
 
 
 @pytest.mark.parametrize("n", [1, 2, 5, 999, 5000])
-def test_exact_quantiles_on_narrow_bands(spark, n):
+def test_exact_quantiles_match_numpy(spark, n):
     rng = random.Random(n)
     values = [float(rng.randint(0, 50)) + rng.choice([0.0, 0.25]) for _ in range(n)]
     df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(values)], "x double, g int").repartition(4)
     probs = (0.0, 0.1, 0.25, 0.5, 0.9, 1.0)
-    # A tiny accuracy forces the banded path even on small groups.
-    got = T.exact_quantiles(df, "x", probs, ["g"], accuracy=8).collect()
+    got = T.exact_quantiles(df, "x", probs, ["g"]).collect()
     for r in got:
         part = np.array([v for i, v in enumerate(values) if i % 2 == r["g"]])
         want = np.quantile(part, probs)
@@ -163,11 +162,10 @@ def test_approximate_queries_on_real_tables(spark):
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     st.lists(st.tuples(st.integers(0, 2), st.integers(-50, 50).map(lambda v: v / 4)), min_size=1, max_size=300),
-    st.sampled_from([2, 8, 50, 100_000]),
 )
-def test_exact_quantiles_property(spark, rows, accuracy):
+def test_exact_quantiles_property(spark, rows):
     df = spark.createDataFrame(rows, "g int, x double")
     probs = (0.0, 0.25, 0.5, 0.75, 1.0)
-    for r in T.exact_quantiles(df, "x", probs, ["g"], accuracy=accuracy).collect():
+    for r in T.exact_quantiles(df, "x", probs, ["g"]).collect():
         part = np.array([x for g, x in rows if g == r["g"]])
         assert [r[f"q{k}"] for k in range(len(probs))] == pytest.approx(list(np.quantile(part, probs)))

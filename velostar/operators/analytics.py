@@ -135,11 +135,11 @@ def calendar_rollup(wh: dict[str, DataFrame]) -> DataFrame:
         F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
         d.alias("date_key"), "trips", "total_minutes",
     )
-    rolled = days.rollup("year", "quarter", "month", "date_key").agg(
-        F.sum("trips").cast("bigint").alias("trips"),
-        F.sum("total_minutes").cast("decimal(28,2)").alias("total_minutes"),
-        F.grouping_id().alias("gid"),
-    )
+    sums = [F.sum("trips").cast("bigint").alias("trips"), F.sum("total_minutes").cast("decimal(28,2)").alias("total_minutes")]
+    rolled = days.rollup("year", "quarter", "month", "date_key").agg(*sums, F.grouping_id().alias("gid")).filter("gid < 15")
+    # A total of its own, as a roll-up of no rows has none.
+    total = days.agg(*sums).withColumn("gid", F.lit(15))
+    rolled = rolled.unionByName(total, allowMissingColumns=True)
     level = (
         F.when(F.col("gid") == 0, "day").when(F.col("gid") == 1, "month")
         .when(F.col("gid") == 3, "quarter").when(F.col("gid") == 7, "year").otherwise("all")

@@ -2,21 +2,18 @@
 
 Quantiles use linear interpolation between the sorted values at position
 ``p * (n - 1)``, computed exactly without gathering a group's values in one
-task (``exact_quantiles``):
-
-1. one pass computes, per group, the count and approximate quantiles just
-   below and just above each needed rank (Greenwald-Khanna summaries, whose
-   rank error is at most n / accuracy), giving a value band that must hold the
-   exact order statistic;
-2. a second pass counts, per group, the values below each band and collects
-   only the values inside it (about 6 n / accuracy of them), from which the
-   exact order statistic is picked.
+task (``exact_quantiles``): values are counted per whole-number bucket, which
+tells the buckets that hold the wanted positions, and only the distinct values
+of these few buckets are then counted one by one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.operators.analytics import DAILY_TRIPS_RAIN_SQL
@@ -33,61 +30,62 @@ def exact_quantiles(
     value: str,
     probs: tuple[float, ...] = QUARTILES,
     by: list[str] | None = None,
-    accuracy: int = 100_000,
     extra: list[Column] | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles ``q0, q1, ...`` of ``value`` per group.
 
     Nulls are ignored.  ``extra`` aggregates over ``_v`` (the value as a
-    double) ride along in the first pass.  Only per-group partial counts and
-    the narrow bands are shuffled; the group table joined back into the second
-    pass has one row per group, and adaptive execution broadcasts it once its
-    measured size is known.
+    double).  Rows are only ever counted, with partial counts in every task, so
+    neither a group with most of the rows nor many equal values meet in one task.
     """
     keys = list(by or [])
     group = keys or ["_g"]
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     if not keys:
         base = base.withColumn("_g", F.lit(0))
-    # With n >= 4 * accuracy a margin of 3 / accuracy keeps each target rank
-    # (position p * (n - 1)) strictly inside the band despite the summary's rank
-    # error of n / accuracy; smaller groups (a bounded number of values) are
-    # taken whole.
-    margin = 3.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - margin), min(1.0, p + margin)]
-    first = base.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", edges, accuracy).alias("_edges"),
-        *(extra or []),
-    )
-    narrow = F.col("_n") >= F.lit(4 * accuracy)
-    joined = base.join(first.select(*group, "_edges", narrow.alias("_narrow")), group, "inner")
-    band_aggs = []
-    for k in range(len(probs)):
-        lo = F.when(F.col("_narrow"), F.col("_edges")[2 * k])
-        hi = F.when(F.col("_narrow"), F.col("_edges")[2 * k + 1])
-        inside = (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
-        band_aggs += [
-            F.count_if(lo.isNotNull() & (F.col("_v") < lo)).alias(f"_below{k}"),
-            F.collect_list(F.when(inside, F.col("_v"))).alias(f"_band{k}"),
-        ]
-    second = joined.groupBy(*group).agg(*band_aggs)
-    out = first.join(second, group, "inner")
+    # NaN sorts last.
+    bucket = F.when(F.isnan("_v"), F.lit((1 << 63) - 1)).otherwise(F.floor("_v"))
+    base = base.withColumn("_bucket", bucket)
     n = F.col("_n")
-    cols = []
-    for k, p in enumerate(probs):
-        pos = F.lit(p) * (n - 1)
-        lower = F.floor(pos).cast("bigint")
-        upper = F.least(lower + 1, n - 1)
-        band = F.sort_array(F.col(f"_band{k}"))
-        below = F.col(f"_below{k}")
-        at_lower = F.element_at(band, (lower - below + 1).cast("int"))
-        at_upper = F.element_at(band, (upper - below + 1).cast("int"))
-        cols.append((at_lower + (at_upper - at_lower) * (pos - lower)).alias(f"q{k}"))
-    kept = [c for c in first.columns if not c.startswith("_")]
-    return out.select(*kept, *cols)
+    positions = [F.lit(p) * (n - 1) for p in probs]
+    lower = [F.floor(pos).cast("bigint") for pos in positions]
+    upper = [F.least(rank + 1, n - 1) for rank in lower]
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_size"))
+
+    def start(*within: str, order: str) -> Column:
+        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_size").over(before), F.lit(0))
+
+    buckets = base.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size")).withColumns(
+        {"_start": start(*group, order="_bucket"), "_n": F.sum("_size").over(Window.partitionBy(*group))}
+    )
+    wanted = buckets.filter(reduce(or_, map(holds, lower + upper))).select(*group, "_bucket", F.col("_start").alias("_first"), "_n")
+    # At most two buckets per group and quantile, so they can always be broadcast.
+    inside = (
+        base.join(F.broadcast(wanted), [*group, "_bucket"])
+        .groupBy(*group, "_bucket", "_first", "_n", "_v").agg(F.count(F.lit(1)).alias("_size"))
+        .withColumn("_start", F.col("_first") + start(*group, "_bucket", order="_v"))
+    )
+    picks = []
+    for k, (low, high) in enumerate(zip(lower, upper)):
+        picks += [F.max(F.when(holds(low), F.col("_v"))).alias(f"_low{k}"), F.max(F.when(holds(high), F.col("_v"))).alias(f"_high{k}")]
+    picked = inside.groupBy(*group, "_n").agg(*picks)
+    between = [
+        (F.col(f"_low{k}") + (F.col(f"_high{k}") - F.col(f"_low{k}")) * (pos - rank)).alias(f"q{k}")
+        for k, (pos, rank) in enumerate(zip(positions, lower))
+    ]
+    quantiles = picked.select(*group, *between)
+    if not extra:
+        return quantiles.select(*keys, *[f"q{k}" for k in range(len(probs))])
+    return base.groupBy(*group).agg(*extra).join(quantiles, group).drop("_g")
+
+
+def with_every_group(stats: DataFrame, by: str, names: list[str]) -> DataFrame:
+    """The statistics with a row for every name: count 0 and nulls where there were no values."""
+    every = stats.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias(by))
+    return every.join(stats, by, "left").select(*stats.columns).fillna(0, ["count"])
 
 
 def describe(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:

@@ -279,7 +279,8 @@ def weather_missing_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def describe_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, spread, quartiles and extremes of each weather measure, rounded."""
     staged = S.staged_weather_view(spark, source_dir)
-    return T.round_stats(T.describe_columns(staged, list(WX.MEASURES), "measure"), 2)
+    described = T.describe_columns(staged, list(WX.MEASURES), "measure")
+    return T.round_stats(T.with_every_group(described, "measure", list(WX.MEASURES)), 2)
 
 
 def weather_poll_latency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,7 +326,7 @@ def describe_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = duration_ok() & required_ok() & box_ok()
     stages = F.when(kept, F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("before")))
     tagged = p.select(F.explode(stages).alias("stage"), "duration_minutes")
-    return T.describe(tagged, "duration_minutes", ["stage"])
+    return T.with_every_group(T.describe(tagged, "duration_minutes", ["stage"]), "stage", ["before", "after"])
 
 
 # ---------------------------------------------------------- staged profiles

@@ -59,7 +59,9 @@ def source_file_digests(raw: DataFrame) -> dict[str, str]:
     One aggregation pass with map-side partial sums; only one row per source
     file reaches the driver.  Repeated rows change the digest, as they should.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in raw.columns]).cast("decimal(38,0)")
+    # The hash skips nulls, so where they stand is hashed too.
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in raw.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in raw.columns], nulls).cast("decimal(38,0)")
     digests = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h"))
     return {r["source_file"]: f"{r['n']}:{r['h']}" for r in digests.collect()}
 
@@ -137,7 +139,11 @@ def reload_trip_month(
     if not storage.split_table_exists(spark, root):
         stage_trips(spark, source_dir, work, rules)
     raw = tables.ride_rows(spark, source_dir).filter(F.col("source_file") == F.lit(source_file))
-    storage.replace_split_values(clean_trips(raw, rules), root, "source_file", [source_file])
+    known = (storage.split_table_info(spark, root) or {}).get("file_digests", {})
+    others = {f: digest for f, digest in known.items() if f != source_file}
+    storage.replace_split_values(
+        clean_trips(raw, rules), root, "source_file", [source_file], file_digests=others | source_file_digests(raw)
+    )
     return read_staged_trips(spark, work, [source_file])
 
 

@@ -1,9 +1,9 @@
 """Versioned Parquet tables published by pointer.
 
-Every write goes to a fresh version folder; readers only ever follow a small
-pointer file that is replaced atomically after the data is complete.  A job
-that stops midway therefore leaves at most an unpublished folder behind, and
-readers keep seeing the previous version.  Nothing is deleted: old versions
+Every write goes to a fresh version folder; there are small
+numbered pointer files, of which readers follow the newest, written after the
+data is complete.  A job that stops midway therefore leaves at most an
+unpublished folder behind, and readers keep seeing the previous version.  Nothing is deleted: old versions
 stay until a retention job removes them.
 
 Two shapes are used:
@@ -25,7 +25,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.session import list_names, read_text, write_text_atomic
+from velostar.session import list_names, publish_text, published_text
 
 POINTER = "_CURRENT"
 MANIFEST = "_MANIFEST"
@@ -49,12 +49,12 @@ def write_version(df: DataFrame, table_root: str, version: str | None = None) ->
 
 def publish(spark: SparkSession, table_root: str, folder: str, **info) -> None:
     """Point readers of ``table_root`` at ``folder``."""
-    write_text_atomic(spark, f"{table_root}/{POINTER}", json.dumps({"folder": folder, **info}))
+    publish_text(spark, f"{table_root}/{POINTER}", json.dumps({"folder": folder, **info}))
 
 
 def current_info(spark: SparkSession, table_root: str) -> dict | None:
     """The published pointer of a plain table (folder and extra info), or None."""
-    text = read_text(spark, f"{table_root}/{POINTER}")
+    text = published_text(spark, f"{table_root}/{POINTER}")
     return json.loads(text) if text else None
 
 
@@ -78,7 +78,7 @@ def replace_table(df: DataFrame, table_root: str) -> DataFrame:
 
 
 def _manifest(spark: SparkSession, table_root: str) -> dict:
-    text = read_text(spark, f"{table_root}/{MANIFEST}")
+    text = published_text(spark, f"{table_root}/{MANIFEST}")
     return json.loads(text) if text else {"parts": {}}
 
 
@@ -107,7 +107,7 @@ def replace_split_table(df: DataFrame, table_root: str, by: str, **info) -> None
     """
     parts = _write_parts(df, table_root, by)
     manifest = {**info, "by": by, "parts": parts}
-    write_text_atomic(df.sparkSession, f"{table_root}/{MANIFEST}", json.dumps(manifest))
+    publish_text(df.sparkSession, f"{table_root}/{MANIFEST}", json.dumps(manifest))
 
 
 def replace_split_values(df: DataFrame, table_root: str, by: str, values: list[str], **info) -> None:
@@ -122,17 +122,17 @@ def replace_split_values(df: DataFrame, table_root: str, by: str, values: list[s
     parts = {k: v for k, v in manifest["parts"].items() if k not in set(values)}
     parts.update(_write_parts(df, table_root, by))
     updated = {**manifest, **info, "by": by, "parts": parts}
-    write_text_atomic(spark, f"{table_root}/{MANIFEST}", json.dumps(updated))
+    publish_text(spark, f"{table_root}/{MANIFEST}", json.dumps(updated))
 
 
 def split_table_exists(spark: SparkSession, table_root: str) -> bool:
     """Whether a table split by value has been published."""
-    return read_text(spark, f"{table_root}/{MANIFEST}") is not None
+    return published_text(spark, f"{table_root}/{MANIFEST}") is not None
 
 
 def split_table_info(spark: SparkSession, table_root: str) -> dict | None:
     """The published manifest (with any ``info`` it was written with), or None."""
-    text = read_text(spark, f"{table_root}/{MANIFEST}")
+    text = published_text(spark, f"{table_root}/{MANIFEST}")
     return json.loads(text) if text else None
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -22,27 +23,10 @@ _APP_FOLDER = "velostar"
 WORK_DIR_CONF = "velostar.work.dir"
 
 
-def _code_fingerprint() -> str:
-    """Digest of this package's source.
-
-    Written tables and streaming checkpoints live below a folder named after
-    it, so a changed job never resumes state or reuses tables produced by
-    different logic; it rebuilds them instead.
-    """
-    root = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, dirs, files in sorted(os.walk(root)):
-        dirs.sort()
-        for name in sorted(files):
-            if name.endswith(".py"):
-                path = os.path.join(folder, name)
-                digest.update(os.path.relpath(path, root).encode())
-                with open(path, "rb") as f:
-                    digest.update(f.read())
-    return digest.hexdigest()[:12]
-
-
-CODE_VERSION = _code_fingerprint()
+# Written tables and stream checkpoints live below a folder named after this
+# number.  Raise it when their meaning changes, so that jobs rebuild them instead
+# of going on from rows written under other rules.
+TABLES_VERSION = "v2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,7 +54,7 @@ def work_root(spark: SparkSession, source_dir: str) -> str:
     """Folder for tables derived from the raw tables in ``source_dir``."""
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     base = spark.conf.get(WORK_DIR_CONF, None) or f"{checkpoint_root(spark)}/{_APP_FOLDER}"
-    return f"{base.rstrip('/')}/{CODE_VERSION}/{key}"
+    return f"{base.rstrip('/')}/{TABLES_VERSION}/{key}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -101,25 +85,46 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file so that readers see all of it or none of it.
+    """Create a small text file so that readers see all of it or none of it.
 
-    The text goes to a hidden sibling first and is renamed into place; a rename
-    within one folder is atomic on HDFS and local file systems.
+    The text goes to a hidden sibling first and is renamed into place.  An
+    existing file is never touched: the write fails instead.
     """
     fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
+    if fs.exists(p) or not fs.rename(tmp, p):
         raise IOError(f"could not publish {path}")
 
 
+def _editions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the published texts of ``path``, in order."""
+    folder, _, name = path.rpartition("/")
+    tails = [n.removeprefix(f"{name}.") for n in list_names(spark, folder) if n.startswith(f"{name}.")]
+    return sorted(int(t) for t in tails if t.isdigit())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Publish a new edition of a small text.
+
+    Editions are numbered files beside each other and readers take the newest.
+    None is replaced or deleted, so a job stopped at any point leaves either the
+    old edition or the new one in force.
+    """
+    newest = max(_editions(spark, path), default=0)
+    write_text_atomic(spark, f"{path}.{newest + 1}", text)
+
+
+def published_text(spark: SparkSession, path: str) -> str | None:
+    """The newest edition of a published text, or None before the first."""
+    editions = _editions(spark, path)
+    return read_text(spark, f"{path}.{editions[-1]}") if editions else None
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None when it is missing."""
     fs, p = _fs(spark, path)

@@ -17,6 +17,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,24 +48,31 @@ def first_csv_member(zf: zipfile.ZipFile) -> str | None:
 
 
 def open_archive(content: bytes) -> tuple[zipfile.ZipFile, str] | None:
-    """The open archive and its CSV member, or None when it is unreadable.
+    """The open archive and its CSV member, or None when it has none or doesn't open.
 
-    The member is decompressed once to its end first, so a truncated or
-    corrupt archive is rejected before any of its records are emitted.
+    Only the archive's directory is read.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         member = first_csv_member(zf)
         if member is None:
             return None
-        with zf.open(member) as f:
-            while f.read(1 << 20):
-                pass
         return zf, member
     except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError):
         return None
 
 
+def is_intact(zf: zipfile.ZipFile, member: str) -> bool:
+    """Whether the member can be read to its end, so that it gives all its records or none."""
+    try:
+        with zf.open(member) as f:
+            while f.read(1 << 20):
+                pass
+        return True
+    except (zipfile.BadZipFile, zlib.error, RuntimeError, OSError, EOFError, ValueError, NotImplementedError):
+        return False
+
+
 def _bind(rows: list[list[str]], header: list[str], path: str, member: str) -> pd.DataFrame:
     """Records bound to the trip columns by header name; extra fields are ignored."""
     index = {name: i for i, name in enumerate(header)}
@@ -120,7 +128,7 @@ def _records(zf: zipfile.ZipFile, member: str, path: str) -> Iterator[pd.DataFra
     with zf.open(member) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
         try:
-            chunks = pd.read_csv(text, dtype=str, keep_default_na=False, na_filter=False, chunksize=BATCH_ROWS)
+            chunks = pd.read_csv(text, dtype=str, keep_default_na=False, na_filter=False, index_col=False, chunksize=BATCH_ROWS)
             for chunk in chunks:
                 chunk.columns = _clean_header(chunk.columns)
                 out = pd.DataFrame(
@@ -154,7 +162,7 @@ def _scanner(with_records: bool):
                     continue
                 zf, member = opened
                 yield _status(path, True, member)
-                if with_records:
+                if with_records and is_intact(zf, member):
                     yield from _records(zf, member, path)
 
     return scan

@@ -8,7 +8,7 @@ variant functions inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEASURES = ("temp_max_celsius", "temp_min_celsius", "precipitation_mm")
@@ -23,6 +23,13 @@ _DAILY_SCHEMA = (
 LOCATION = "New York"
 
 
+def single_json(column: str) -> Column:
+    """The text as one JSON value; null when it isn't JSON or more text follows the value."""
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
+    second = F.variant_get(listed, "$[1]", "variant")
+    return F.when(second.isNull() & F.try_parse_json(column).isNotNull(), F.variant_get(listed, "$[0]", "variant"))
+
+
 def daily_observations(docs: DataFrame) -> DataFrame:
     """One row per (document, position): doc_id, fetched_at, date_key and the measures.
 
@@ -33,7 +40,7 @@ def daily_observations(docs: DataFrame) -> DataFrame:
     parsed = docs.select(
         "doc_id",
         "fetched_at",
-        F.try_parse_json("body").isNotNull().alias("is_json"),
+        single_json("body").isNotNull().alias("is_json"),
         F.from_json("body", _DAILY_SCHEMA).alias("j"),
     )
     d = F.col("j.daily")
@@ -115,7 +122,7 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     A poll is good when the status is 200 and the body is JSON whose
     ``current_weather`` is an object with a text ``time``.
     """
-    v = F.try_parse_json("body")
+    v = single_json("body")
     cw_type = F.schema_of_variant(F.variant_get(v, "$.current_weather", "variant"))
     time_type = F.schema_of_variant(F.variant_get(v, "$.current_weather.time", "variant"))
     good = (
