@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import stored
-from .words import PUNCTUATION, WordBlock, hashed_words
+from .words import PUNCTUATION, WordBlock, hashed_words, slices
 
 #: An automaton is made for at most so many bytes of items (about 500 bytes of
 #: memory per word); more items take further passes over the texts.
@@ -166,7 +166,7 @@ def _finder(shared, text_column: str, keep: list[str]) -> Callable:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton: ItemAutomaton = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             n_words = np.zeros(batch.num_rows, np.int64)
             spans: dict[int, list] = {}
             items: dict[int, set] = {}
@@ -250,7 +250,7 @@ def _remover(text_column: str) -> Callable:
     """Batches with ``found`` to the same with the found stretches cut out of the texts."""
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             spans = batch.column("found").field("spans").to_pylist()
             texts = batch.column(text_column).to_pylist()
             for block in hashed_words(batch.column(text_column), PUNCTUATION):
