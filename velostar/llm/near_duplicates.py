@@ -225,16 +225,18 @@ def duplicate_groups(
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
     )
     buckets = _buckets(sets)
-    links, roots, round_ = None, None, 0
+    links, roots, compared, round_ = None, None, None, 0
     while True:
         grouped = buckets.withColumn("root", F.col("node")) if roots is None else (
             buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         )
-        pairs = stored(_star_pairs(grouped, round_, similarity), "pairs")
+        pairs = _star_pairs(grouped, round_, similarity)
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         found = stored(_confirmed(texts, pairs, shingle_words, similarity), "found")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
+        compared = pairs if compared is None else compared.union(pairs)
         roots = connected_components(links)
         round_ += 1
     members = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))

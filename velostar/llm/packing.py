@@ -164,7 +164,7 @@ def _pack_task(read: Callable[[pa.RecordBatch], Iterator[tuple[bytes, bytes]]],
                 names[example] = (name, len(loss), len(loss))
                 write(packer.add(Piece(example, 0, ids, loss)))
                 example += 1
-                if len(rows) >= 5000:
+                if len(rows) >= 1000:
                     yield batch_of(schema)
         write(packer.finish())
         if schema:
