@@ -40,8 +40,9 @@ def surrogate_key(
 def key_violations(df: DataFrame, table_name: str, key_columns: list[str]) -> DataFrame:
     """One row: null_keys (rows with a null key column) and duplicate_keys
     (rows beyond the first for each repeated key value)."""
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key_columns])
-    per_key = df.groupBy(*key_columns).agg(
+    keys = df.select(*[F.col(c).alias(f"key_{i}") for i, c in enumerate(key_columns)])
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in keys.columns])
+    per_key = keys.groupBy(*keys.columns).agg(
         F.count(F.lit(1)).alias("n"), F.max(any_null.cast("int")).alias("has_null")
     )
     return per_key.agg(
