@@ -263,14 +263,19 @@ def repeated_ride_ids(raw: DataFrame) -> DataFrame:
     """Ride ids on more than one raw row: copies, distinct variants and files.
 
     First a narrow count of ride ids finds the repeated ones (only the id
-    column is shuffled); then just their rows are compared.  The repeated set
+    column is shuffled); then just their rows are compared, each by a digest of
+    all its values, nulls included, so no whole row is shuffled.  The repeated set
     is joined without a broadcast hint so adaptive execution can broadcast it
     when it measures it small, and shuffle otherwise.
     """
     ids = raw.filter(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(F.count(F.lit(1)).alias("copies"))
     repeated = ids.filter(F.col("copies") > 1)
-    rows = raw.join(repeated.select("ride_id"), "ride_id", "left_semi")
-    variants = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Adding zero makes the two zeros of floating point one value, as grouping does.
+    fields = [(F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in raw.dtypes]
+    values = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    rows = raw.select("ride_id", "source_file", F.sha2(values, 256).alias("digest"))
+    rows = rows.join(repeated.select("ride_id"), "ride_id", "left_semi")
+    variants = rows.groupBy("ride_id", "source_file", "digest").agg(F.count(F.lit(1)).alias("n"))
     per_id = variants.groupBy("ride_id").agg(
         F.sum("n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).cast("bigint").alias("variants"),
