@@ -48,7 +48,15 @@ def test_addresses(spark):
         "http://a.com/porn/1": ("a.com", "/porn/1", None, "block"),
         "http://a.com/essex-xxxl": ("a.com", "/essex-xxxl", None, "allow"),
         "http://a.com/free-casino-bonus": ("a.com", "/free-casino-bonus", None, "block"),
-        "http://a.com/free-free-free#poker": ("a.com", "/free-free-free", None, "allow"),
+        "http://a.com/free-free-free#poker": ("a.com", "/free-free-free", None, "block"),
+        "http://a.com/free-free-free": ("a.com", "/free-free-free", None, "allow"),
+        "http://free-bets.a.com/": ("free-bets.a.com", "/", None, "block"),
+        "http://cheap-pills.a.com/": ("cheap-pills.a.com", "/", None, "block"),
+        "http://ads-track.a.com/": ("ads-track.a.com", "/", None, "block"),
+        "http://spam.a.com/": ("spam.a.com", "/", None, "block"),
+        "http://casino.a.com/": ("casino.a.com", "/", None, "block"),
+        "http://a.com/loans/home-loan": ("a.com", "/loans/home-loan", None, "allow"),
+        "http://a.com/adult-education": ("a.com", "/adult-education", None, "allow"),
         "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(u, "old") for u in cases], "url string, verdict string")

@@ -3,8 +3,8 @@
 One Aho-Corasick automaton finds every listed term in an address at once.  A
 term counts only where it stands alone, between characters that are neither
 letters nor digits, so that "sussex" or "analysis" do no harm.  One strict term
-rejects an address; soft terms, innocent one by one, do so from several
-different ones on.  Rules for a host and the start of a path come before the vocabulary.
+rejects an address; soft terms, innocent one by one, do so from two different
+ones on.  Rules for a host and the start of a path come before the vocabulary.
 """
 
 from __future__ import annotations
@@ -17,13 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Terms that reject an address alone.
-STRICT_TERMS = ("camgirls", "escorts", "hardcore", "hentai", "milf", "porn", "porno", "sexcam", "xxx")
+#: Terms that reject an address alone: what adult, gambling and spam sites call themselves.
+STRICT_TERMS = (
+    "baccarat", "bookmaker", "bookmakers", "camgirl", "camgirls", "camsex", "casino", "casinos", "escorts", "gangbang", "hardcore", "hentai",
+    "milf", "milfs", "porn", "porno", "pornos", "pornstar", "pornstars", "sexcam", "sexcams", "spam", "spammer", "spammers", "sportsbook",
+    "sportsbooks", "xxx",
+)
 
 #: Terms that reject an address when several different ones occur.
 SOFT_TERMS = (
-    "adult", "bet", "betting", "bonus", "casino", "cheap", "crack", "dating", "erotic", "free", "hot", "jackpot",
-    "keygen", "loan", "loans", "nude", "payday", "pills", "poker", "sex", "sexy", "slots", "torrent", "viagra", "warez", "webcam",
+    "ads", "adserver", "adult", "adults", "affiliate", "affiliates", "banners", "bet", "bets", "betting", "blackjack", "bonus", "bonuses",
+    "cheap", "cheapest", "cialis", "crack", "cracked", "cracks", "dating", "erotic", "erotica", "escort", "free", "gamble", "gambling", "hot",
+    "jackpot", "jackpots", "keygen", "keygens", "loan", "loans", "lottery", "naked", "nude", "nudes", "payday", "pharmacy", "pill", "pills",
+    "poker", "popunder", "popups", "replica", "replicas", "roulette", "sex", "sexy", "slot", "slots", "torrent", "torrents", "track", "tracker",
+    "trackers", "tracking", "viagra", "warez", "webcam", "webcams",
 )
 
 
@@ -36,23 +43,27 @@ class Rule(NamedTuple):
 
 
 class UrlVocabulary:
-    """Counts the different strict and soft terms of an address."""
+    """Counts the different strict and soft terms of an address.
+
+    Terms that begin with another one, such as its plural, count as the same.
+    """
 
     def __init__(self, strict: tuple[str, ...], soft: tuple[str, ...]):
         self.automaton = ahocorasick.Automaton()
         for kind, terms in enumerate((soft, strict)):
             for term in terms:
-                self.automaton.add_word(term, (kind, term))
+                word = min((t for t in terms if term.startswith(t)), key=len)
+                self.automaton.add_word(term, (kind, len(term), word))
         self.automaton.make_automaton()
 
     def count(self, url: str) -> tuple[int, int]:
         """Different strict and soft terms that stand alone in ``url``."""
         text = url.lower()
         found: tuple[set[str], set[str]] = (set(), set())
-        for end, (kind, term) in self.automaton.iter(text):
-            start = end + 1 - len(term)
+        for end, (kind, size, word) in self.automaton.iter(text):
+            start = end + 1 - size
             if not text[start - 1 : start].isalnum() and not text[end + 1 : end + 2].isalnum():
-                found[kind].add(term)
+                found[kind].add(word)
         return len(found[1]), len(found[0])
 
 
@@ -75,7 +86,7 @@ def judge_urls(
     url_column: str = "url",
     strict: tuple[str, ...] = STRICT_TERMS,
     soft: tuple[str, ...] = SOFT_TERMS,
-    soft_limit: int = 3,
+    soft_limit: int = 2,
 ) -> DataFrame:
     """Judge every address: ``verdict`` is ``allow`` or ``block``.
 
