@@ -185,3 +185,10 @@ def test_boilerplate_goes_and_copies_stay(spark):
     got = {r.doc_id: (r.text, r.dropped_lines) for r in boilerplate.drop_boilerplate(frame).collect()}
     for doc, text, _ in pages:
         assert got[doc] == ((text.replace(f"\n {notice} ", ""), 1) if doc < 20 else (text, 0))
+
+
+def test_lines_on_a_few_percent_of_a_site_go(spark):
+    notice = "Subscribe to our letter"
+    pages = [(i, f"page {i} tells its own story at some length" + (f"\n{notice}" if i % 40 == 0 else ""), "a") for i in range(400)]
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in boilerplate.drop_boilerplate(spark.createDataFrame(pages, SCHEMA)).collect()}
+    assert got == {doc: (text.split("\n")[0], int(doc % 40 == 0)) for doc, text, _ in pages}

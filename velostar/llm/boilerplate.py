@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .tables import free_name, stored
 
 #: Share of a host's pages from which a line is boilerplate.
-RATIO = 0.05
+RATIO = 0.01
 #: Pages that must contain a line at least, for a share to mean anything.
 MIN_PAGES = 5
 #: A page that would lose more than this share of its text is a copy of others
