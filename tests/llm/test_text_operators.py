@@ -176,6 +176,17 @@ def test_toxic_terms_are_learned_and_disguises_seen(spark):
     assert min(scores[0], scores[1]) > 0.7 > 0.5 > max(scores[2], scores[3], scores[4], scores[5])
 
 
+def test_toxic_terms_of_a_minority_are_learned(spark):
+    # Made-up insults; the second one also stands in two harmless texts.
+    rng = random.Random(2)
+    insult = lambda i: " crétin" if i % 25 == 0 or i in (1, 2) else " stupid clown" if i % 5 == 0 else ""
+    docs = spark.createDataFrame([(i, _sentence(rng, 40) + insult(i), "x") for i in range(300)], SCHEMA)
+    lexicon = toxicity.learn_lexicon(docs, spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id bigint, toxic int"))
+    probes = spark.createDataFrame([(0, _sentence(rng, 20) + " crétin", "x"), (1, _sentence(rng, 20), "x")], SCHEMA)
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(probes, lexicon).collect()}
+    assert scores[0] > 0.7 > 0.3 > scores[1]
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     notice = "All rights reserved by this site"
     pages = [(i, f"page {i} tells its own story at some length\n {notice} \n\nend {i}", "a") for i in range(20)]

@@ -8,7 +8,7 @@ found are added up and divided by the square root of the text's length, so that
 neither one slip in a book nor a long text as such counts as toxic.
 
 The lexicon is learned from labelled texts: beginnings of words and words that
-occur mostly in toxic ones, weighted by their log odds.
+occur mostly in toxic ones, weighted by their log odds less a margin for chance.
 """
 
 from __future__ import annotations
@@ -45,6 +45,13 @@ LOOKALIKES = {
     "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
 }
 
+#: Share of the toxic texts that must contain a term.
+MIN_SHARE = 0.01
+#: Smallest weight of a term.  This and the margin did best in cross-validation.
+MIN_WEIGHT = 1.5
+#: Standard errors taken off a term's log odds, so that rare words count for little.
+MARGIN = 1.5
+
 #: Shortest and longest beginning of a word that may be a term.
 _STEM = range(4, 9)
 
@@ -127,22 +134,25 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chosen(counts: list, texts: int, toxic_texts: int) -> dict[str, float]:
-    """Terms typical of toxic texts, with their log odds.
+    """Terms typical of toxic texts, with their weights.
 
     Of beginnings of the same words, the longest that still covers nine in ten of
     the texts stands for all.
     """
     toxic = {r.term: r.toxic for r in counts}
-    odds = {
-        r.term: math.log((r.toxic + 0.5) / (toxic_texts + 1)) - math.log((r.clean + 0.5) / (texts - toxic_texts + 1)) for r in counts
+    clean_texts = texts - toxic_texts
+    weights = {
+        r.term: math.log((r.toxic + 0.5) / (toxic_texts + 1)) - math.log((r.clean + 0.5) / (clean_texts + 1))
+        - MARGIN * math.sqrt(1 / (r.toxic + 0.5) + 1 / (r.clean + 0.5))
+        for r in counts
     }
     terms: dict[str, float] = {}
-    for term in sorted(t for t in odds if odds[t] >= 4):
+    for term in sorted(t for t in weights if weights[t] >= MIN_WEIGHT):
         if any(term[:n] in terms for n in range(2, len(term))):
             continue
-        longer = [t for t in odds if t.startswith(term) and toxic[t] >= 0.9 * toxic[term]]
+        longer = [t for t in weights if t.startswith(term) and toxic[t] >= 0.9 * toxic[term]]
         best = max(longer, key=len)
-        terms[best] = odds[best]
+        terms[best] = weights[best]
     return terms
 
 
@@ -187,8 +197,8 @@ def learn_lexicon(
     counted = (
         training.mapInArrow(_count_terms, "term string, toxic int, n bigint").groupBy("term")
         .agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("clean"))
-        # A text has few terms, so few of them stand in two of a hundred toxic texts.
-        .where((F.col("toxic") >= 3) & (F.col("toxic") >= 0.02 * toxic))
+        # A text has few terms, so few of them stand in one of a hundred toxic texts.
+        .where((F.col("toxic") >= 3) & (F.col("toxic") >= MIN_SHARE * toxic))
     )
     terms = _chosen(counted.collect(), n, toxic)
 
