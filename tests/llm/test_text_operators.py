@@ -142,6 +142,13 @@ def test_filter_reads_counts_back(spark):
     assert (levels >= language_model.level_of(part.counts)).all()
 
 
+def test_pairs_seen_once_raise_the_score(spark):
+    model = language_model.train(spark.createDataFrame([(1, "red fox blue whale", "x")], SCHEMA))
+    probes = spark.createDataFrame([(1, "red fox blue whale", "x"), (2, "fox red whale blue", "x")], SCHEMA)
+    scores = {r.doc_id: r.score for r in language_model.score(probes, model).collect()}
+    assert scores[1] > scores[2] + 0.1
+
+
 @pytest.mark.parametrize("cut", [True, False])
 def test_packing_keeps_every_token_once(spark, rows, cut):
     limits = packing.Limits(256, 8, 256)

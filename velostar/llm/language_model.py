@@ -6,9 +6,8 @@ a factor of ``GROWTH``, by probing level after level until one is missing.
 The filter is cut into blocks; an n-gram's bits all lie in one, so Spark tasks
 build the blocks apart and a probe touches little memory.
 
-Single words enter whatever their count, pairs from ``MIN_PAIR_COUNT`` on: most
-pairs seen once never come again.  Workers get the model by broadcast, in parts of
-at most ``PART_BYTES``.  A larger corpus makes more parts, each read over the
+Words and pairs enter whatever their count.  Workers get the model by broadcast, in
+parts of at most ``PART_BYTES``.  A larger corpus makes more parts, each read over the
 texts in a pass of its own, so the memory needed doesn't grow with the corpus.
 """
 
@@ -28,8 +27,6 @@ from .words import SPACES, hashed_words, mix
 
 #: Ratio between the counts of neighbouring levels.
 GROWTH = 1.5
-#: Word pairs enter the filter from this count on.
-MIN_PAIR_COUNT = 2
 #: Filter bits per entry and bits set for each: one probe in 100 finds what isn't there.
 BITS_PER_ENTRY, PROBES = 10, 5
 #: Largest part of the model that is broadcast at once.
@@ -200,8 +197,8 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     """
     texts = docs.select(F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     counts = texts.mapInArrow(_count_grams, "gram bigint, n int").groupBy("gram").agg(F.sum("n").alias("n"))
+    grams = stored(counts, "grams")
     word = F.col("gram").bitwiseAND(F.lit(1)) == 0
-    grams = stored(counts.where(word | (F.col("n") >= MIN_PAIR_COUNT)), "grams")
     level = F.floor(F.log(GROWTH, F.col("n"))) + 1
     sums = grams.agg(
         F.sum(F.when(word, F.col("n"))), F.count_if(word), F.count_if(word & (F.col("n") == 1)), F.sum(level)
