@@ -24,7 +24,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words kept per worker, the first ones seen, among which are the frequent ones (about 100 MB).
 KEPT_WORDS = 500_000
 
-_LATIN_END = 0x250
+LATIN_END = 0x250
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -33,12 +33,12 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def _latin(kind: str) -> str:
-    """All characters below ``_LATIN_END`` of a Unicode category, for a character class."""
-    return "".join(chr(c) for c in range(_LATIN_END) if unicodedata.category(chr(c)).startswith(kind))
+def latin(kind: str) -> str:
+    """All characters below ``LATIN_END`` of a Unicode category, for a character class."""
+    return "".join(chr(c) for c in range(LATIN_END) if unicodedata.category(chr(c)).startswith(kind))
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """Byte-level alphabet: printable bytes stand for themselves, others follow from 256 on."""
     printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
     hidden = sorted(set(range(256)) - set(printable))
@@ -52,17 +52,17 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         spec = json.loads(vocabulary)
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        letters, numbers = _latin("L"), _latin("N")
+        letters, numbers = latin("L"), latin("N")
         for general, latin in ((r"[\p{L}]", f"[{letters}]"), (r"[\p{N}]", f"[{numbers}]"),
                                (r"[^\s\p{L}\p{N}]", rf"[^\t-\r \x85\xa0{letters}{numbers}]")):
             split = split.replace(general, latin)
         self.words = re.compile(split)
         # Python takes four control characters for blanks that the vocabulary does not.
         self.special = [t["content"] for t in spec["added_tokens"]] + ["\x1c", "\x1d", "\x1e", "\x1f"]
-        self.beyond_latin = re.compile(f"[^\\x00-{chr(_LATIN_END - 1)}]")
+        self.beyond_latin = re.compile(f"[^\\x00-{chr(LATIN_END - 1)}]")
 
     def __missing__(self, chunk: str) -> bytes:
         words = self.words.findall(chunk)

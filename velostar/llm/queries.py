@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import boilerplate, decontamination, language_model, near_duplicates, packing, sharding, top_k_search, toxicity, url_filter
+from . import (
+    boilerplate, decontamination, fill_in_middle, language_model, manifest, near_duplicates, packing, sharding, token_counts,
+    top_k_search, toxicity, url_filter,
+)
 from .tables import source_table
 
 #: Forty equal shards, eight to a region.
@@ -113,3 +116,39 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = source_table(spark, source_dir, "embeddings").select("vec_id", F.transform("embedding", whole).alias("vector"))
     best = top_k_search.nearest(vectors, F.col("vec_id") % 20 == 0, 20)
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def middles_to_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document cut into three and rearranged, with digests of the result and of the text put back together."""
+    docs = source_table(spark, source_dir, "documents").select("doc_id", "text")
+    rearranged = fill_in_middle.fill_in_middle(docs, keep=["doc_id"])
+    return rearranged.select(
+        "doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+#: Tokens of the longest document that one training sequence takes.
+TOKEN_LIMIT = 512
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a sequence."""
+    docs = source_table(spark, source_dir, "documents").select("doc_id", "text")
+    sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint"))
+    counted = token_counts.count_tokens(sized, keep=["doc_id", "n_bytes"])
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def verified_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether a copy with some changed lengths still agrees with it."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = source_table(spark, source_dir, "documents").select(*columns)
+    changed = F.when(id_remainder(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    copy = manifest.digest(*[changed if c == "n_chars" else F.col(c) for c in columns])
+    built = manifest.build_manifest(docs.withColumn("copy", copy), columns, "lang", "doc_id", keep=["doc_id", "copy"])
+    folded = built.withColumn("folded_root", manifest.fold("copy", "proof"))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings("proof"), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
