@@ -8,10 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from velostar.llm import boilerplate, decontamination, encoding, language_model, near_duplicates, packing, toxicity
+from velostar.llm.words import SPACES, hashed_words
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -210,3 +212,35 @@ def test_lines_on_a_few_percent_of_a_site_go(spark):
     pages = [(i, f"page {i} tells its own story at some length" + (f"\n{notice}" if i % 40 == 0 else ""), "a") for i in range(400)]
     got = {r.doc_id: (r.text, r.dropped_lines) for r in boilerplate.drop_boilerplate(spark.createDataFrame(pages, SCHEMA)).collect()}
     assert got == {doc: (text.split("\n")[0], int(doc % 40 == 0)) for doc, text, _ in pages}
+
+
+def test_chances_of_words_add_up_to_one(spark):
+    rng = random.Random(9)
+    text = " ".join(rng.choices([f"w{i}" for i in range(300)], weights=[1 / (i + 1) for i in range(300)], k=4000))
+    model = language_model.train(spark.createDataFrame([(1, text, "x")], SCHEMA))
+    part, totals = model.load(0), model.totals
+    levels, none = language_model.level_of(part.counts), np.zeros(len(part.counts), np.uint8)
+    _, known = language_model._log_probabilities(totals, part.counts, levels, none, none)
+    _, unknown = language_model._log_probabilities(totals, none[:1], none[:1], none[:1], none[:1])
+    assert 0.9 < (10**known).sum() + (totals.distinct + 1) * 10 ** unknown[0] < 1.1
+
+
+def test_random_letters_score_below_text(spark):
+    rng = random.Random(2)
+    words = [_sentence(rng, 1) for _ in range(200)]
+    texts = [(i, " ".join(rng.choices(words, k=100)), "x") for i in range(40)]
+    model = language_model.train(spark.createDataFrame(texts[1:], SCHEMA))
+    # Random letters made up for the test.
+    probes = [texts[0], (100, " ".join("".join(rng.choices("mnopqrs", k=6)) for _ in range(100)), "x")]
+    scores = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(probes, SCHEMA), model).collect()}
+    assert scores[100] < scores[0] - 100
+
+
+def test_words_hash_alike_wherever_they_stand():
+    words = ["alpha", "b" * 3_000_000, "Beta", "gamma"] + ["alpha", "beta"] * 400_000
+    blocks = list(hashed_words(pa.array([" ".join(words), "beta alpha", None]), SPACES))
+    hashes = np.concatenate([b.hashes for b in blocks])
+    assert len(hashes) == len(words) + 2
+    alpha, beta = hashes[0], hashes[2]
+    assert (hashes[4:-2:2] == alpha).all() and (hashes[5:-2:2] == beta).all() and hashes[-2:].tolist() == [beta, alpha]
+    assert len(set(hashes.tolist())) == 4

@@ -32,7 +32,7 @@ BITS_PER_ENTRY, PROBES = 10, 5
 #: Largest part of the model that is broadcast at once.
 PART_BYTES = 160_000_000
 #: Weight of the word-pair estimate against that of the single word.
-PAIR_WEIGHT = 0.1
+PAIR_WEIGHT = 0.5
 
 _BLOCK_BITS = 1 << 20
 #: The bits of a hash, after the lowest, that choose its part; the upper half chooses its block.
@@ -229,14 +229,16 @@ def train(docs: DataFrame, text_column: str = "text") -> LanguageModel:
 def _log_probabilities(totals: Totals, exact: np.ndarray, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per token, log10 of the base estimate and of the model's.
 
-    Base: exact counts plus 0.1.  Model: the counts read from the filter; words
-    never seen share the chance that a training word was new.
+    Base: exact counts plus 0.1.  Model: the counts read from the filter.  The chance
+    that a training word was new is left for words never seen, which are taken to be as
+    many as those seen; behind one of them, the single word decides alone.
     """
     base = np.log10((exact + 0.1) / (totals.tokens + 0.1 * (totals.distinct + 1)))
     new = (totals.seen_once + 1) / (totals.tokens + 2)
-    single = np.where(word > 0, _LEVEL_COUNTS[word] / max(1, totals.tokens) * (1 - new), new)
+    single = np.where(word > 0, _LEVEL_COUNTS[word] / max(1, totals.tokens) * (1 - new), new / (totals.distinct + 1))
     after = np.minimum(1.0, _LEVEL_COUNTS[pair] / np.maximum(1.0, _LEVEL_COUNTS[before]))
-    return base, np.log10(np.minimum(1.0, (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * after))
+    weight = np.where(before > 0, PAIR_WEIGHT, 0.0)
+    return base, np.log10(np.minimum(1.0, (1 - weight) * single + weight * after))
 
 
 def _reader(shared, totals: Totals, last: bool) -> Callable:
