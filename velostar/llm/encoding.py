@@ -21,8 +21,9 @@ from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-#: Words kept per worker, the first ones seen, among which are the frequent ones (about 100 MB).
-KEPT_WORDS = 500_000
+#: Words kept per worker, the first ones seen, among which are the frequent ones, and the longest
+#: word kept (about 50 MB; two or more workers share an executor's memory).
+KEPT_WORDS, KEPT_LENGTH = 250_000, 40
 
 LATIN_END = 0x250
 
@@ -56,9 +57,9 @@ class WordEncoder(dict):
         spec = json.loads(vocabulary)
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         letters, numbers = latin("L"), latin("N")
-        for general, latin in ((r"[\p{L}]", f"[{letters}]"), (r"[\p{N}]", f"[{numbers}]"),
+        for general, own in ((r"[\p{L}]", f"[{letters}]"), (r"[\p{N}]", f"[{numbers}]"),
                                (r"[^\s\p{L}\p{N}]", rf"[^\t-\r \x85\xa0{letters}{numbers}]")):
-            split = split.replace(general, latin)
+            split = split.replace(general, own)
         self.words = re.compile(split)
         # Python takes four control characters for blanks that the vocabulary does not.
         self.special = [t["content"] for t in spec["added_tokens"]] + ["\x1c", "\x1d", "\x1e", "\x1f"]
@@ -71,7 +72,7 @@ class WordEncoder(dict):
         else:
             tokens = self.model.tokenize(chunk.encode().decode("latin-1").translate(self.letters))
             ids = b"".join([t.id.to_bytes(4, "little") for t in tokens])
-        if len(self) < KEPT_WORDS:
+        if len(self) < KEPT_WORDS and len(chunk) <= KEPT_LENGTH:
             self[chunk] = ids
         return ids
 

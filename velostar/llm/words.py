@@ -50,7 +50,7 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n-1 of the base and of its inverse, modulo 2**64."""
     def row(base: int) -> np.ndarray:
@@ -118,13 +118,25 @@ class WordBlock(NamedTuple):
     bounds: np.ndarray
 
 
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash per span of bytes, worked out for about ``BLOCK_BYTES`` at a time."""
+    hashes, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        origin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, origin + BLOCK_BYTES, side="right")))
+        own = data[origin : ends[last - 1]]
+        # Only a single word can be longer than a block.
+        powers, inverse = _powers(BLOCK_BYTES) if len(own) <= BLOCK_BYTES else _powers.__wrapped__(len(own))
+        sums = np.zeros(len(own) + 1, np.uint64)
+        np.cumsum(_VALUES[own] * powers[: len(own)], out=sums[1:])
+        begin, end = starts[first:last] - origin, ends[first:last] - origin
+        hashes[first:last] = mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+        first = last
+    return hashes
+
+
 def hashed_words(column: pa.Array, separators: np.ndarray) -> Iterator[WordBlock]:
     """Hash every word of a string column, A-Z taken as a-z, in blocks of whole rows."""
     for first, data, bounds in text_blocks(column):
         starts, ends = word_spans(data, bounds, separators)
-        size = 1 << max(20, int(len(data)).bit_length())
-        powers, inverse = _powers(size)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * powers[: len(data)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-        yield WordBlock(first, hashes, np.searchsorted(starts, bounds), starts, ends, data, bounds)
+        yield WordBlock(first, _hash_spans(data, starts, ends), np.searchsorted(starts, bounds), starts, ends, data, bounds)
