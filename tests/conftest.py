@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("ride_csv_rows", "ride_archives", "fetch_attempts", "weather_docs", "weather_polls")
+RAW_TABLES = ("ride_csv_rows", "ride_archives", "fetch_attempts", "weather_docs", "weather_polls", "station_capacity")
 
 
 def data_dir(scale: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from velostar.operators import analytics, cleaning, dimensions, facts, profiling, stats
+from velostar.operators import analytics, cleaning, dimensions, facts, observations, profiling, stats, versions
 from velostar.plans import jobs, staging
 from velostar.sources import weather
 from velostar.streaming import trips as stream_trips
@@ -22,6 +22,10 @@ CASES = {
     "describe_weather": (jobs.describe_weather, weather.DESCRIBE_WEATHER_SQL),
     "parse_current_weather": (jobs.parse_current_weather, weather.CURRENT_OBSERVATIONS_SQL),
     "stream_current_weather": (jobs.stream_current_weather, weather.EARLIEST_OBSERVATION_SQL),
+    "stream_poll_quarantine": (jobs.stream_poll_quarantine, weather.REJECTED_POLLS_SQL),
+    "trips_with_current_weather": (jobs.trips_with_current_weather, observations.TRIPS_WITH_CURRENT_WEATHER_SQL),
+    "unique_trips": (jobs.unique_trips, versions.UNIQUE_TRIPS_SQL),
+    "build_station_history": (jobs.build_station_history, versions.STATION_HISTORY_SQL),
     "build_dim_station": (jobs.build_dim_station, dimensions.DIM_STATION_SQL),
     "build_dim_date": (jobs.build_dim_date, dimensions.DIM_DATE_SQL),
     "build_dim_bike": (jobs.build_dim_bike, dimensions.DIM_BIKE_SQL),

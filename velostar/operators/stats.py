@@ -31,10 +31,14 @@ def exact_quantiles(
     probs: tuple[float, ...] = QUARTILES,
     by: list[str] | None = None,
     extra: list[Column] | None = None,
+    buckets_per_unit: int = 1,
+    interpolate: bool = True,
 ) -> DataFrame:
     """Exact interpolated quantiles ``q0, q1, ...`` of ``value`` per group.
 
-    Nulls are ignored.  ``extra`` aggregates over ``_v`` (the value as a
+    Without ``interpolate``, a quantile is the value at the position's lower rank (for
+    0.5, the lower median).  ``buckets_per_unit`` suits the buckets to values that lie
+    close together.  Nulls are ignored.  ``extra`` aggregates over ``_v`` (the value as a
     double).  Rows are only ever counted, with partial counts in every task, so
     neither a group with most of the rows nor many equal values meet in one task.
     """
@@ -44,7 +48,7 @@ def exact_quantiles(
     if not keys:
         base = base.withColumn("_g", F.lit(0))
     # NaN sorts last.
-    bucket = F.when(F.isnan("_v"), F.lit((1 << 63) - 1)).otherwise(F.floor("_v"))
+    bucket = F.when(F.isnan("_v"), F.lit((1 << 63) - 1)).otherwise(F.floor(F.col("_v") * buckets_per_unit))
     base = base.withColumn("_bucket", bucket)
     n = F.col("_n")
     positions = [F.lit(p) * (n - 1) for p in probs]
@@ -73,7 +77,7 @@ def exact_quantiles(
         picks += [F.max(F.when(holds(low), F.col("_v"))).alias(f"_low{k}"), F.max(F.when(holds(high), F.col("_v"))).alias(f"_high{k}")]
     picked = inside.groupBy(*group, "_n").agg(*picks)
     between = [
-        (F.col(f"_low{k}") + (F.col(f"_high{k}") - F.col(f"_low{k}")) * (pos - rank)).alias(f"q{k}")
+        (F.col(f"_low{k}") + (F.col(f"_high{k}") - F.col(f"_low{k}")) * (pos - rank) if interpolate else F.col(f"_low{k}")).alias(f"q{k}")
         for k, (pos, rank) in enumerate(zip(positions, lower))
     ]
     quantiles = picked.select(*group, *between)

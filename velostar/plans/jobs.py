@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 
 from velostar.operators import analytics as A
 from velostar.operators import approximate as X
+from velostar.operators import forecast as FC
+from velostar.operators import observations as O
 from velostar.operators import profiling as P
+from velostar.operators import rebalancing as R
 from velostar.operators import stats as T
+from velostar.operators import versions as V
 from velostar.operators.cleaning import box_ok, duration_ok, prepare_trips, required_ok
 from velostar.operators.cleaning import cleaning_funnel as _cleaning_funnel
 from velostar.operators.facts import fact_drop_report as _fact_drop_report
 from velostar.operators.keys import check_primary_keys as _check_primary_keys
 from velostar.plans import ingest as I
 from velostar.plans import staging as S
+from velostar.plans import storage
 from velostar.plans import warehouse as W
 from velostar.session import work_root
 from velostar.sources import tables
@@ -35,6 +40,8 @@ from velostar.streaming import weather as SW
 TRIAL_FILE = "JC-202307-bikeshare-tripdata.csv"
 # The year the rain analyses look at.
 ANALYSIS_YEAR = 2023
+# The year whose demand is forecast from the years before it.
+FORECAST_YEAR = 2025
 
 
 def _work(spark: SparkSession, source_dir: str) -> str:
@@ -122,6 +129,11 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.refresh_warehouse(spark, source_dir, _work(spark, source_dir))
 
 
+def load_archives_into_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A warehouse of its own over monthly files and landed archives together; returns its fact."""
+    return W.load_archives_into_warehouse(spark, source_dir, _work(spark, source_dir))
+
+
 def build_dim_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stations seen at either end of a staged ride: greatest name, mean coordinates."""
     return _warehouse(spark, source_dir)["dim_station"]
@@ -263,6 +275,43 @@ def demand_weather_regression(spark: SparkSession, source_dir: str) -> DataFrame
     return T.least_squares(daily, "trips", terms)
 
 
+# ------------------------------------------------------- rides and stations
+
+
+def unique_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest published version of every staged ride, kept as a table beside the staged trips."""
+    return storage.replace_table(V.unique_trips(_trips(spark, source_dir)), f"{_work(spark, source_dir)}/unique_trips")
+
+
+def trips_with_current_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every staged ride with the temperature and wind last observed in the hour before it started."""
+    observed = WX.earliest_observation_per_time(WX.observation_rows(WX.parse_polls(tables.weather_polls(spark, source_dir))))
+    by_hour = storage.replace_table(O.observations_by_hour(observed), f"{_work(spark, source_dir)}/observations_by_hour")
+    return O.with_last_observation(_trips(spark, source_dir), by_hour)
+
+
+def build_station_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every name a station has borne, with the dates from and to which it held."""
+    return storage.replace_table(V.station_history(_trips(spark, source_dir)), f"{_work(spark, source_dir)}/station_history")
+
+
+def station_fill_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes at each station per day, and the days on which it ran full or empty."""
+    return R.station_fill_levels(_trips(spark, source_dir), tables.station_capacity(spark, source_dir))
+
+
+def rebalancing_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the bikes to bring from stations that gained some to near ones that lost some."""
+    trips = _trips(spark, source_dir)
+    near = storage.replace_table(R.near_stations(R.station_positions(trips), 1000), f"{_work(spark, source_dir)}/near_stations")
+    return R.rebalancing_moves(trips, near)
+
+
+def forecast_daily_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per day of the forecast year beside what the years before it let expect."""
+    return FC.forecast_daily_trips(_trips(spark, source_dir), S.staged_weather_view(spark, source_dir), FORECAST_YEAR)
+
+
 # ------------------------------------------------------------------ weather
 
 
@@ -464,3 +513,8 @@ def stream_hourly_station_starts(spark: SparkSession, source_dir: str) -> DataFr
 def stream_current_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """One observation per observation time from the polls read as a stream."""
     return SW.stream_current_weather(spark, source_dir, _work(spark, source_dir))
+
+
+def stream_poll_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected current-weather polls with the reason, each once, from the polls read as a stream."""
+    return SW.stream_poll_quarantine(spark, source_dir, _work(spark, source_dir))

@@ -17,12 +17,14 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velostar.operators import dimensions as D
 from velostar.operators.facts import fact_trips
 from velostar.operators.keys import key_report
 from velostar.plans import storage
-from velostar.plans.staging import current_staged_trips, stage_weather
+from velostar.plans.ingest import archive_ingest_report, ingest_trip_archives
+from velostar.plans.staging import STAGED_TRIPS_COLUMNS, current_staged_trips, stage_weather
 from velostar.session import input_fingerprint
 from velostar.sources import tables as raw_tables
 
@@ -90,20 +92,11 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> str:
     )
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
-    """Rebuild and publish all six tables together; return (table_name, row_count).
+def publish_warehouse(trips: DataFrame, weather: DataFrame, root: str, **info) -> dict[str, int]:
+    """Build all six tables, check their keys and publish them together below ``root``.
 
-    Trips are staged first unless the staged table was already built from the
-    current raw files (by the same code); weather is always re-staged, as the
-    documents are small.
+    Returns the row count of each table.  On a key violation nothing is published.
     """
-    fingerprint = _fingerprint(spark, source_dir)
-    # Trips and weather are staged independently; run the two jobs together.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        trips_future = pool.submit(current_staged_trips, spark, source_dir, work)
-        weather_future = pool.submit(stage_weather, spark, source_dir, work)
-        trips, weather = trips_future.result(), weather_future.result()
-    root = f"{work}/warehouse"
     version_root = f"{root}/v={storage.new_version()}"
     built = write_warehouse(trips, weather, version_root)
     report = check_primary_keys(built).collect()
@@ -115,12 +108,48 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, work: str) -> DataFr
                         f"{r['duplicate_keys']} repeated" for r in violations)
         )
     counts = {r["table_name"]: r["row_count"] for r in report}
-    storage.publish(spark, root, version_root, fingerprint=fingerprint, row_counts=counts)
+    storage.publish(trips.sparkSession, root, version_root, **info, row_counts=counts)
+    return counts
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
+    """Rebuild and publish all six tables together; return (table_name, row_count).
+
+    Trips are staged first unless the staged table was already built from the
+    current raw files (by the same code); weather is always re-staged, as the
+    documents are small.
+    """
+    fingerprint = _fingerprint(spark, source_dir)
+    # Trips and weather are staged independently; run the two jobs together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        trips_future = pool.submit(current_staged_trips, spark, source_dir, work)
+        weather_future = pool.submit(stage_weather, spark, source_dir, work)
+        trips, weather = trips_future.result(), weather_future.result()
+    counts = publish_warehouse(trips, weather, f"{work}/warehouse", fingerprint=fingerprint)
     return spark.createDataFrame(
         [(name, counts[name]) for name in TABLES], "table_name string, row_count bigint"
     )
 
 
+def load_archives_into_warehouse(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
+    """Build a warehouse from the monthly files and the landed archives together; return its fact.
+
+    It is published apart from that of ``refresh_warehouse``, with keys of its own.  Both
+    sources are staged under the file or archive that carried a ride, so loading one again
+    replaces its rows.  Archives that cannot be opened add nothing; they are listed in the
+    table ``unreadable_archives``.
+    """
+    columns = [c for c in STAGED_TRIPS_COLUMNS if c != "source_file"]
+    archived = ingest_trip_archives(spark, source_dir, work).select(*columns)
+    unreadable = archive_ingest_report(spark, source_dir).filter(~F.col("readable")).select("path")
+    storage.replace_table(unreadable, f"{work}/unreadable_archives")
+    monthly = current_staged_trips(spark, source_dir, work).select(*columns)
+    root = f"{work}/warehouse_with_archives"
+    publish_warehouse(monthly.unionByName(archived), stage_weather(spark, source_dir, work), root)
+    info = storage.current_info(spark, root)
+    return spark.read.parquet(f"{info['folder']}/fact_trips")
+
+
 def published_tables(spark: SparkSession, work: str) -> dict[str, DataFrame] | None:
     info = storage.current_info(spark, f"{work}/warehouse")
     if info is None:

@@ -33,6 +33,7 @@ RAW_TABLES = {
     "fetch_attempts": ("attempt_id", "url", "attempt", "requested_at", "http_status", "error", "bytes"),
     "weather_docs": ("doc_id", "url", "fetched_at", "body"),
     "weather_polls": ("poll_id", "polled_at", "landed_at", "http_status", "body"),
+    "station_capacity": ("change_id", "station_id", "effective_date", "docks"),
 }
 
 
@@ -62,5 +63,9 @@ def weather_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "weather_docs")
 
 
+def station_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "station_capacity")
+
+
 def weather_polls(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "weather_polls")

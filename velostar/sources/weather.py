@@ -161,6 +161,15 @@ def quarantined_polls(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("good")).select("poll_id", "polled_at", "landed_at", "http_status", "body")
 
 
+def reject_reason() -> Column:
+    """Why a poll that is not good was rejected: its status, its text, or what the text lacks."""
+    return (
+        F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), "status")
+        .when(single_json("body").isNull(), "not_json")
+        .otherwise("no_observation")
+    )
+
+
 def current_observations(polls: DataFrame) -> DataFrame:
     """One row per good poll_id (repeated landed rows are copies)."""
     return observation_rows(parse_polls(polls)).dropDuplicates(["poll_id"])
@@ -268,6 +277,13 @@ _GOOD_POLL_SQL = (
     "AND json_type(body, '$.current_weather.time') = 'VARCHAR'"
 )
 
+# Rejected polls with the reason, one per poll_id.
+REJECTED_POLLS_SQL = f"""
+SELECT DISTINCT poll_id, polled_at, landed_at, http_status, body,
+       CASE WHEN http_status <> 200 THEN 'status' WHEN NOT json_valid(body) THEN 'not_json' ELSE 'no_observation' END AS reason
+FROM weather_polls WHERE NOT coalesce({_GOOD_POLL_SQL}, false)
+"""
+
 # Good polls as observation rows, one per poll_id.
 CURRENT_OBSERVATIONS_SQL = f"""
 SELECT DISTINCT poll_id, 'New York' AS location,
