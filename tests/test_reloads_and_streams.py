@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
+import zipfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from velostar.plans import jobs
+from velostar.plans import jobs, storage
 from velostar.plans import warehouse as W
 from velostar.session import work_root
 
-from builders import RIDE_SCHEMA, golden_rows, golden_source, write_docs, GOLDEN_WEATHER
+from builders import (
+    ARCHIVE_SCHEMA, GOLDEN_WEATHER, POLL_SCHEMA, RIDE_SCHEMA, golden_rows, golden_source, write_docs, write_rides, write_table,
+)
 
 
 def _multiset(df):
@@ -115,3 +120,85 @@ def test_failure_while_writing_keeps_published_warehouse(spark, tmp_path, monkey
         jobs.refresh_warehouse(spark, src)
     assert W.warehouse_info(spark, work) == before
     assert jobs.build_fact_trips(spark, src).count() == 6
+
+
+def _zipped(rows):
+    """A monthly archive holding the given rides."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, [c for c in rows[0] if c != "source_file"], extrasaction="ignore")
+    writer.writeheader()
+    writer.writerows(rows)
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("rides.csv", text.getvalue())
+    return out.getvalue()
+
+
+def _land(folder, contents):
+    rows = [{"path": f"/landed/{i}.zip", "url": f"https://rides.invalid/{i}", "landed_at": dt.datetime(2024, 1, 1),
+             "length": len(c), "content": c} for i, c in enumerate(contents)]
+    write_table(folder, "ride_archives", rows, ARCHIVE_SCHEMA)
+
+
+def test_archives_and_monthly_files_share_one_warehouse(spark, tmp_path):
+    rows = golden_rows()
+    apart, together = str(tmp_path / "apart"), str(tmp_path / "together")
+    for folder, monthly in ((apart, rows[:4]), (together, rows)):
+        write_rides(folder, monthly)
+        write_docs(folder, [(1, dt.datetime(2024, 1, 1), GOLDEN_WEATHER)])
+    # The last archive is cut off, made up for the test.
+    whole = _zipped(rows[4:])
+    _land(apart, [whole, whole[:40]])
+    alone = _multiset(jobs.build_fact_trips(spark, apart))
+    want = _multiset(jobs.build_fact_trips(spark, together))
+    for _ in range(2):  # loading again counts no ride twice
+        assert _multiset(jobs.load_archives_into_warehouse(spark, apart)) == want != alone
+    assert _multiset(jobs.build_fact_trips(spark, apart)) == alone
+    unreadable = storage.read_current(spark, f"{work_root(spark, apart)}/unreadable_archives")
+    assert [r.path for r in unreadable.collect()] == ["/landed/1.zip"]
+    # Without readable archives only the monthly rides are left.
+    _land(apart, [b"no archive"])
+    assert _multiset(jobs.load_archives_into_warehouse(spark, apart)) == alone
+
+
+def test_repeated_weather_date_blocks_both_warehouses(spark, tmp_path):
+    src = golden_source(str(tmp_path / "src"))
+    _land(src, [_zipped(golden_rows())])
+    jobs.refresh_warehouse(spark, src).collect()
+    both = _multiset(jobs.load_archives_into_warehouse(spark, src))
+    work = work_root(spark, src)
+    roots = [f"{work}/{name}" for name in ("warehouse", "warehouse_with_archives")]
+    before = [storage.current_info(spark, root) for root in roots]
+    # One day written in two ways, made up for the test, gives the weather dimension the same key twice.
+    twice = {"daily": {**{k: v[:2] for k, v in GOLDEN_WEATHER["daily"].items()}, "time": ["2023-07-01", "2023-7-1"]}}
+    write_docs(src, [(1, dt.datetime(2024, 1, 1), twice)])
+    for job in (jobs.refresh_warehouse, jobs.load_archives_into_warehouse):
+        with pytest.raises(W.KeyViolation, match="dim_weather"):
+            job(spark, src)
+    assert [storage.current_info(spark, root) for root in roots] == before
+    assert _multiset(spark.read.parquet(f"{before[1]['folder']}/fact_trips")) == both
+
+
+def test_rejected_polls_are_kept_once_across_restarts(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1)
+    good = '{"current_weather": {"time": "2024-01-01T00:00", "temperature": 1.0}}'
+    # Made-up responses, some of them damaged.
+    bodies = {1: (200, good), 2: (502, "<html>"), 3: (200, good[:30]), 4: (200, good + " x"), 5: (200, '{"error": true}'),
+              6: (200, "null"), 7: (429, good), 8: (200, '{"current_weather": {"time": 5}}')}
+    reasons = {2: "status", 3: "not_json", 4: "not_json", 5: "no_observation", 6: "no_observation", 7: "status", 8: "no_observation"}
+
+    def land(name, ids):
+        rows = [{"poll_id": i, "polled_at": day, "landed_at": day, "http_status": bodies[i][0], "body": bodies[i][1]} for i in ids]
+        os.makedirs(tmp_path / "weather_polls.parquet", exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, schema=POLL_SCHEMA), tmp_path / "weather_polls.parquet" / name)
+
+    src = str(tmp_path)
+    land("a.parquet", [1, 2, 3, 3, 5])
+    first = {r.poll_id: r.reason for r in jobs.stream_poll_quarantine(spark, src).collect()}
+    assert first == {i: reasons[i] for i in (2, 3, 5)}
+    land("b.parquet", [2, 4, 6, 1, 7, 7, 8])
+    for _ in range(2):
+        rows = jobs.stream_poll_quarantine(spark, src).collect()
+        assert {r.poll_id: r.reason for r in rows} == reasons and len(rows) == len(reasons)
+    kept = {r.poll_id for r in jobs.parse_current_weather(spark, src).collect()}
+    assert kept | set(reasons) == set(bodies) and not kept & set(reasons)
