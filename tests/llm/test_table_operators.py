@@ -56,6 +56,10 @@ def test_addresses(spark):
         "http://spam.a.com/": ("spam.a.com", "/", None, "block"),
         "http://casino.a.com/": ("casino.a.com", "/", None, "block"),
         "http://a.com/loans/home-loan": ("a.com", "/loans/home-loan", None, "allow"),
+        "http://free-bug-tracker.a.com/": ("free-bug-tracker.a.com", "/", None, "allow"),
+        "http://a.com/free-race-track": ("a.com", "/free-race-track", None, "allow"),
+        "http://a.com/hot-cheap-deals": ("a.com", "/hot-cheap-deals", None, "allow"),
+        "http://a.com/bonus-track": ("a.com", "/bonus-track", None, "allow"),
         "http://a.com/adult-education": ("a.com", "/adult-education", None, "allow"),
         "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }

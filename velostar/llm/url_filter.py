@@ -33,6 +33,12 @@ SOFT_TERMS = (
     "trackers", "tracking", "viagra", "warez", "webcam", "webcams",
 )
 
+#: Soft terms that harmless addresses hold too; they count only beside one that is none of these.
+EVERYDAY_TERMS = frozenset((
+    "adult", "adults", "bonus", "bonuses", "cheap", "cheapest", "crack", "cracked", "cracks", "free", "hot", "loan", "loans", "replica",
+    "replicas", "slot", "slots", "track", "tracker", "trackers", "tracking",
+))
+
 
 class Rule(NamedTuple):
     """A verdict for a host with its subdomains, below the start of a path."""
@@ -57,14 +63,14 @@ class UrlVocabulary:
         self.automaton.make_automaton()
 
     def count(self, url: str) -> tuple[int, int]:
-        """Different strict and soft terms that stand alone in ``url``."""
+        """Different strict and soft terms that stand alone in ``url``; everyday terms alone count as none."""
         text = url.lower()
         found: tuple[set[str], set[str]] = (set(), set())
         for end, (kind, size, word) in self.automaton.iter(text):
             start = end + 1 - size
             if not text[start - 1 : start].isalnum() and not text[end + 1 : end + 2].isalnum():
                 found[kind].add(word)
-        return len(found[1]), len(found[0])
+        return len(found[1]), 0 if found[0] <= EVERYDAY_TERMS else len(found[0])
 
 
 def _counter(strict: tuple[str, ...], soft: tuple[str, ...], url_column: str, columns: list[str]) -> Callable:
