@@ -64,7 +64,9 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
                 parent = F.floor(F.col("node") / (RANGE_BYTES if n == 0 else FANOUT))
                 nodes = nodes.withColumn("parent", parent).join(suspects, ["archive", "parent"], "left_semi").drop("parent")
             sides.append(nodes)
-        different = sides[0].join(sides[1], ["archive", "node"], "full").where(~F.col("original").eqNullSafe(F.col("replica")))
+        joined = sides[0].join(sides[1], ["archive", "node"], "full")
+        # Written, so that the next level starts from these few nodes instead of finding them again.
+        different = stored(joined.where(~F.col("original").eqNullSafe(F.col("replica"))), "different")
         suspects = different.select("archive", F.col("node").alias("parent"))
     finding = F.when(F.col("replica").isNull(), "missing").when(F.col("original").isNull(), "added").otherwise("changed")
     return different.select("archive", F.col("node").alias("offset"), finding.alias("finding"), "original", "replica")
