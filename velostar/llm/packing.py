@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .encoding import Vocabulary, read_vocabulary
+from .words import slices
 
 #: Sequences that a task keeps open at a time.
 OPEN_SEQUENCES = 64
@@ -155,7 +156,7 @@ def _pack_task(read: Callable[[pa.RecordBatch], Iterator[tuple[bytes, bytes]]],
             return out
 
         schema = None
-        for batch in batches:
+        for batch in slices(batches):
             schema = schema or pa.schema([
                 ("id", batch.schema.field(0).type), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                 ("example_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),

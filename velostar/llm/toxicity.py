@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from velostar.operators.joins import bounded_broadcast
 
 from .tables import stored
+from .words import slices
 
 #: Labelled texts that the lexicon is learned from, at most; chosen by a hash of the id.
 TRAINING_TEXTS = 20_000
@@ -204,7 +205,7 @@ def learn_lexicon(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms, harmless)
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.record_batch({"x": [matcher.density(t.as_py()) for t in batch.column(0)], "y": batch.column(1).cast(pa.float64())})
 
     points = training.mapInArrow(measure, "x double, y double").toArrow()
@@ -214,7 +215,7 @@ def learn_lexicon(
 def _scorer(lexicon: Lexicon, text_column: str, keep: list[str]) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(lexicon.terms, lexicon.harmless)
-        for batch in batches:
+        for batch in slices(batches):
             x = np.array([matcher.density(t.as_py()) for t in batch.column(text_column)], float)
             toxicity = 1 / (1 + np.exp(-np.clip(lexicon.slope * x + lexicon.offset, -30, 30)))
             yield pa.record_batch({c: batch.column(c) for c in keep} | {"toxicity": pa.array(toxicity)})

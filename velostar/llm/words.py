@@ -62,10 +62,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches in smaller ones, for steps that need many times a text's own memory."""
+    """The batches in smaller ones, for steps that need many times a text's own memory.
+
+    Arrow keeps freed memory for itself.  A worker outlives its tasks, so what is unused
+    after each batch is given back, or it would add up to gigabytes on an executor.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
