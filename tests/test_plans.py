@@ -14,8 +14,8 @@ from velostar.sources import tables
 
 from conftest import data_dir
 
-# Jobs whose plans may hold a Python step: archive unpacking and the heavy-hitter sketch.
-PYTHON_JOBS = {"ingest_trip_archives", "archive_ingest_report", "load_report", "approx_busiest_start_stations"}
+# Jobs whose plans may hold a Python step: archive unpacking, and steps in order over days and pairs of stations.
+PYTHON_JOBS = {"ingest_trip_archives", "archive_ingest_report", "load_report", "station_fill_levels", "rebalancing_moves"}
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "PythonUDF", "FlatMapGroupsInPandas")
 
 

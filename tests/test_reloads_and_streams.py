@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import json
 import os
 import zipfile
 
@@ -202,3 +203,44 @@ def test_rejected_polls_are_kept_once_across_restarts(spark, tmp_path):
         assert {r.poll_id: r.reason for r in rows} == reasons and len(rows) == len(reasons)
     kept = {r.poll_id for r in jobs.parse_current_weather(spark, src).collect()}
     assert kept | set(reasons) == set(bodies) and not kept & set(reasons)
+
+
+def test_a_new_month_reads_no_rows_of_the_others(spark, tmp_path, monkeypatch):
+    from velostar.plans import staging
+
+    months = [golden_rows(f"JC-2023{m:02d}-bikeshare-tripdata.csv") for m in (7, 8, 9)]
+    src = str(tmp_path / "a source")
+    table = os.path.join(src, "ride_csv_rows.parquet")
+    _write_parts(table, [(0, months[0]), (1, months[1])])
+    work = work_root(spark, src)
+    staging.current_staged_trips(spark, src, work)
+    read = []
+    rides_in = staging._rides_in
+    monkeypatch.setattr(staging, "_rides_in", lambda spark, folder, files: read.extend(files) or rides_in(spark, folder, files))
+    _write_parts(table, [(2, months[2])])
+    assert staging.current_staged_trips(spark, src, work).count() == 33
+    assert {f.rsplit("/", 1)[1] for f in read} == {"part-002.parquet"}
+    # The same rows in another file are no change; a month spread over two files is restaged from both.
+    read.clear()
+    os.replace(os.path.join(table, "part-000.parquet"), os.path.join(table, "part-009.parquet"))
+    assert staging.current_staged_trips(spark, src, work).count() == 33
+    _write_parts(table, [(5, months[1])])
+    assert staging.current_staged_trips(spark, src, work).count() == 44
+    assert {f.rsplit("/", 1)[1] for f in read} == {"part-009.parquet", "part-001.parquet", "part-005.parquet"}
+    assert _multiset(staging.read_staged_trips(spark, work)) == _multiset(jobs.stage_trips(spark, src))
+
+
+def test_polls_are_appended_once(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1)
+
+    def land(ids):  # made-up responses, every third one failed
+        rows = [{"poll_id": i, "polled_at": day, "landed_at": day, "http_status": 502 if i % 3 == 0 else 200,
+                 "body": json.dumps({"current_weather": {"time": f"2024-01-01T00:{i:02d}", "temperature": i}})} for i in ids]
+        write_table(str(tmp_path), "weather_polls", rows, POLL_SCHEMA)
+
+    root = f"{work_root(spark, str(tmp_path))}/current_weather"
+    for ids, folders in ((range(5), 1), (range(5), 1), (range(3, 9), 2)):
+        land(ids)
+        assert jobs.parse_current_weather(spark, str(tmp_path)).count() == sum(i % 3 != 0 for i in ids)
+        assert len(storage.current_info(spark, root)["folders"]) == folders
+    assert sorted(r.poll_id for r in storage.read_appended(spark, root).collect()) == [1, 2, 4, 5, 7, 8]

@@ -76,13 +76,13 @@ def test_heavy_hitters_error_bound(spark):
     df = _skewed(spark)
     n = df.count()
     exact = {r["k"]: r["count"] for r in df.groupBy("k").count().collect()}
-    got = {r["key"]: r["estimate"] for r in X.heavy_hitters(df, "k", 20, counters=50).collect()}
+    got = {r["key"]: r["estimate"] for r in X.heavy_hitters(df, "k", 20).collect()}
     assert len(got) == 20
     for key, c in exact.items():
         if c > n / 20:
             assert key in got
     for key, est in got.items():
-        assert abs(est - exact[key]) <= 0.001 * n or abs(est - exact[key]) <= n / 51
+        assert abs(est - exact[key]) <= 0.001 * n
 
 
 def test_approx_quartiles_rank_bound(spark):

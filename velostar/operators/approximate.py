@@ -5,25 +5,15 @@
   and every answer is a value present in the data;
 * distinct counts: HyperLogLog++ (``approx_count_distinct``) with 1% relative
   standard deviation;
-* heavy hitters: a Misra-Gries summary of ``counters`` counters per task,
-  merged by key.  Each estimate undercounts by at most N / (counters + 1),
-  so every key holding more than that share of rows is found.
+* heavy hitters: Spark's ``approx_top_k`` (a frequent-items sketch per task, merged).
+  With 10,000 tracked keys an estimate is off by less than N / 1,000.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The functions below run in Python workers.  Pickling them by value ships
-# their code with each task, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_quartiles(df: DataFrame, value: str, accuracy: int = 10_000) -> DataFrame:
     """Exact row count and approximate quartiles of ``value`` (values present in the data)."""
@@ -37,30 +27,8 @@ def approx_distinct_per_group(df: DataFrame, group: str | F.Column, value: str,
     return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(name))
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["key"].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count from every counter
-                # and keep the positive ones: the batched Misra-Gries step.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"key": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int, counters: int = 2_000) -> DataFrame:
-    """Up to ``k`` keys with the largest estimated counts, in one pass over ``df``.
-
-    Each task summarises its rows with at most ``counters`` counters (Python,
-    Arrow batches); the summaries, not the rows, are shuffled and added up.
-    """
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _misra_gries(counters), "key string, count bigint"
-    )
-    merged = summaries.groupBy("key").agg(F.sum("count").cast("bigint").alias("estimate"))
-    return merged.orderBy(F.desc("estimate"), F.asc("key")).limit(k)
+def heavy_hitters(df: DataFrame, key: str, k: int, tracked: int = 10_000) -> DataFrame:
+    """Up to ``k`` keys with the largest estimated counts, in one pass over ``df``."""
+    top = F.expr(f"approx_top_k(key, {int(k)}, {int(tracked)})")
+    keys = df.select(F.col(key).cast("string").alias("key")).filter(F.col("key").isNotNull())
+    return keys.agg(top.alias("top")).select(F.inline("top")).select(F.col("item").alias("key"), F.col("count").alias("estimate"))

@@ -368,13 +368,14 @@ def coordinate_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 def describe_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duration statistics before (every parsed row) and after cleaning.
 
-    One scan tags each parsed row 'before', and also 'after' when it passes
-    every rule, so both stages come out of the same aggregation.
+    Raw rows are parsed once, into a table of their durations and whether they pass every
+    rule; the passes over it that exact quantiles take are then cheap.
     """
     p = prepare_trips(_raw(spark, source_dir)).filter(F.col("duration_minutes").isNotNull())
-    kept = duration_ok() & required_ok() & box_ok()
-    stages = F.when(kept, F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("before")))
-    tagged = p.select(F.explode(stages).alias("stage"), "duration_minutes")
+    kept = (duration_ok() & required_ok() & box_ok()).alias("kept")
+    durations = storage.replace_table(p.select("duration_minutes", kept), f"{_work(spark, source_dir)}/durations")
+    stages = F.when(F.col("kept"), F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("before")))
+    tagged = durations.select(F.explode(stages).alias("stage"), "duration_minutes")
     return T.with_every_group(T.describe(tagged, "duration_minutes", ["stage"]), "stage", ["before", "after"])
 
 
@@ -487,7 +488,7 @@ def approx_distinct_stations_per_day(spark: SparkSession, source_dir: str) -> Da
 
 
 def approx_busiest_start_stations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The twenty busiest start stations from one pass of Misra-Gries summaries."""
+    """The twenty busiest start stations from one pass with a frequent-items sketch."""
     top = X.heavy_hitters(_trips(spark, source_dir), "start_station_id", 20)
     return top.select(F.col("key").alias("start_station_id"), F.col("estimate").alias("trips_est"))
 

@@ -3,8 +3,8 @@
 Staged tables live below ``<work>/``:
 
 * ``staged_trips``: cleaned trips, split by ``source_file`` so one monthly
-  file can be reloaded alone; its manifest records a digest of each source
-  file's raw rows, so only changed files are staged again;
+  file can be reloaded alone; its manifest records what each raw file held, so
+  only changed files are read and staged again;
 * ``staged_weather``: one row per date;
 * ``trial_trips``: the trial load of a sample;
 * ``current_weather`` and ``weather_quarantine``: parsed polls.
@@ -12,12 +12,14 @@ Staged tables live below ``<work>/``:
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.operators.cleaning import DEFAULT_RULES, STAGED_TRIPS_SQL, TripRules, clean_trips
 from velostar.plans import storage
-from velostar.session import input_fingerprint
+from velostar.session import input_files
 from velostar.sources import tables
 from velostar.sources.weather import (
     current_observations,
@@ -49,37 +51,88 @@ def staged_weather_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_daily_weather(tables.weather_docs(spark, source_dir))
 
 
-def _raw_trips_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    return input_fingerprint(spark, [tables.table_path(source_dir, "ride_csv_rows")])
-
+class RawFiles:
+    """What the raw trip files hold: per file its stamp, and per source file in it a digest of the rows.
 
-def source_file_digests(raw: DataFrame) -> dict[str, str]:
-    """Per source file: row count and an order-independent sum of row hashes.
+    The record is kept in the staged table's manifest.  Comparing it with the files now
+    present tells which source files changed, and which raw files hold their rows.
+    """
 
-    One aggregation pass with map-side partial sums; only one row per source
-    file reaches the driver.  Repeated rows change the digest, as they should.
+    def __init__(self, known: dict[str, dict] | None = None):
+        self.known = known or {}
+
+    def changed(self, present: dict[str, str]) -> list[str]:
+        """Files that are new or no longer as recorded."""
+        return [f for f, stamp in present.items() if self.known.get(f, {}).get("stamp") != stamp]
+
+    def is_current(self, present: dict[str, str]) -> bool:
+        return self.known.keys() == present.keys() and not self.changed(present)
+
+    def digests(self) -> dict[str, tuple[int, int]]:
+        """Per source file: its rows and the sum of their hashes, over all raw files."""
+        totals: dict[str, tuple[int, int]] = {}
+        for entry in self.known.values():
+            for source_file, (n, h) in entry["rows"].items():
+                before = totals.get(source_file, (0, 0))
+                totals[source_file] = (before[0] + n, before[1] + h)
+        return totals
+
+    def updated(self, present: dict[str, str], raw: DataFrame | None) -> RawFiles:
+        """The record after reading ``raw``, the rows of all changed files."""
+        fresh = source_file_digests(raw) if raw is not None else {}
+        again = set(self.changed(present))
+        return RawFiles({
+            f: {"stamp": stamp, "rows": fresh.get(f, {})} if f in again else self.known[f] for f, stamp in present.items()
+        })
+
+    def with_source_file(self, source_file: str, raw: DataFrame) -> RawFiles:
+        """The record after reading ``raw``, all rows of one source file; other changes stay to be found."""
+        fresh = source_file_digests(raw)
+        merged = {}
+        for f in self.known.keys() | fresh.keys():
+            entry = self.known.get(f, {"stamp": None, "rows": {}})
+            rows = {name: digest for name, digest in entry["rows"].items() if name != source_file}
+            merged[f] = {"stamp": entry["stamp"], "rows": rows | fresh.get(f, {})}
+        return RawFiles(merged)
+
+
+def source_file_digests(raw: DataFrame) -> dict[str, dict[str, tuple[int, int]]]:
+    """Per raw file and source file: row count and an order-independent sum of row hashes.
+
+    ``raw`` is read straight from the files.  One aggregation pass with map-side partial
+    sums; only one row per pair reaches the driver.  Repeated rows change the digest, as
+    they should.
     """
     # The hash skips nulls, so where they stand is hashed too.
     nulls = F.concat(*[F.col(c).isNull().cast("string") for c in raw.columns])
     row_hash = F.xxhash64(*[F.col(c) for c in raw.columns], nulls).cast("decimal(38,0)")
-    digests = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h"))
-    return {r["source_file"]: f"{r['n']}:{r['h']}" for r in digests.collect()}
+    digests = raw.groupBy(F.col("_metadata.file_path").alias("file"), "source_file").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h"))
+    found: dict[str, dict[str, tuple[int, int]]] = {}
+    for r in digests.collect():
+        found.setdefault(unquote(r["file"]), {})[r["source_file"]] = (r["n"], int(r["h"]))
+    return found
+
+
+def _ride_files(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    return input_files(spark, tables.table_path(source_dir, "ride_csv_rows"))
+
+
+def _rides_in(spark: SparkSession, source_dir: str, files: list[str]) -> DataFrame:
+    """The raw rows of some of the table's files."""
+    schema = tables.ride_rows(spark, source_dir).schema
+    return spark.read.schema(schema).parquet(*files)
 
 
 def stage_trips(spark: SparkSession, source_dir: str, work: str, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Clean every raw trip row and replace the staged trips table; return it.
 
-    The manifest records the raw table's file fingerprint and a digest of each
-    source file's rows, so later jobs can tell whether the staged rows are
-    current and restage only the files that changed.
+    The manifest records what each raw file held, so later jobs can tell whether the
+    staged rows are current and read and restage only what changed.
     """
     root = f"{work}/staged_trips"
-    fingerprint = _raw_trips_fingerprint(spark, source_dir)
-    digests = source_file_digests(tables.ride_rows(spark, source_dir))
-    storage.replace_split_table(
-        staged_trips_view(spark, source_dir, rules), root, "source_file",
-        raw_fingerprint=fingerprint, file_digests=digests,
-    )
+    present = _ride_files(spark, source_dir)
+    record = RawFiles().updated(present, tables.ride_rows(spark, source_dir))
+    storage.replace_split_table(staged_trips_view(spark, source_dir, rules), root, "source_file", raw_files=record.known)
     return read_staged_trips(spark, work)
 
 
@@ -88,30 +141,29 @@ def current_staged_trips(
 ) -> DataFrame:
     """The staged trips table, brought up to date with the raw files first.
 
-    Unchanged raw files (same length and modification time) need no work.
-    Otherwise each source file's rows are digested and only the files that
-    are new or changed are cleaned again, and files that disappeared are
-    dropped; a new month therefore costs one month of staging, not all of
-    them.  Profiles and analyses read the result instead of cleaning raw rows.
+    Unchanged raw files (same length and modification time) are not read.  The others are
+    digested, which tells the source files whose rows changed, and only the raw files that
+    hold rows of these are cleaned again.  So a new month that arrives in files of its own
+    costs one month of reading and staging.  Source files that disappeared are dropped.
     """
     root = f"{work}/staged_trips"
     info = storage.split_table_info(spark, root)
-    fingerprint = _raw_trips_fingerprint(spark, source_dir)
-    if info is not None and info.get("raw_fingerprint") == fingerprint:
-        return read_staged_trips(spark, work)
-    if info is None or "file_digests" not in info:
+    if info is None or "raw_files" not in info:
         return stage_trips(spark, source_dir, work, rules)
-    raw = tables.ride_rows(spark, source_dir)
-    digests = source_file_digests(raw)
-    old = info["file_digests"]
-    changed = sorted(f for f, d in digests.items() if old.get(f) != d)
-    removed = sorted(f for f in old if f not in digests)
-    fresh = clean_trips(raw.filter(F.col("source_file").isin(changed)), rules) if changed else None
-    if fresh is None:
+    record, present = RawFiles(info["raw_files"]), _ride_files(spark, source_dir)
+    if record.is_current(present):
+        return read_staged_trips(spark, work)
+    again = record.changed(present)
+    updated = record.updated(present, _rides_in(spark, source_dir, again) if again else None)
+    old, new = record.digests(), updated.digests()
+    changed = sorted(f for f, digest in new.items() if old.get(f) != digest)
+    removed = sorted(f for f in old if f not in new)
+    if changed:
+        holders = sorted(f for f, entry in updated.known.items() if entry["rows"].keys() & set(changed))
+        fresh = clean_trips(_rides_in(spark, source_dir, holders).filter(F.col("source_file").isin(changed)), rules)
+    else:
         fresh = spark.createDataFrame([], STAGED_TRIPS_SCHEMA)
-    storage.replace_split_values(
-        fresh, root, "source_file", changed + removed, raw_fingerprint=fingerprint, file_digests=digests
-    )
+    storage.replace_split_values(fresh, root, "source_file", changed + removed, raw_files=updated.known)
     return read_staged_trips(spark, work)
 
 
@@ -139,11 +191,8 @@ def reload_trip_month(
     if not storage.split_table_exists(spark, root):
         stage_trips(spark, source_dir, work, rules)
     raw = tables.ride_rows(spark, source_dir).filter(F.col("source_file") == F.lit(source_file))
-    known = (storage.split_table_info(spark, root) or {}).get("file_digests", {})
-    others = {f: digest for f, digest in known.items() if f != source_file}
-    storage.replace_split_values(
-        clean_trips(raw, rules), root, "source_file", [source_file], file_digests=others | source_file_digests(raw)
-    )
+    record = RawFiles((storage.split_table_info(spark, root) or {}).get("raw_files")).with_source_file(source_file, raw)
+    storage.replace_split_values(clean_trips(raw, rules), root, "source_file", [source_file], raw_files=record.known)
     return read_staged_trips(spark, work, [source_file])
 
 
@@ -184,22 +233,14 @@ def trial_load(
 def parse_current_weather(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
     """Parse the polls; append new good observations and quarantine the rest.
 
-    Appending is idempotent: a poll already in the current-weather table is
-    not added again, so a rerun over the same polls adds nothing.  Returns
+    Appending is idempotent: only polls that are in neither table yet are written,
+    so a rerun over the same polls adds nothing.  Returns
     one row per good poll of the input.
     """
     parsed = parse_polls(tables.weather_polls(spark, source_dir))
     observations = current_observations(tables.weather_polls(spark, source_dir))
-    table = f"{work}/current_weather"
-    existing_info = storage.current_info(spark, table)
-    if existing_info is None:
-        merged = observations
-    else:
-        existing = spark.read.parquet(existing_info["folder"])
-        fresh = observations.join(existing.select("poll_id"), "poll_id", "left_anti")
-        merged = existing.unionByName(fresh)
-    storage.replace_table(merged, table)
-    storage.replace_table(quarantined_polls(parsed).dropDuplicates(["poll_id"]), f"{work}/weather_quarantine")
+    storage.append_new(observations, f"{work}/current_weather", "poll_id")
+    storage.append_new(quarantined_polls(parsed).dropDuplicates(["poll_id"]), f"{work}/weather_quarantine", "poll_id")
     return observations
 
 

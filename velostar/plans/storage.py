@@ -74,6 +74,27 @@ def replace_table(df: DataFrame, table_root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def read_appended(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """All rows appended to a table so far, or None before the first."""
+    info = current_info(spark, table_root)
+    return spark.read.parquet(*info["folders"]) if info else None
+
+
+def append_new(df: DataFrame, table_root: str, key: str) -> None:
+    """Add the rows whose ``key`` the table does not hold yet.
+
+    Only these are written; of the earlier rows, only the keys are read.  The pointer
+    lists one folder per run that added rows.
+    """
+    spark = df.sparkSession
+    existing = read_appended(spark, table_root)
+    fresh = df if existing is None else df.join(existing.select(key), key, "left_anti")
+    folder = write_version(fresh, table_root)
+    if existing is None or not spark.read.parquet(folder).isEmpty():
+        folders = (current_info(spark, table_root) or {}).get("folders", [])
+        publish_text(spark, f"{table_root}/{POINTER}", json.dumps({"folders": [*folders, folder]}))
+
+
 # ------------------------------------------------------ tables split by value
 
 

@@ -26,7 +26,7 @@ WORK_DIR_CONF = "velostar.work.dir"
 # Written tables and stream checkpoints live below a folder named after this
 # number.  Raise it when their meaning changes, so that jobs rebuild them instead
 # of going on from rows written under other rules.
-TABLES_VERSION = "v2"
+TABLES_VERSION = "v3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -145,6 +145,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every data file under ``path`` with its length and modification time."""
+    fs, p = _fs(spark, path)
+    found, files = {}, fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        if not st.getPath().getName().startswith(("_", ".")):
+            found[st.getPath().toString()] = f"{st.getLen()}|{st.getModificationTime()}"
+    return found
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the length and modification time of every file under ``paths``.
 

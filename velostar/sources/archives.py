@@ -171,12 +171,14 @@ def _scanner(with_records: bool):
 def scan_archives(archives: DataFrame, with_records: bool = True) -> DataFrame:
     """Status rows and (optionally) text records of every archive.
 
-    Archives are dealt round-robin over as many tasks as there are archives,
-    so each task unpacks exactly one.
+    To read records, archives are dealt round-robin over as many tasks as there are
+    archives, so each task unpacks exactly one.  A look at their directories alone
+    happens where they are read, without moving them.
     """
-    n = max(1, archives.select("path").count())
-    spread = archives.select("path", "content").repartition(n)
-    return spread.mapInPandas(_scanner(with_records), SCAN_SCHEMA)
+    landed = archives.select("path", "content")
+    if with_records:
+        landed = landed.repartition(max(1, archives.select("path").count()))
+    return landed.mapInPandas(_scanner(with_records), SCAN_SCHEMA)
 
 
 def archive_records(scanned: DataFrame) -> DataFrame:
