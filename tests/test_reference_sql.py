@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from velostar.operators import analytics, cleaning, dimensions, facts, observations, profiling, stats, versions
+from velostar.operators import analytics, cleaning, dimensions, facts, fleet, observations, profiling, stats, versions
 from velostar.plans import jobs, staging
 from velostar.sources import weather
 from velostar.streaming import trips as stream_trips
@@ -25,6 +25,9 @@ CASES = {
     "stream_poll_quarantine": (jobs.stream_poll_quarantine, weather.REJECTED_POLLS_SQL),
     "trips_with_current_weather": (jobs.trips_with_current_weather, observations.TRIPS_WITH_CURRENT_WEATHER_SQL),
     "unique_trips": (jobs.unique_trips, versions.UNIQUE_TRIPS_SQL),
+    "bikes_in_use": (jobs.bikes_in_use, fleet.BIKES_IN_USE_SQL),
+    "station_stock_plan": (jobs.station_stock_plan, fleet.STATION_STOCK_PLAN_SQL),
+    "recover_off_dock_rides": (jobs.recover_off_dock_rides, fleet.RECOVERED_RIDES_SQL),
     "build_station_history": (jobs.build_station_history, versions.STATION_HISTORY_SQL),
     "build_dim_station": (jobs.build_dim_station, dimensions.DIM_STATION_SQL),
     "build_dim_date": (jobs.build_dim_date, dimensions.DIM_DATE_SQL),

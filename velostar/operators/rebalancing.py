@@ -75,16 +75,22 @@ def station_positions(trips: DataFrame) -> DataFrame:
     return medians.groupBy("station_id").agg(*[F.max(F.when(F.col("axis") == axis, F.col("q0"))).alias(axis) for axis in ("lat", "lng")])
 
 
+def space_cell(lat: str, lng: str, edge_m: float) -> list[Column]:
+    """The cube of space, ``x``, ``y`` and ``z``, that a point on the earth lies in."""
+    p, q, radius = F.radians(lat), F.radians(lng), EARTH_RADIUS_KM * 1000
+    return [
+        F.floor(value * radius / edge_m).alias(axis)
+        for axis, value in zip("xyz", (F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p)))
+    ]
+
+
 def near_stations(positions: DataFrame, within_m: int = 1000) -> DataFrame:
     """Ordered pairs of stations at most so many metres apart, with their distance.
 
     Stations are dealt into cubes of that edge in space, and only those in the same or a
     touching cube are compared.  Unlike cells of degrees, this holds at any latitude.
     """
-    edge = within_m + 1.0
-    lat, lng, radius = F.radians("lat"), F.radians("lng"), EARTH_RADIUS_KM * 1000
-    in_space = (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))
-    placed = positions.select("station_id", "lat", "lng", *[F.floor(x * radius / edge).alias(c) for x, c in zip(in_space, "xyz")])
+    placed = positions.select("station_id", "lat", "lng", *space_cell("lat", "lng", within_m + 1.0))
 
     def around(cell: str) -> Column:
         return F.array(*[F.col(cell) + step for step in (-1, 0, 1)])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from velostar.operators import analytics as A
 from velostar.operators import approximate as X
+from velostar.operators import fleet as FL
 from velostar.operators import forecast as FC
 from velostar.operators import observations as O
 from velostar.operators import profiling as P
@@ -307,6 +308,23 @@ def rebalancing_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.rebalancing_moves(trips, near)
 
 
+def recover_off_dock_rides(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rides dropped only for a missing station id, given the nearest station within 200 metres."""
+    work = _work(spark, source_dir)
+    cells = storage.replace_table(FL.stations_by_cell(R.station_positions(_trips(spark, source_dir)), 200), f"{work}/stations_by_cell")
+    return storage.replace_table(FL.recover_off_dock_rides(_raw(spark, source_dir), cells, 200), f"{work}/recovered_rides")
+
+
+def bikes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the most bikes out at one moment and when, to size the fleet."""
+    return FL.bikes_in_use(unique_trips(spark, source_dir))
+
+
+def station_stock_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at midnight to last through 95 of 100 days."""
+    return FL.station_stock_plan(unique_trips(spark, source_dir), tables.station_capacity(spark, source_dir), 95)
+
+
 def forecast_daily_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips per day of the forecast year beside what the years before it let expect."""
     return FC.forecast_daily_trips(_trips(spark, source_dir), S.staged_weather_view(spark, source_dir), FORECAST_YEAR)
