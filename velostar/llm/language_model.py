@@ -169,7 +169,7 @@ def _build_blocks(blocks: int) -> Callable:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled: dict[int, np.ndarray] = {}
-        for batch in batches:
+        for batch in slices(batches, 1 << 20):
             block = batch.column(0).to_numpy()
             grams = batch.column(1).to_numpy().view(np.uint64)
             levels = level_of(batch.column(2).to_numpy())
