@@ -12,6 +12,7 @@ that happens for about one pair in 2**60, far below anything a corpus holds.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -64,9 +65,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The batches in smaller ones, for steps that need many times a text's own memory.
 
-    Arrow keeps freed memory for itself.  A worker outlives its tasks, so what is unused
-    after each batch is given back, or it would add up to gigabytes on an executor.
+    A worker outlives its tasks.  So what earlier ones left, such as the model of a finished
+    job, is collected first, and what Arrow keeps of freed memory is given back after each
+    batch; both would add up to gigabytes on an executor.
     """
+    gc.collect()
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
