@@ -44,7 +44,8 @@ def rows():
     return out
 
 
-def test_near_duplicates_match_brute_force(spark, rows):
+def _brute_force_groups(rows):
+    """Each row's id, number of two-word shingles and smallest id that is linked with it."""
     def shingles(text):
         w = _words(text)
         return {tuple(w[i : i + 2]) for i in range(len(w) - 1)} or ({tuple(w)} if w else set())
@@ -63,8 +64,30 @@ def test_near_duplicates_match_brute_force(spark, rows):
     for i, (doc, _, _) in enumerate(rows):
         if doc is not None:
             names[find(i)] = min(doc, names.get(find(i), doc))
-    want = Counter((doc, len(sets[i]), names.get(find(i))) for i, (doc, _, _) in enumerate(rows))
+    return Counter((doc, len(sets[i]), names.get(find(i))) for i, (doc, _, _) in enumerate(rows))
+
+
+def test_near_duplicates_match_brute_force(spark, rows):
+    got = near_duplicates.duplicate_groups(spark.createDataFrame(rows, SCHEMA), shingle_words=2).collect()
+    assert Counter((r.id, r.n_shingles, r.component_id) for r in got) == _brute_force_groups(rows)
+
+
+@pytest.mark.parametrize("block", [512, 100])
+def test_no_link_is_lost_in_large_groups_of_distant_copies(spark, monkeypatch, block):
+    """Most of these copies are linked through few others, and none through the text they were made from."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+    rng = random.Random(block)
+    rows = []
+    for changed in (8, 9, 10):
+        base = _sentence(rng, 200).split()
+        for _ in range(700 if block == 512 else 250):
+            words = list(base)
+            for at in rng.sample(range(200), changed):
+                words[at] = "".join(rng.choices("xyz", k=7))
+            rows.append((len(rows), " ".join(words), "host"))
     got = near_duplicates.duplicate_groups(spark.createDataFrame(rows, SCHEMA), shingle_words=2).collect()
+    want = _brute_force_groups(rows)
+    assert len({r for _, _, r in want}) > 3
     assert Counter((r.id, r.n_shingles, r.component_id) for r in got) == want
 
 

@@ -1,8 +1,9 @@
 """Connected components of a link table, by alternating large and small stars.
 
 Each pass replaces every node's links by links to the smallest node it sees.
-The table never grows, no node's neighbours are gathered in one place, and the
-passes end when the links form one star around each component's smallest node.
+The table never grows, and the passes end when the links form one star around
+each component's smallest node.  A node's links meet in one partition of a join,
+as rows; Spark splits such a partition when it is much larger than the others.
 """
 
 from __future__ import annotations

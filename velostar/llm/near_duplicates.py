@@ -9,11 +9,13 @@ a whole band share a bucket.  At a similarity of 0.8 two texts miss each other
 in all 32 bands about once in 20 million times.
 
 Texts with equal shingle sets are merged first, so exact copies cost nothing
-further.  Within a bucket only stars are compared: each member with a few hubs,
-the members that meet the most others.  These resemble what a group of copies
-was made from, so one hub links most of its group.  Buckets that still span
-several groups get new hubs, until a round
-links nothing new.  Every candidate is confirmed on the full shingle sets.
+further.  Small buckets are compared in full.  In larger ones only stars are:
+each member with a few hubs, the members that meet the most others.  These
+resemble what a group of copies was made from, so one hub links most of its
+group.  Where a bucket still spans several groups after a few rounds of new hubs,
+its strays, the members outside its largest group, are compared with all of its
+members, in blocks.  So no link between texts that share a bucket is lost.  Every
+candidate is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostar.operators.joins import bounded_broadcast
@@ -33,8 +35,14 @@ from .words import SPACES, hashed_words, mix, slices
 
 BINS = 128
 BAND_ROWS = 4
-#: Hubs that each bucket offers in a round.
-HUBS = 2
+#: Hubs that each bucket offers in a round, and the most rounds.
+HUBS, ROUNDS = 2, 3
+#: Buckets up to this size are compared in full in the first round.
+SMALL_BUCKET = 6
+#: Sets, and shingles over all of them, that a block of a large bucket holds on average.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
+#: Different shingles that are counted together when two blocks are compared.
+_SHINGLES_TOGETHER = 4096
 
 _BIN_SHIFT = np.uint64(64 - (BINS - 1).bit_length())
 _FAILS = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -142,17 +150,18 @@ def _buckets(sets: DataFrame) -> DataFrame:
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(sizes, "key"), "buckets")
     ranks = shared.groupBy("node").agg(F.sum("size").alias("rank"))
-    return stored(shared.drop("size").join(ranks, "node"), "buckets")
+    return stored(shared.join(ranks, "node"), "buckets")
 
 
 def _star_pairs(buckets: DataFrame, round_: int, similarity: float) -> DataFrame:
     """Each bucket member beside the bucket's hubs of this round.
 
     Members are dealt into ``HUBS`` parts anew each round; the best-ranked of
-    each part is a hub.  Pairs in one group already, or too unequal in size to
-    be similar, are left out.
+    each part is a hub.  In a small bucket every member is one.  Pairs in one
+    group already, or too unequal in size to be similar, are left out.
     """
-    part = F.pmod(F.xxhash64("node", F.lit(round_)), F.lit(HUBS))
+    number = F.xxhash64("node", F.lit(round_))
+    part = F.when(F.col("size") <= SMALL_BUCKET, number).otherwise(F.pmod(number, F.lit(HUBS)))
     hubs = (
         buckets.groupBy("key", part.alias("part"))
         .agg(F.max(F.struct("rank", "node", "id", "n_shingles", "root")).alias("hub"))
@@ -166,19 +175,20 @@ def _star_pairs(buckets: DataFrame, round_: int, similarity: float) -> DataFrame
     return pairs.select(F.least(me, hub).alias("a"), F.greatest(me, hub).alias("b")).distinct()
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity, as node links.
-
-    Only texts that stand in a pair are read again for their sets.
-    """
-    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("end")).select("end.id").distinct(), "ends")
-    wanted = bounded_broadcast(ends.withColumnRenamed("id", "wanted"))
-    sets = stored(
+def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """Full shingle sets, one row per ``node``, of the texts with the given ids; only these are read."""
+    wanted = bounded_broadcast(stored(ids.distinct().toDF("wanted"), "wanted"))
+    return stored(
         docs.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
         .mapInArrow(_set_reader(words), "node binary, shingles array<bigint>")
         .dropDuplicates(["node"]),
         "sets",
     )
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets reach the similarity, as node links."""
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("end")).select("end.id"), words)
     left = sets.select(F.col("node").alias("left"), F.col("shingles").alias("left_set"))
     right = sets.select(F.col("node").alias("right"), F.col("shingles").alias("right_set"))
     common = F.size(F.array_intersect("left_set", "right_set"))
@@ -191,6 +201,84 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, similarity: float)
     )
 
 
+def _facing_blocks(grouped: DataFrame) -> DataFrame:
+    """Strays of large buckets beside all members of their buckets, in blocks.
+
+    A bucket's strays are its members outside the group that most of them belong
+    to.  Each row names its bucket and a pair of blocks, ``strays`` and ``members``,
+    and whether it stands on the strays' side.
+    """
+    def blocks(sets: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    groups = grouped.where(F.col("size") > SMALL_BUCKET).groupBy("key", "root").agg(
+        F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles")
+    )
+    spanning = groups.groupBy("key").agg(
+        F.count("*").alias("groups"), F.sum("sets").alias("all_sets"), F.sum("shingles").alias("all_shingles"),
+        F.max(F.struct("sets", "shingles", "root")).alias("main"),
+    ).where("groups > 1").select(
+        "key", F.col("main.root").alias("main_root"), blocks(F.col("all_sets"), F.col("all_shingles")).alias("member_blocks"),
+        blocks(F.col("all_sets") - F.col("main.sets"), F.col("all_shingles") - F.col("main.shingles")).alias("stray_blocks"),
+    )
+    rows = stored(grouped.join(spanning, "key"), "spanning")
+
+    def own(n: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    columns = ["key", "node", "id", "root"]
+    members = rows.select(*columns, every("stray_blocks").alias("strays"), own("member_blocks").alias("members"), F.lit(False).alias("stray"))
+    strays = rows.where("root != main_root").select(
+        *columns, own("stray_blocks").alias("strays"), every("member_blocks").alias("members"), F.lit(True).alias("stray")
+    )
+    return members.union(strays)
+
+
+def _block_comparer(similarity: float) -> Callable:
+    """Two facing blocks of one bucket to the links between different groups."""
+    percent = round(100 * similarity)
+
+    def compare(block: pa.Table) -> pa.Table:
+        nodes, lists = block.column("node").combine_chunks(), block.column("shingles").combine_chunks()
+        roots = block.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+        stray = block.column("stray").to_numpy()
+        sizes = lists.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        _, codes, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Shingles of a single set are in no intersection.
+        shared = uses > 1
+        owners, codes = owners[shared[codes]], (np.cumsum(shared) - 1)[codes[shared[codes]]]
+        order = np.argsort(codes, kind="stable")
+        owners, codes = owners[order], codes[order]
+        common = np.zeros((int(stray.sum()), int((~stray).sum())), np.float32)
+        for first in range(0, int(shared.sum()), _SHINGLES_TOGETHER):
+            start, end = np.searchsorted(codes, [first, first + _SHINGLES_TOGETHER])
+            has = np.zeros((len(sizes), _SHINGLES_TOGETHER), np.float32)
+            has[owners[start:end], codes[start:end] - first] = 1
+            common += has[stray] @ has[~stray].T
+        union = sizes[stray][:, None] + sizes[~stray][None, :] - common
+        a, b = np.nonzero((100 * common >= percent * union) & (roots[stray][:, None] != roots[~stray][None, :]))
+        # One link from a stray to each other group is enough.
+        _, one = np.unique(np.stack([a, roots[~stray][b]]), axis=1, return_index=True)
+        left, right = np.flatnonzero(stray)[a[one]], np.flatnonzero(~stray)[b[one]]
+        return pa.table({"a": nodes.take(pa.array(left)), "b": nodes.take(pa.array(right))})
+
+    return compare
+
+
+def _stray_links(docs: DataFrame, grouped: DataFrame, words: int, similarity: float) -> DataFrame:
+    """All links that are left between different groups within large buckets."""
+    facing = stored(_facing_blocks(grouped), "facing")
+    sets = _full_sets(docs, facing.select("id"), words)
+    return (
+        facing.drop("id").join(sets, "node").groupBy("key", "strays", "members")
+        .applyInArrow(_block_comparer(similarity), "a binary, b binary")
+    )
+
+
 def duplicate_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -225,20 +313,20 @@ def duplicate_groups(
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
     )
     buckets = _buckets(sets)
-    links, roots, compared, round_ = None, None, None, 0
-    while True:
-        grouped = buckets.withColumn("root", F.col("node")) if roots is None else (
-            buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        )
-        pairs = _star_pairs(grouped, round_, similarity)
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        found = stored(_confirmed(texts, pairs, shingle_words, similarity), "found")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        compared = pairs if compared is None else compared.union(pairs)
-        roots = connected_components(links)
-        round_ += 1
+    links, roots, compared, grouped = None, None, None, buckets.withColumn("root", F.col("node"))
+    for round_ in range(ROUNDS + 1):
+        if round_ < ROUNDS:
+            pairs = _star_pairs(grouped, round_, similarity)
+            pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+            compared = pairs if compared is None else compared.union(pairs)
+            found = _confirmed(texts, pairs, shingle_words, similarity)
+        else:
+            found = _stray_links(texts, grouped, shingle_words, similarity)
+        found = stored(found, "found")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = connected_components(links)
+            grouped = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     if roots is None:
         named = members.where("copies > 1").select("node", F.col("first_id").alias("group_id"))
