@@ -7,11 +7,12 @@ import json
 import math
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 import pytest
 
-from velostar.operators import rebalancing
+from velostar.operators import fleet, rebalancing
 from velostar.operators.forecast import forecast_daily_trips
 from velostar.operators.versions import NEWEST_BY, station_history, unique_trips
 from velostar.plans import jobs
@@ -207,3 +208,42 @@ def test_forecast_learns_from_the_past_alone(spark):
     assert forecast(past + later) == without and all(math.isfinite(v) and v >= 0 for v in without.values())
     assert set(forecast([]).values()) == {0.0} == set(forecast(later).values())
     assert set(forecast([_trip(day=dt.date(2024, 12, 30))] * 4).values()) == {2.0}
+
+
+def test_new_stations_serve_most_points_each(spark):
+    rng = random.Random(11)
+
+    def near(centre, spread=4000):
+        return (centre + rng.randrange(-spread, spread)) / 1e6
+
+    rows, points = [], Counter()
+    for n in range(600):
+        # Made-up rides; most ends lie in a few thousandths of a degree, some outside the service box.
+        ends = [(rng.choice([None, "NA", "S1"]), rng.choice([near(40_700_000), 40.701, 0.0, None]), rng.choice([near(-74_000_000), -74.001]))
+                for _ in range(2)]
+        minutes = rng.choice([0, 5, 60])
+        rows.append(("2024-05-01 08:00:00", f"2024-05-01 {8 + minutes // 60:02}:{minutes % 60:02}:00", *ends[0], *ends[1]))
+        for station, lat, lng in ends:
+            if minutes and station != "S1" and lat:
+                points[tuple(math.floor(1000 * Decimal(str(x))) for x in (lat, lng))] += 1
+    raw = spark.createDataFrame(rows, "started_at string, ended_at string, " + ", ".join(
+        f"{e}_station_id string, {e}_lat double, {e}_lng double" for e in ("start", "end")))
+    station = (40.6985, -74.0025)
+
+    def serve(cell):
+        return [(cell[0] + i, cell[1] + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+
+    for cell in serve((40698, -74003)):
+        points.pop(cell, None)
+    want = []
+    while points and len(want) < 20:
+        served = {cell: sum(points[c] for c in serve(cell)) for point in list(points) for cell in serve(point)}
+        best = min(served, key=lambda c: (-served[c], c))
+        want.append((len(want) + 1, *best, served[best]))
+        for cell in serve(best):
+            points.pop(cell, None)
+    positions = spark.createDataFrame([("S1", *station)], "station_id string, lat double, lng double")
+    found = fleet.off_dock_points(raw, positions)
+    assert [tuple(r) for r in fleet.propose_new_stations(found).orderBy("rank").collect()] == want and len(want) > 3
+    assert fleet.propose_new_stations(found, 2).count() == 2
+    assert fleet.propose_new_stations(fleet.off_dock_points(raw.limit(0), positions)).count() == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from velostar.functions.measures import haversine_km
 from velostar.functions.timestamps import MICROS_PER_MINUTE, duration_micros
 from velostar.operators.cleaning import BOX_RULE_SQL, DEFAULT_RULES, DURATION_RULE_SQL, PREPARED_TRIPS_SQL, STAGED_TRIPS_SQL, TripRules
-from velostar.operators.cleaning import box_ok, duration_ok, prepare_trips
+from velostar.operators.cleaning import box_ok, duration_ok, in_box, prepare_trips
 from velostar.operators.joins import bounded_broadcast
 from velostar.operators.rebalancing import docks_over_time, space_cell
 from velostar.operators.versions import UNIQUE_TRIPS_SQL
@@ -121,6 +121,54 @@ def recover_off_dock_rides(raw: DataFrame, cells: DataFrame, within_m: int = 200
     return rides.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in columns], *distances)
 
 
+def map_cell(lat: str, lng: str) -> list[Column]:
+    """A position's cell of a thousandth of a degree each way, from coordinates of six decimals."""
+    return [F.floor(F.col(c).cast("decimal(9,6)") * 1000).cast("bigint").alias(n) for c, n in ((lat, "cell_lat"), (lng, "cell_lng"))]
+
+
+def _with_neighbours(cells: DataFrame) -> DataFrame:
+    """Every row once for its own cell and once for each of the eight around it."""
+    for axis in ("cell_lat", "cell_lng"):
+        cells = cells.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+    return cells
+
+
+def off_dock_points(raw: DataFrame, positions: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Per map cell, how often a bike was taken or left there away from any station.
+
+    A point counts if its end of the ride has no station id and lies in the service box,
+    and no station of ``positions`` stands in its cell or the eight around it.
+    """
+    rides = prepare_trips(raw).filter(duration_ok(rules))
+    points = rides.select(F.inline(F.array(*[
+        F.struct(F.col(f"{end}_station_id").alias("station_id"), F.col(f"{end}_lat").alias("lat"), F.col(f"{end}_lng").alias("lng"))
+        for end in ("start", "end")
+    ]))).filter(F.col("station_id").isNull() & in_box("lat", "lng", rules))
+    counted = points.groupBy(*map_cell("lat", "lng")).agg(F.count("*").alias("points"))
+    served = _with_neighbours(positions.select(*map_cell("lat", "lng"))).distinct()
+    return counted.join(bounded_broadcast(served), ["cell_lat", "cell_lng"], "left_anti")
+
+
+def propose_new_stations(points: DataFrame, stations: int = 20) -> DataFrame:
+    """Cells for new stations, each the one that serves most points not yet served.
+
+    ``points`` is the written result of ``off_dock_points``: at most one row per cell of
+    the service box, however many rides there are.  Each choice is one aggregation over
+    it, of which a single row comes back.  Fewer cells return when no point is left.
+    """
+    chosen: list[tuple] = []
+    while len(chosen) < stations:
+        best = _with_neighbours(points).groupBy("cell_lat", "cell_lng").agg(F.sum("points").alias("points")).orderBy(
+            F.desc("points"), "cell_lat", "cell_lng"
+        ).first()
+        if best is None:
+            break
+        chosen.append((len(chosen) + 1, *best))
+        near = (F.abs(F.col("cell_lat") - best.cell_lat) <= 1) & (F.abs(F.col("cell_lng") - best.cell_lng) <= 1)
+        points = points.filter(~near)
+    return points.sparkSession.createDataFrame(chosen, "rank int, cell_lat bigint, cell_lng bigint, points bigint")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables.
 

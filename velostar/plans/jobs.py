@@ -315,6 +315,12 @@ def recover_off_dock_rides(spark: SparkSession, source_dir: str) -> DataFrame:
     return storage.replace_table(FL.recover_off_dock_rides(_raw(spark, source_dir), cells, 200), f"{work}/recovered_rides")
 
 
+def propose_new_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twenty places for new stations, where most bikes are taken or left away from any station."""
+    points = FL.off_dock_points(_raw(spark, source_dir), R.station_positions(_trips(spark, source_dir)))
+    return FL.propose_new_stations(storage.replace_table(points, f"{_work(spark, source_dir)}/off_dock_points"), 20)
+
+
 def bikes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, the most bikes out at one moment and when, to size the fleet."""
     return FL.bikes_in_use(unique_trips(spark, source_dir))
