@@ -314,8 +314,10 @@ def duplicate_groups(
     )
     buckets = _buckets(sets)
     links, roots, compared, grouped = None, None, None, buckets.withColumn("root", F.col("node"))
-    for round_ in range(ROUNDS + 1):
-        if round_ < ROUNDS:
+    round_, quiet, exact = 0, False, False
+    while not exact:
+        exact = quiet or round_ == ROUNDS
+        if not exact:
             pairs = _star_pairs(grouped, round_, similarity)
             pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
             compared = pairs if compared is None else compared.union(pairs)
@@ -323,7 +325,8 @@ def duplicate_groups(
         else:
             found = _stray_links(texts, grouped, shingle_words, similarity)
         found = stored(found, "found")
-        if not found.isEmpty():
+        round_, quiet = round_ + 1, found.isEmpty()
+        if not quiet:
             links = found if links is None else links.union(found)
             roots = connected_components(links)
             grouped = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
