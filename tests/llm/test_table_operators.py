@@ -40,6 +40,20 @@ def test_rows_are_numbered_without_gaps(spark):
     assert {g: sorted(s) for g, s in slots.items()} == {"a": list(range(40)), "b": list(range(25)), None: [0, 1, 2]}
 
 
+def test_numbering_keeps_columns_with_the_names_of_its_helpers(spark):
+    rows = spark.range(30).selectExpr("id cell", "id % 3 own_group", "id copies", "id first", "id offset", "id row")
+    got = numbered(rows, "own_group", cells=2).collect()
+    assert {(r.cell, r.copies, r.first, r.offset, r.row) for r in got} == {(i,) * 5 for i in range(30)}
+    assert sorted((r.own_group, r.slot) for r in got) == [(g, s) for g in range(3) for s in range(10)]
+    assert numbered(rows.limit(0), "own_group").count() == 0
+
+
+def test_vectors_of_unequal_length(spark):
+    vectors = [(1, [1, 2]), (2, [3]), (3, [1, 1, 9]), (4, [])]
+    got = nearest(spark.createDataFrame(vectors, "vec_id bigint, vector array<bigint>"), F.col("vec_id") <= 2, 3).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 3), (1, 2, 3, 3), (1, 3, 4, 0), (2, 1, 1, 3), (2, 2, 3, 3), (2, 3, 4, 0)]
+
+
 def test_addresses(spark):
     rules = (Rule("org", "/", "block"), Rule("good.org", "/en/", "allow"))
     cases = {

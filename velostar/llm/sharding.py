@@ -83,21 +83,21 @@ def numbered(rows: DataFrame, group: str, cells: int = CELLS) -> DataFrame:
     after the rows of the cells before; equal rows are counted first and travel
     as one.  So no task sorts a whole group, however large it is.
     """
-    columns = rows.columns
+    row, own = F.struct(*rows.columns).alias("row"), F.col("row")[group]
     counted = stored(
-        rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-        .withColumn("cell", F.pmod(F.xxhash64(*columns), F.lit(cells))),
+        rows.select(row).groupBy("row").agg(F.count("*").alias("copies"))
+        .withColumn("cell", F.pmod(F.xxhash64("row"), F.lit(cells))),
         "counted",
     )
-    before = Window.partitionBy(group).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("own_group").orderBy("own_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        counted.groupBy(group, "cell").agg(F.sum("copies").alias("size"))
-        .select(F.col(group).alias("own_group"), F.col("cell").alias("own_cell"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+        counted.groupBy(own.alias("own_group"), F.col("cell").alias("own_cell")).agg(F.sum("copies").alias("size"))
+        .select("own_group", "own_cell", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     )
-    within = Window.partitionBy(group, "cell").orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(own, "cell").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     first = F.col("offset") + F.coalesce(F.sum("copies").over(within), F.lit(0))
-    same = F.col(group).eqNullSafe(F.col("own_group")) & (F.col("cell") == F.col("own_cell"))
+    same = own.eqNullSafe(F.col("own_group")) & (F.col("cell") == F.col("own_cell"))
     return (
         counted.join(offsets, same).withColumn("first", first)
-        .select(*columns, F.explode(F.sequence(F.col("first"), F.col("first") + F.col("copies") - 1)).alias("slot"))
+        .select("row.*", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("copies") - 1)).alias("slot"))
     )

@@ -68,7 +68,10 @@ def _searcher(k: int) -> Callable:
     def search(group: pa.Table) -> pa.Table:
         ids = group.column("id").to_numpy()
         is_query = group.column("is_query").to_numpy()
-        vectors = np.stack(group.column("vector").to_numpy()) if len(ids) else np.zeros((0, 1))
+        lists = group.column("vector").combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        vectors = np.zeros((len(ids), max(1, sizes.max(initial=0))), np.int64)
+        vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
         order = np.argsort(ids, kind="stable")
         order = order[~is_query[order]]
         candidates, candidate_ids = vectors[order].astype(float), ids[order]
@@ -96,8 +99,9 @@ def _searcher(k: int) -> Callable:
 def nearest(vectors: DataFrame, is_query: Column, k: int, id_column: str = "vec_id", vector_column: str = "vector") -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query row.
 
-    ``vectors`` has a whole-number id and an array of whole numbers, all of one
-    length, whose inner products stay below 2**53.  The rows where ``is_query``
+    ``vectors`` has a whole-number id and an array of whole numbers, whose inner
+    products stay below 2**53; a shorter array counts as continued by zeros, and an
+    empty one scores 0 with all.  The rows where ``is_query``
     holds are the queries; every row whose id isn't the query's is a candidate.
     Rows with a null id, vector or component take no part.
 
