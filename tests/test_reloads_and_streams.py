@@ -8,6 +8,7 @@ import io
 import json
 import os
 import zipfile
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -244,3 +245,37 @@ def test_polls_are_appended_once(spark, tmp_path):
         assert jobs.parse_current_weather(spark, str(tmp_path)).count() == sum(i % 3 != 0 for i in ids)
         assert len(storage.current_info(spark, root)["folders"]) == folders
     assert sorted(r.poll_id for r in storage.read_appended(spark, root).collect()) == [1, 2, 4, 5, 7, 8]
+
+
+def test_staging_writes_rows_as_they_come(spark, tmp_path):
+    # Rides of two months take turns in one raw file; sorting them by month would need memory for all of a task's rows.
+    months = [golden_rows(f"JC-2023{m:02d}-bikeshare-tripdata.csv") for m in (8, 7)]
+    src = str(tmp_path / "src")
+    write_rides(src, [r for pair in zip(*months) for r in pair])
+    jobs.stage_trips(spark, src)
+    jobs.stream_trip_staging(spark, src)
+    work = work_root(spark, src)
+    for table in ("staged_trips/data", "streams/staged_trips"):
+        files = sorted(Path(work, table).rglob("*.parquet"))
+        assert len(files) == 1
+        written = pq.ParquetFile(files[0]).read(["source_file"]).column(0).to_pylist()
+        assert written == [m[0]["source_file"] for m in months] * 11
+
+
+def test_split_table_reads_only_rows_in_force(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "k string, n int")
+
+    def read(values=None):
+        return sorted(r.n for r in storage.read_split_table(spark, root, "k string, n int", values).collect())
+
+    root = str(tmp_path / "table")
+    storage.replace_split_table(rows(("a", 1), ("b", 2), ("b", 2), (None, 3), ("", 4), ("c", 5)), root, "k")
+    assert read() == [1, 2, 2, 3, 4, 5] and read(["b", "x"]) == [2, 2]
+    storage.replace_split_values(rows(("b", 6)), root, "k", ["b", "c"])
+    assert read() == [1, 3, 4, 6] and read(["b"]) == [6] and read(["c"]) == []
+    storage.replace_split_values(rows(("b", 7), ("c", 8)), root, "k", ["b", "c"])
+    storage.replace_split_values(rows(), root, "k", ["a"])
+    assert read() == [3, 4, 7, 8] and read(["a"]) == [] and read(["b", ""]) == [4, 7]
+    storage.replace_split_table(rows(("b", 9)), root, "k")
+    assert read() == [9]

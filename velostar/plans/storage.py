@@ -10,9 +10,10 @@ Two shapes are used:
 
 * a plain table: ``<table>/v=<version>/`` plus ``<table>/_CURRENT``;
 * a table split by one column (the staged trips by source file):
-  ``<table>/data/<version>/part_key=<value>/`` plus ``<table>/_MANIFEST``, a JSON
-  map from each value to the folder holding its rows.  Replacing one value
-  writes only that value's rows and a new manifest.
+  ``<table>/data/<version>/`` plus ``<table>/_MANIFEST``, a JSON map from each
+  value to the folder holding its rows.  Replacing one value writes only that
+  value's rows and a new manifest; its old rows stay in their folder, and readers
+  leave them out.
 """
 
 from __future__ import annotations
@@ -20,16 +21,20 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from urllib.parse import unquote
+from collections import Counter
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.session import list_names, publish_text, published_text
+from velostar.session import publish_text, published_text
 
 POINTER = "_CURRENT"
 MANIFEST = "_MANIFEST"
-PART_COLUMN = "part_key"
+# Stands for null among the manifest's values.
+NO_VALUE = "__null__"
+# Rows in a file of a split table at most, so that many tasks can read back what one task wrote.
+ROWS_PER_FILE = 100_000
 
 
 def new_version() -> str:
@@ -104,21 +109,15 @@ def _manifest(spark: SparkSession, table_root: str) -> dict:
 
 
 def _write_parts(df: DataFrame, table_root: str, by: str) -> dict[str, str]:
-    """Write ``df`` split by column ``by``; return {value: folder}.
+    """Write ``df`` to one new folder; return {value: folder} for its values of column ``by``.
 
-    Rows are written in their existing partitions with ``partitionBy``: no
-    shuffle, and since raw rows arrive grouped by file each task writes few
-    folders.  The value column stays inside the files as well.
+    Rows are written as they come.  A folder per value (``partitionBy``) would have each
+    task sort all its rows first, in memory that grows with them.
     """
-    version = new_version()
-    base = f"{table_root}/data/{version}"
-    df.withColumn(PART_COLUMN, F.col(by)).write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(base)
-    prefix = PART_COLUMN + "="
-    return {
-        unquote(name[len(prefix):]): f"{base}/{name}"
-        for name in list_names(df.sparkSession, base)
-        if name.startswith(prefix)
-    }
+    folder = f"{table_root}/data/{new_version()}"
+    df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+    held = df.sparkSession.read.schema(df.schema).parquet(folder).select(by).distinct().collect()
+    return {NO_VALUE if r[0] is None else r[0]: folder for r in held}
 
 
 def replace_split_table(df: DataFrame, table_root: str, by: str, **info) -> None:
@@ -140,9 +139,12 @@ def replace_split_values(df: DataFrame, table_root: str, by: str, values: list[s
     """
     spark = df.sparkSession
     manifest = _manifest(spark, table_root)
-    parts = {k: v for k, v in manifest["parts"].items() if k not in set(values)}
-    parts.update(_write_parts(df, table_root, by))
-    updated = {**manifest, **info, "by": by, "parts": parts}
+    written = _write_parts(df, table_root, by)
+    replaced = written.keys() | set(values)
+    parts = {k: v for k, v in manifest["parts"].items() if k not in replaced} | written
+    # Folders in use that also hold rows replaced since.
+    outdated = {v for k, v in manifest["parts"].items() if k in replaced} | set(manifest.get("outdated", []))
+    updated = {**manifest, **info, "by": by, "parts": parts, "outdated": sorted(outdated & set(parts.values()))}
     publish_text(spark, f"{table_root}/{MANIFEST}", json.dumps(updated))
 
 
@@ -158,9 +160,26 @@ def split_table_info(spark: SparkSession, table_root: str) -> dict | None:
 
 
 def read_split_table(spark: SparkSession, table_root: str, schema, values: list[str] | None = None) -> DataFrame:
-    """Read the published rows, optionally of some values only (pruning folders)."""
-    parts = _manifest(spark, table_root)["parts"]
-    folders = [f for k, f in sorted(parts.items()) if values is None or k in values]
-    if not folders:
+    """Read the published rows, optionally of some values only.
+
+    Folders wanted as a whole are read in one scan.  In the others a filter on the value,
+    which reaches the Parquet scan, leaves out what was replaced or not asked for.
+    """
+    manifest = _manifest(spark, table_root)
+    chosen = None if values is None else set(values)
+    wanted: dict[str, list[str]] = {}
+    for value, folder in sorted(manifest["parts"].items()):
+        if chosen is None or value in chosen:
+            wanted.setdefault(folder, []).append(value)
+    if not wanted:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    held, outdated = Counter(manifest["parts"].values()), manifest.get("outdated", [])
+    whole = [f for f, found in wanted.items() if f not in outdated and len(found) == held[f]]
+    scans = [spark.read.schema(schema).parquet(*whole)] if whole else []
+    for folder in (f for f in wanted if f not in whole):
+        value = F.col(manifest["by"])
+        keep = value.isin(wanted[folder])
+        if NO_VALUE in wanted[folder]:
+            keep = keep | value.isNull()
+        scans.append(spark.read.schema(schema).parquet(folder).filter(keep))
+    return reduce(DataFrame.union, scans)

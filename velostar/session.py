@@ -26,7 +26,7 @@ WORK_DIR_CONF = "velostar.work.dir"
 # Written tables and stream checkpoints live below a folder named after this
 # number.  Raise it when their meaning changes, so that jobs rebuild them instead
 # of going on from rows written under other rules.
-TABLES_VERSION = "v3"
+TABLES_VERSION = "v4"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

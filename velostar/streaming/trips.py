@@ -45,14 +45,12 @@ def stream_trip_staging(spark: SparkSession, source_dir: str, work: str, rules:
     """
     out = f"{work}/streams/staged_trips"
     cleaned = clean_trips(read_stream(spark, source_dir, "ride_csv_rows"), rules)
-    # Files are laid out by source file, as in the batch staged table, so
-    # readers of one month prune the rest.
-    keyed = cleaned.withColumn("part_key", F.col("source_file"))
+    # Rows are written as they come: a folder per source file would have each task
+    # sort its rows first, in memory that grows with them.
     _run(
-        keyed.writeStream.format("parquet")
+        cleaned.writeStream.format("parquet")
         .option("checkpointLocation", f"{work}/streams/_checkpoints/staged_trips")
         .option("path", out)
-        .partitionBy("part_key")
         .outputMode("append")
     )
     return spark.read.parquet(out).select(*cleaned.columns)
