@@ -183,7 +183,7 @@ def reload_trip_month(
     """Replace the staged rows of one source file and return them.
 
     Only that file's raw rows are read (the filter reaches the Parquet scan)
-    and only that file's folder is written; the manifest swap makes the
+    and only its staged rows are written, to a new folder; the manifest swap makes the
     replacement atomic, so a rerun or a restart after a stop leaves the same
     staged table as a single run.  A missing staged table is built first.
     """
